@@ -15,6 +15,7 @@ from .fields import (
     parse_double,
     parse_long,
     repeated_columns,
+    standard_counts,
     standard_positions,
     symbol_from_file_name,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "parse_double",
     "parse_long",
     "repeated_columns",
+    "standard_counts",
     "standard_positions",
     "symbol_from_file_name",
 ]

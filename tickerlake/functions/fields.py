@@ -43,64 +43,79 @@ def _spelling_map() -> Column:
     return F.create_map(*pairs)
 
 
+def _spellings_of(standard: str) -> list[str]:
+    return [sp for sp, st in HEADER_SPELLINGS.items() if st == standard]
+
+
 def header_fields(header) -> Column:
     """Header names split at commas (no quoting); an absent header gives no names."""
     h = _col(header)
     return F.when(h.isNull(), F.array().cast("array<string>")).otherwise(F.split(h, ",", -1))
 
 
-def mapped_header(fields) -> Column:
-    """Standard column each header name maps to, NULL for names that map to none."""
-    spelling = _spelling_map()
-    return F.transform(_col(fields), lambda f: F.try_element_at(spelling, f))
+def standard_counts(fields) -> dict[str, Column]:
+    """How many header fields map to each standard column.
 
+    Counted as size(fields) - size(array_remove(fields, spelling)) summed
+    over the column's spellings: plain array functions, no lambdas, so the
+    expression is cheap to analyse and compiles to straight-line code.
+    """
+    f = _col(fields)
+    out = {}
+    for name in BAR_VALUE_COLUMNS:
+        total = F.lit(0)
+        for sp in _spellings_of(name):
+            total = total + (F.size(f) - F.size(F.array_remove(f, F.lit(sp))))
+        out[name] = total
+    return out
 
-def standard_positions(mapped) -> dict[str, Column]:
-    """1-based position of each standard column in a mapped header (0 when absent)."""
-    m = _col(mapped)
-    return {name: F.array_position(m, F.lit(name)).cast("int") for name in BAR_VALUE_COLUMNS}
 
+def standard_positions(fields) -> dict[str, Column]:
+    """1-based field position of each standard column (0 when absent).
 
-def _occurrences(mapped: Column, name: str) -> Column:
-    return F.size(F.filter(mapped, lambda x: x.eqNullSafe(F.lit(name))))
+    Meaningful when the column occurs once; then exactly one spelling has a
+    non-zero position.
+    """
+    f = _col(fields)
+    return {
+        name: F.greatest(*[F.array_position(f, F.lit(sp)) for sp in _spellings_of(name)], F.lit(0)).cast("int")
+        for name in BAR_VALUE_COLUMNS
+    }
 
 
-def missing_columns(mapped) -> Column:
+def header_ok(counts: dict[str, Column]) -> Column:
+    """All seven standard names occur exactly once."""
+    out = F.lit(True)
+    for name in BAR_VALUE_COLUMNS:
+        out = out & (counts[name] == 1)
+    return out
+
+
+def missing_columns(counts: dict[str, Column]) -> Column:
     """Standard names no header field maps to, in standard order."""
-    m = _col(mapped)
-    std = F.array(*[F.lit(n) for n in BAR_VALUE_COLUMNS])
-    return F.filter(std, lambda s: F.size(F.filter(m, lambda x: x.eqNullSafe(s))) == 0)
+    return F.array_compact(F.array(*[F.when(counts[n] == 0, F.lit(n)) for n in BAR_VALUE_COLUMNS]))
 
 
-def repeated_columns(mapped) -> Column:
+def repeated_columns(counts: dict[str, Column]) -> Column:
     """Standard names two or more header fields map to, in standard order."""
-    m = _col(mapped)
-    std = F.array(*[F.lit(n) for n in BAR_VALUE_COLUMNS])
-    return F.filter(std, lambda s: F.size(F.filter(m, lambda x: x.eqNullSafe(s))) >= 2)
+    return F.array_compact(F.array(*[F.when(counts[n] >= 2, F.lit(n)) for n in BAR_VALUE_COLUMNS]))
 
 
-def extra_fields(fields, mapped) -> Column:
-    """Header fields that map to no standard name, in file order."""
-    return F.filter(
-        F.arrays_zip(_col(fields).alias("f"), _col(mapped).alias("m")),
-        lambda z: z["m"].isNull(),
-    ).getField("f")
+def mapped_header(fields) -> Column:
+    """Standard column each header name maps to, NULL for names that map to none."""
+    spelling = _spelling_map()
+    return F.transform(_col(fields), lambda f: F.try_element_at(spelling, f))
 
 
-def header_ok(mapped) -> Column:
-    """All seven standard names occur exactly once."""
-    m = _col(mapped)
-    checks = [_occurrences(m, n) == 1 for n in BAR_VALUE_COLUMNS]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+def extra_fields(fields) -> Column:
+    """Header fields that map to no standard name, in file order (repeats kept)."""
+    known = F.array(*[F.lit(sp) for sp in HEADER_SPELLINGS])
+    return F.filter(_col(fields), lambda f: ~F.array_contains(known, f))
 
 
 def field_at(fields, position) -> Column:
     """Text of the field at a 1-based position; an empty or absent field is NULL."""
-    raw = F.try_element_at(_col(fields), _col(position))
-    return F.when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
+    return F.nullif(F.try_element_at(_col(fields), _col(position)), F.lit(""))
 
 
 def date_valid(text) -> Column:

@@ -2,6 +2,8 @@
 
 from .pipeline import (
     DailyRun,
+    append_indicators,
+    read_indicators,
     enriched_result,
     refresh_partitions,
     run_daily_job,
@@ -28,6 +30,8 @@ from .sql import ORDERED_SAMPLE_SQL, SYMBOL_SUMMARY_SQL, VIEW_NAME, SqlReports,
 
 __all__ = [
     "DailyRun",
+    "append_indicators",
+    "read_indicators",
     "ORDERED_SAMPLE_SQL",
     "SYMBOL_SUMMARY_SQL",
     "SqlReports",

@@ -31,15 +31,18 @@ from pyspark.sql import types as T
 
 from ..operators.consolidate import consolidate_bars, upsert_bars
 from ..operators.enrich import enrich_bars
+from ..operators.indicators import extend_indicators
 from ..functions import is_price_file, symbol_from_file_name
 from ..schema import (
     CONSOLIDATED_COLUMNS,
+    CONSOLIDATED_SCHEMA,
     DEFAULT_MA_WINDOWS,
     DEFAULT_VOL_WINDOW,
     LISTING_ATTRIBUTE_COLUMNS,
     enriched_schema,
+    indicator_columns,
 )
-from ..session import broadcast_if_bounded, broadcast_limit_bytes
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, scratch_root
 from ..sinks.parquet import read_partitioned, replace_partitions, save_table, write_partitioned
 from ..sources.bars import count_ingest, first_bad_lines, ingest_bars
 from ..sources.files import price_files, require_price_files
@@ -48,12 +51,6 @@ from ..sources.listings import ingest_listings
 from ..sources.tables import Deliveries
 from .sql import SqlReports, sql_reports
 
-CONSOLIDATED_SCHEMA_DDL = (
-    "symbol string, date date, open double, high double, low double, close double, "
-    "adj_close double, volume bigint, drop_id bigint"
-)
-
-
 @dataclass(frozen=True)
 class DailyRun:
     """What a run published and reported."""
@@ -197,11 +194,47 @@ def upsert_delivery(spark: SparkSession, stored_path: str, tables: Deliveries, d
     incoming = consolidate_bars(ingest_bars(new), tables.deliveries)
     touched = incoming.select("symbol").distinct()
     stored = (
-        spark.read.schema(CONSOLIDATED_SCHEMA_DDL)
+        spark.read.schema(CONSOLIDATED_SCHEMA)
         .parquet(stored_path)
         .select(*CONSOLIDATED_COLUMNS)
         .join(touched, "symbol", "left_semi")
     )
     merged = upsert_bars(stored, incoming, tables.deliveries)
     replace_partitions(merged, stored_path)
-    return spark.read.schema(CONSOLIDATED_SCHEMA_DDL).parquet(stored_path).select(*CONSOLIDATED_COLUMNS)
+    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(stored_path).select(*CONSOLIDATED_COLUMNS)
+
+
+def _indicator_schema(ma_windows, vol_window) -> T.StructType:
+    base = CONSOLIDATED_SCHEMA
+    extra = [T.StructField(c, T.DoubleType()) for c in indicator_columns(ma_windows, vol_window)]
+    return T.StructType(list(base.fields) + extra)
+
+
+def read_indicators(spark: SparkSession, path: str, ma_windows=DEFAULT_MA_WINDOWS, vol_window=DEFAULT_VOL_WINDOW) -> DataFrame:
+    """Stored indicator rows (consolidated bars plus indicators), partitioned by symbol."""
+    schema = _indicator_schema(tuple(ma_windows), vol_window)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def append_indicators(
+    spark: SparkSession,
+    stored_path: str,
+    new_bars: DataFrame,
+    ma_windows: Iterable[int] = DEFAULT_MA_WINDOWS,
+    vol_window: int = DEFAULT_VOL_WINDOW,
+) -> DataFrame:
+    """Compute indicators for bars newer than each ticker's stored rows and append them.
+
+    Only the stored tail each window needs is read back; stored rows are
+    neither recomputed nor rewritten. The new rows are checkpointed into
+    the shared scratch folder before the append, so the returned rows do
+    not depend on re-reading the table they were appended to.
+    """
+    ma_windows = tuple(ma_windows)
+    schema = _indicator_schema(ma_windows, vol_window)
+    stored = read_indicators(spark, stored_path, ma_windows, vol_window)
+    fresh = extend_indicators(stored, new_bars.select(*CONSOLIDATED_COLUMNS), ma_windows, vol_window)
+    scratch_root(spark)
+    fresh = fresh.select(*schema.fieldNames()).checkpoint(eager=True)
+    fresh.write.mode("append").partitionBy("symbol").parquet(stored_path)
+    return fresh

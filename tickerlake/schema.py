@@ -88,6 +88,8 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 
+CONSOLIDATED_SCHEMA = T.StructType(list(BAR_SCHEMA.fields) + [T.StructField("drop_id", T.LongType())])
+
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField(name, T.DoubleType() if name == "round_lot_size" else T.StringType())

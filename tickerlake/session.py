@@ -72,3 +72,17 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the cluster has cores.
+
+    A large input is read in many more splits than there are cores, and is
+    returned unchanged (no shuffle). A small input stored as one or a few
+    row groups would otherwise be parsed by a single task; spreading it
+    lets every core share the per-row work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -1,6 +1,6 @@
 """Readers and checks for delivered price files and symbol listings."""
 
-from .bars import clean_bars, count_ingest, ingest_bars, parse_lines, quarantine_lines
+from .bars import clean_bars, count_ingest, ingest_bars, parse_lines, quarantine_lines, require_ingestable
 from .files import delivery_manifest, file_listing, file_symbols, price_files, require_price_files
 from .headers import check_bar_headers, file_headers, header_checks, header_variants, require_valid_headers
 from .listings import check_listings, ingest_listings, read_listings_file
@@ -27,6 +27,7 @@ __all__ = [
     "read_listings_file",
     "read_raw_listings",
     "read_table",
+    "require_ingestable",
     "require_price_files",
     "require_valid_headers",
 ]

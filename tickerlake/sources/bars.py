@@ -29,9 +29,9 @@ from ..functions import (
     parse_long,
 )
 from ..schema import BAR_VALUE_COLUMNS, INGEST_COLUMNS, PRICE_COLUMNS
-from ..session import broadcast_if_bounded, broadcast_limit_bytes
-from .files import require_price_files
-from .headers import file_headers, require_valid_headers
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, spread_small_scan
+from .files import folders_without_price_files, raise_problems
+from .headers import file_headers, header_problems
 from .tables import Deliveries
 
 # Estimated bytes of one broadcast header row (ids, ticker, seven positions).
@@ -52,24 +52,38 @@ def parse_lines(tables: Deliveries, headers: DataFrame | None = None) -> DataFra
         "drop_id", "file_name", "symbol", "ok", *[f"pos_{c}" for c in BAR_VALUE_COLUMNS]
     )
     side = broadcast_if_bounded(side, tables.files.count(), HEADER_ROW_BYTES, broadcast_limit_bytes(spark))
-    data = tables.lines.where(F.col("line_no") > 1).select("drop_id", "file_name", "line_no", "line")
-    joined = data.join(side, ["drop_id", "file_name"]).withColumn("_f", F.split("line", ",", -1))
+    data = spread_small_scan(
+        tables.lines.where(F.col("line_no") > 1).select("drop_id", "file_name", "line_no", "line")
+    )
+    joined = data.join(side, ["drop_id", "file_name"])
 
-    text = {c: field_at("_f", F.col(f"pos_{c}")) for c in BAR_VALUE_COLUMNS}
-    valid = date_valid(text["date"])
-    for c in PRICE_COLUMNS:
-        valid = valid & decimal_valid(text[c])
-    valid = valid & integer_valid(text["volume"])
+    # Stage 1: each field's text is extracted once, so the checks and casts
+    # below reference a column instead of repeating the extraction.
+    fields = F.split("line", ",", -1)
+    texts = joined.select(
+        "drop_id",
+        "file_name",
+        "line_no",
+        "line",
+        "symbol",
+        "ok",
+        F.struct(*[field_at(fields, F.col(f"pos_{c}")).alias(c) for c in BAR_VALUE_COLUMNS]).alias("_t"),
+    ).select("drop_id", "file_name", "line_no", "line", "symbol", "ok", "_t.*")
 
+    # Stage 2: validity and typed values from the extracted texts.
+    valid = date_valid(F.col("date"))
+    for c in PRICE_COLUMNS:
+        valid = valid & decimal_valid(F.col(c))
+    valid = valid & integer_valid(F.col("volume"))
     reason = (
         F.when(~F.col("ok"), F.lit("header"))
         .when(~valid, F.lit("value"))
         .otherwise(F.lit(None).cast("string"))
     )
-    typed = {"date": parse_date(text["date"]), "volume": parse_long(text["volume"])}
+    typed = {"date": parse_date(F.col("date")), "volume": parse_long(F.col("volume"))}
     for c in PRICE_COLUMNS:
-        typed[c] = parse_double(text[c])
-    return joined.select(
+        typed[c] = parse_double(F.col(c))
+    return texts.select(
         "drop_id",
         "file_name",
         "line_no",
@@ -80,6 +94,18 @@ def parse_lines(tables: Deliveries, headers: DataFrame | None = None) -> DataFra
     )
 
 
+def require_ingestable(tables: Deliveries, headers: DataFrame | None = None) -> None:
+    """One small job: every delivery holds a price file and every header is usable.
+
+    Reads only the file listing and the header lines; raises naming the
+    offending folders and files.
+    """
+    if headers is None:
+        headers = file_headers(tables)
+    problems = folders_without_price_files(tables).unionByName(header_problems(headers))
+    raise_problems(problems, "price file check failed")
+
+
 def _fail_on_bad_text(parsed: DataFrame) -> DataFrame:
     """Turn a quarantine reason into a task error that names the file and line."""
     message = F.concat(
@@ -107,8 +133,7 @@ def ingest_bars(tables: Deliveries, validate: bool = True) -> DataFrame:
     """
     headers = file_headers(tables)
     if validate:
-        require_price_files(tables)
-        require_valid_headers(headers)
+        require_ingestable(tables, headers)
     parsed = parse_lines(tables, headers)
     return _fail_on_bad_text(parsed).select(*INGEST_COLUMNS)
 

@@ -31,13 +31,24 @@ def deliveries_side(tables: Deliveries) -> DataFrame:
     return broadcast_if_bounded(d, d.count(), 96, broadcast_limit_bytes(spark))
 
 
-def require_price_files(tables: Deliveries) -> None:
-    """Fail, naming the folders, when a delivery holds no price file."""
+def folders_without_price_files(tables: Deliveries) -> DataFrame:
+    """One text row per delivery folder that holds no price file."""
     with_prices = price_files(tables.files).select("drop_id").distinct()
-    empty = tables.deliveries.join(with_prices, "drop_id", "left_anti")
-    bad = [r.folder for r in empty.select("folder").orderBy("folder").limit(MAX_NAMES_IN_ERROR).collect()]
+    return tables.deliveries.join(with_prices, "drop_id", "left_anti").select(
+        F.concat(F.lit("delivery folder holds no price file: "), F.col("folder")).alias("problem")
+    )
+
+
+def raise_problems(problems: DataFrame, what: str) -> None:
+    """Raise one error quoting up to MAX_NAMES_IN_ERROR problem rows, if there are any."""
+    bad = [r.problem for r in problems.orderBy("problem").limit(MAX_NAMES_IN_ERROR).collect()]
     if bad:
-        raise RuntimeError(f"delivery folder holds no price file: {', '.join(bad)}")
+        raise RuntimeError(f"{what}: " + " | ".join(bad))
+
+
+def require_price_files(tables: Deliveries) -> None:
+    """Fail, naming the folders, when a delivery holds no price file."""
+    raise_problems(folders_without_price_files(tables), "delivery check failed")
 
 
 def file_listing(tables: Deliveries) -> DataFrame:

@@ -13,6 +13,55 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Column types of the raw tables, given to the reader so that no schema
+# inference job runs; delivery and file times are wall-clock timestamps.
+RAW_SCHEMAS = {
+    "deliveries": T.StructType(
+        [
+            T.StructField("drop_id", T.LongType()),
+            T.StructField("drop_date", T.DateType()),
+            T.StructField("folder", T.StringType()),
+            T.StructField("arrived_at", T.TimestampNTZType()),
+        ]
+    ),
+    "price_files": T.StructType(
+        [
+            T.StructField("drop_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("byte_size", T.LongType()),
+            T.StructField("modified_at", T.TimestampNTZType()),
+        ]
+    ),
+    "price_lines": T.StructType(
+        [
+            T.StructField("drop_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
+    "listings": T.StructType(
+        [
+            T.StructField(c, T.StringType())
+            for c in (
+                "symbol",
+                "nasdaq_traded",
+                "security_name",
+                "listing_exchange",
+                "market_category",
+                "etf",
+                "round_lot_size",
+                "test_issue",
+                "financial_status",
+                "cqs_symbol",
+                "nasdaq_symbol",
+                "nextshares",
+            )
+        ]
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +91,11 @@ class Deliveries:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """`<folder>/<name>.parquet`, with the known schema when `name` is a raw table."""
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
