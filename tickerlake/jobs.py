@@ -171,8 +171,8 @@ def enriched_bars(spark: SparkSession, folder: str) -> DataFrame:
 def check_nonempty_result(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched result, after the checks that must pass before anything is written."""
     t = _tables(spark, folder)
-    listings, _ = plans.validate_run_inputs(t, read_raw_listings(spark, folder))
-    return plans.enriched_result(t, listings, validate=False)
+    listings, headers, _ = plans.validate_run_inputs(t, read_raw_listings(spark, folder))
+    return plans.enriched_result(t, listings, headers=headers)
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,9 +42,9 @@ from ..schema import (
     enriched_schema,
     indicator_columns,
 )
-from ..session import broadcast_if_bounded, broadcast_limit_bytes, scratch_root
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
 from ..sinks.parquet import read_partitioned, replace_partitions, save_table, write_partitioned
-from ..sources.bars import count_ingest, first_bad_lines, ingest_bars
+from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
 from ..sources.files import price_files, require_price_files
 from ..sources.headers import file_headers, require_valid_headers
 from ..sources.listings import ingest_listings
@@ -60,22 +60,24 @@ class DailyRun:
     ingested_rows: int
 
 
-def validate_run_inputs(tables: Deliveries, raw_listings: DataFrame) -> tuple[DataFrame, int]:
+def validate_run_inputs(tables: Deliveries, raw_listings: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """All checks that must pass before anything is written.
 
-    Returns the ingested listings and the number of data rows. Raises with
-    the offending folders, files or lines named.
+    Returns the ingested listings, the checked per-file header table and the
+    number of data rows. Raises with the offending folders, files or lines
+    named.
     """
     listings = ingest_listings(raw_listings)
-    require_price_files(tables)
-    require_valid_headers(file_headers(tables))
-    rows, bad = count_ingest(tables)
+    headers = checked_headers(tables)
+    rows, bad = count_ingest(tables, headers)
     if bad:
-        shown = "; ".join(f"{r.file_name} (delivery {r.drop_id}) line {r.line_no}: {r.line}" for r in first_bad_lines(tables))
+        shown = "; ".join(
+            f"{r.file_name} (delivery {r.drop_id}) line {r.line_no}: {r.line}" for r in first_bad_lines(tables, headers)
+        )
         raise RuntimeError(f"{bad} price lines hold unparsable field text, for example {shown}")
     if rows == 0:
         raise RuntimeError("the enriched result has no rows; nothing is written")
-    return listings, rows
+    return listings, headers, rows
 
 
 def enriched_result(
@@ -84,9 +86,10 @@ def enriched_result(
     ma_windows: Iterable[int] = DEFAULT_MA_WINDOWS,
     vol_window: int = DEFAULT_VOL_WINDOW,
     validate: bool = True,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Consolidated bars with indicators, joined to the ingested listings (lazy)."""
-    bars = consolidate_bars(ingest_bars(tables, validate=validate), tables.deliveries)
+    bars = consolidate_bars(ingest_bars(tables, validate=validate, headers=headers), tables.deliveries)
     return enrich_bars(bars, listings, ma_windows, vol_window)
 
 
@@ -100,8 +103,8 @@ def run_daily_job(
 ) -> DailyRun:
     """Validate, compute and overwrite the symbol-partitioned Parquet output, then report from it."""
     ma_windows = tuple(ma_windows)
-    listings, rows = validate_run_inputs(tables, raw_listings)
-    enriched = enriched_result(tables, listings, ma_windows, vol_window, validate=False)
+    listings, headers, rows = validate_run_inputs(tables, raw_listings)
+    enriched = enriched_result(tables, listings, ma_windows, vol_window, headers=headers)
     write_partitioned(enriched, output_path)
     output = read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
     return DailyRun(output, sql_reports(output, ma_windows, vol_window), rows)
@@ -118,8 +121,8 @@ def run_daily_table_job(
 ) -> DailyRun:
     """As `run_daily_job`, publishing a symbol-partitioned catalog table instead of a folder."""
     ma_windows = tuple(ma_windows)
-    listings, rows = validate_run_inputs(tables, raw_listings)
-    enriched = enriched_result(tables, listings, ma_windows, vol_window, validate=False)
+    listings, headers, rows = validate_run_inputs(tables, raw_listings)
+    enriched = enriched_result(tables, listings, ma_windows, vol_window, headers=headers)
     save_table(enriched, table_name, location)
     output = spark.table(table_name).select(*enriched.columns)
     return DailyRun(output, sql_reports(output, ma_windows, vol_window), rows)
@@ -172,11 +175,12 @@ def refresh_partitions(
     new_files = price_files(new.files)
     touched = new_files.select("symbol").distinct()
     part = _restrict_to_symbols(tables, touched, new_files.count())
-    require_valid_headers(file_headers(part))
-    _, bad = count_ingest(part)
+    headers = cut_lineage(file_headers(part), "headers")
+    require_valid_headers(headers)
+    _, bad = count_ingest(part, headers)
     if bad:
         raise RuntimeError(f"{bad} price lines of the touched tickers hold unparsable field text")
-    bars = consolidate_bars(ingest_bars(part, validate=False), tables.deliveries)
+    bars = consolidate_bars(ingest_bars(part, headers=headers), tables.deliveries)
     enriched = enrich_bars(bars, listings, ma_windows, vol_window)
     replace_partitions(enriched, output_path)
     return read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
@@ -234,7 +238,6 @@ def append_indicators(
     schema = _indicator_schema(ma_windows, vol_window)
     stored = read_indicators(spark, stored_path, ma_windows, vol_window)
     fresh = extend_indicators(stored, new_bars.select(*CONSOLIDATED_COLUMNS), ma_windows, vol_window)
-    scratch_root(spark)
-    fresh = fresh.select(*schema.fieldNames()).checkpoint(eager=True)
+    fresh = cut_lineage(fresh.select(*schema.fieldNames()), "appended")
     fresh.write.mode("append").partitionBy("symbol").parquet(stored_path)
     return fresh

@@ -25,8 +25,10 @@ def scratch_root(spark: SparkSession) -> str:
     made and registered; on a cluster the setting is required.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
@@ -35,6 +37,19 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write an intermediate result to the shared scratch folder and read it back.
+
+    One job computes and writes it; later jobs read the written table
+    instead of recomputing the plan, and a lost executor does not force a
+    recomputation from the raw input.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared scratch root (not yet created)."""
     return f"{scratch_root(spark)}/tickerlake/{label}-{uuid.uuid4().hex}"

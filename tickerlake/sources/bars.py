@@ -29,7 +29,7 @@ from ..functions import (
     parse_long,
 )
 from ..schema import BAR_VALUE_COLUMNS, INGEST_COLUMNS, PRICE_COLUMNS
-from ..session import broadcast_if_bounded, broadcast_limit_bytes, spread_small_scan
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage, spread_small_scan
 from .files import folders_without_price_files, raise_problems
 from .headers import file_headers, header_problems
 from .tables import Deliveries
@@ -122,18 +122,30 @@ def _fail_on_bad_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("date", guarded.cast("date"))
 
 
-def ingest_bars(tables: Deliveries, validate: bool = True) -> DataFrame:
+def checked_headers(tables: Deliveries) -> DataFrame:
+    """The per-file header table, materialised once and checked.
+
+    One pass over the header lines; the result (one small row per file) is
+    checkpointed so the checks, a validation pass and the ingest itself
+    reuse it instead of scanning the header lines again.
+    """
+    headers = cut_lineage(file_headers(tables), "headers")
+    require_ingestable(tables, headers)
+    return headers
+
+
+def ingest_bars(tables: Deliveries, validate: bool = True, headers: DataFrame | None = None) -> DataFrame:
     """Bars of every price file of every delivery, tagged with the file's ticker.
 
-    With `validate` (the default) the job first checks, with small jobs over
-    the file listing and the header lines, that every delivery holds a price
-    file and every header maps the seven standard columns exactly once; it
-    raises an error naming the offending folders or files. Field text that
-    cannot be typed raises while the bars are computed.
+    With `validate` (the default) the job first checks, with one small job
+    over the file listing and the header lines, that every delivery holds a
+    price file and every header maps the seven standard columns exactly
+    once; it raises an error naming the offending folders or files. Field
+    text that cannot be typed raises while the bars are computed. `headers`
+    may pass a header table already built by `checked_headers`.
     """
-    headers = file_headers(tables)
-    if validate:
-        require_ingestable(tables, headers)
+    if headers is None:
+        headers = checked_headers(tables) if validate else file_headers(tables)
     parsed = parse_lines(tables, headers)
     return _fail_on_bad_text(parsed).select(*INGEST_COLUMNS)
 
@@ -152,9 +164,9 @@ def clean_bars(tables: Deliveries) -> DataFrame:
     return parse_lines(tables).where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
 
 
-def count_ingest(tables: Deliveries) -> tuple[int, int]:
+def count_ingest(tables: Deliveries, headers: DataFrame | None = None) -> tuple[int, int]:
     """(data rows, rows with unusable text) in one pass over the price lines."""
-    parsed = parse_lines(tables)
+    parsed = parse_lines(tables, headers)
     row = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad"),
@@ -162,5 +174,6 @@ def count_ingest(tables: Deliveries) -> tuple[int, int]:
     return int(row["rows"]), int(row["bad"])
 
 
-def first_bad_lines(tables: Deliveries, limit: int = 5) -> list:
-    return quarantine_lines(tables).orderBy("drop_id", "file_name", "line_no").limit(limit).collect()
+def first_bad_lines(tables: Deliveries, headers: DataFrame | None = None, limit: int = 5) -> list:
+    bad = parse_lines(tables, headers).where(F.col("reason").isNotNull())
+    return bad.orderBy("drop_id", "file_name", "line_no").limit(limit).collect()
