@@ -38,6 +38,7 @@ def write_folder(root, files):
 def test_folder_reads_like_tables(spark, scratch):
     folder = os.path.join(scratch, "incoming", "batch-1")
     write_folder(folder, FILES)
+    write_folder(os.path.join(folder, "older"), {"ZZZ.csv": [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1"]})
     got = sources.read_delivery_folder(spark, folder, 7, D(2020, 1, 10))
     want = deliveries(spark, [(7, D(2020, 1, 10), None)], {(7, k): v for k, v in FILES.items()})
     assert not diff_rows(
@@ -70,5 +71,30 @@ def test_several_folders_merge(spark, scratch):
 
 
 def test_missing_folder_is_an_error(spark, scratch):
-    with pytest.raises(Exception):
-        sources.read_delivery_folder(spark, os.path.join(scratch, "absent"), 1, D(2020, 1, 1)).files.collect()
+    with pytest.raises(RuntimeError, match="absent"):
+        sources.read_delivery_folder(spark, os.path.join(scratch, "absent"), 1, D(2020, 1, 1))
+
+
+def test_scan_count_does_not_grow_with_files(spark, scratch):
+    def scans(n):
+        folder = os.path.join(scratch, f"f{n}")
+        write_folder(folder, {f"T{i}.csv": [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1"] for i in range(n)})
+        plan = sources.ingest_bars(sources.read_delivery_folder(spark, folder, 1, D(2020, 1, 3)), validate=False)
+        return plan._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+    assert scans(2) == scans(12)
+
+
+def test_file_uri_round_trip(spark, scratch):
+    from tickerlake import sinks
+    from tickerlake.operators import with_indicators
+
+    folder = os.path.join(scratch, "uri")
+    write_folder(folder, FILES)
+    t = sources.read_delivery_folder(spark, "file://" + folder, 3, D(2020, 1, 10))
+    bars = with_indicators(consolidate_bars(sources.ingest_bars(t), t.deliveries)).drop("drop_id")
+    out = "file://" + os.path.join(scratch, "out")
+    sinks.write_partitioned(bars, out)
+    schema = bars.schema
+    back = sinks.read_partitioned(spark, out, schema)
+    assert not diff_rows(back.collect(), bars.collect())

@@ -6,9 +6,10 @@ three tables as the stored raw input -- the delivery row, the file listing
 and the numbered text lines of every price file -- so every check, report
 and job runs unchanged on folders.
 
-* The listing comes from Spark's file index (which lists the folder once,
-  in parallel for large folders) and the binary-file source for sizes and
-  times; file contents are not read for it. Zero-byte files stay listed.
+* The listing is the folder's direct files (name, size, time) from the
+  Hadoop file-system API -- the same metadata listing a Spark file scan
+  makes -- so zero-byte files stay listed and subfolders are ignored; file
+  contents are not read for it.
 * Lines come from one whole-file text read of the price files, split into
   numbered lines with `posexplode`. A price file is one ticker's history
   (at most one line per trading day), so each file is a small, bounded unit
@@ -26,45 +27,53 @@ from pyspark.sql import functions as F
 
 from .tables import RAW_SCHEMAS, Deliveries
 
-# File name pattern for price files: '.csv' in any letter case.
-PRICE_FILE_GLOB = "*.[cC][sS][vV]"
-
-
 def _name_of(path_col) -> F.Column:
     """Last segment of a path, decoded from the URL form Spark reports file paths in."""
     encoded = F.element_at(F.split(path_col, "/"), -1)
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
-def _listing(spark: SparkSession, folder: str, drop_id: int) -> DataFrame:
-    meta = spark.read.format("binaryFile").load(folder)
-    names = spark.createDataFrame([(p,) for p in meta.inputFiles()], "path string").select(
-        _name_of(F.col("path")).alias("file_name")
-    )
-    sized = meta.select(
-        _name_of(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("length").alias("byte_size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-    return names.join(sized, "file_name", "left").select(
-        F.lit(drop_id).cast("bigint").alias("drop_id"),
-        "file_name",
-        F.coalesce("byte_size", F.lit(0)).cast("bigint").alias("byte_size"),
-        "modified_at",
-    )
-
-
-def _lines(spark: SparkSession, folder: str, drop_id: int) -> DataFrame:
-    text = (
-        spark.read.option("pathGlobFilter", PRICE_FILE_GLOB)
-        .text(folder, wholetext=True)
-        .select(_name_of(F.col("_metadata.file_path")).alias("file_name"), "value")
+def _direct_files(spark: SparkSession, folder: str) -> list:
+    """File statuses directly inside `folder` (subfolders and hidden names are skipped)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+        raise RuntimeError(f"delivery folder does not exist or is not a folder: {folder}")
+    return [
+        st
+        for st in fs.listStatus(path)
+        if st.isFile() and not st.getPath().getName().startswith((".", "_"))
+    ]
+
+
+def _listing(spark: SparkSession, statuses: list, drop_id: int) -> DataFrame:
+    rows = [
+        (
+            drop_id,
+            st.getPath().getName(),
+            st.getLen(),
+            dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None),
+        )
+        for st in statuses
+    ]
+    return spark.createDataFrame(rows, RAW_SCHEMAS["price_files"])
+
+
+def _lines(spark: SparkSession, statuses: list, drop_id: int) -> DataFrame:
+    paths = [
+        st.getPath().toString()
+        for st in statuses
+        if st.getLen() > 0 and st.getPath().getName().lower().endswith(".csv")
+    ]
+    if not paths:
+        return spark.createDataFrame([], RAW_SCHEMAS["price_lines"])
+    text = spark.read.text(paths, wholetext=True).select(
+        _name_of(F.col("_metadata.file_path")).alias("file_name"), "value"
     )
     # A final line break ends the last line instead of starting an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
-    exploded = text.where(F.length("value") > 0).select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    )
+    exploded = text.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return exploded.select(
         F.lit(drop_id).cast("bigint").alias("drop_id"),
         "file_name",
@@ -82,7 +91,8 @@ def read_delivery_folder(
 ) -> Deliveries:
     """One delivery folder (any Hadoop file-system URI) as delivery tables."""
     delivery = spark.createDataFrame([(drop_id, drop_date, folder, arrived_at)], RAW_SCHEMAS["deliveries"])
-    return Deliveries(delivery, _listing(spark, folder, drop_id), _lines(spark, folder, drop_id))
+    statuses = _direct_files(spark, folder)
+    return Deliveries(delivery, _listing(spark, statuses, drop_id), _lines(spark, statuses, drop_id))
 
 
 def read_delivery_folders(spark: SparkSession, folders: Iterable[tuple]) -> Deliveries:
