@@ -137,3 +137,10 @@ def test_table_roundtrip(spark, scratch):
     back = sinks.read_table(spark, "roundtrip_test", enriched_columns())
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     assert spark.catalog.getTable("roundtrip_test").tableType == "EXTERNAL"
+
+
+def test_table_is_not_shadowed_by_a_view_of_the_same_name(spark, scratch):
+    df = enriched_rows(spark, ["A"])
+    enriched_rows(spark, ["B", "C"]).createOrReplaceTempView("shadow_test")
+    sinks.save_table(df, "shadow_test", os.path.join(scratch, "tbl"))
+    assert [r.symbol for r in sinks.read_table(spark, "shadow_test", enriched_columns()).collect()] == ["A"]

@@ -43,7 +43,7 @@ from ..schema import (
     indicator_columns,
 )
 from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
-from ..sinks.parquet import read_partitioned, replace_partitions, save_table, write_partitioned
+from ..sinks.parquet import read_partitioned, read_table, replace_partitions, save_table, write_partitioned
 from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
 from ..sources.files import price_files, require_price_files
 from ..sources.headers import file_headers, require_valid_headers
@@ -124,7 +124,7 @@ def run_daily_table_job(
     listings, headers, rows = validate_run_inputs(tables, raw_listings)
     enriched = enriched_result(tables, listings, ma_windows, vol_window, headers=headers)
     save_table(enriched, table_name, location)
-    output = spark.table(table_name).select(*enriched.columns)
+    output = read_table(spark, table_name, enriched.columns)
     return DailyRun(output, sql_reports(output, ma_windows, vol_window), rows)
 
 
