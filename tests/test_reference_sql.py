@@ -37,6 +37,15 @@ CASES = {
     "parquet_roundtrip": R.ENRICHED_BARS_SQL,
     "summary_from_parquet": R.SYMBOL_SUMMARY_SQL,
     "daily_etl_run": R.ENRICHED_BARS_SQL,
+    "check_bar_headers": R.HEADER_CHECKS_SQL,
+    "bars_header_variants": R.HEADER_VARIANTS_SQL,
+    "file_quality_report": R.FILE_QUALITY_SQL,
+    "dataset_profile": R.DATASET_PROFILE_SQL,
+    "listing_symbol_whitespace": R.LISTING_WHITESPACE_SQL,
+    "summary_by_exchange": R.SUMMARY_BY_EXCHANGE_SQL,
+    "latest_indicators": R.LATEST_INDICATORS_SQL,
+    "volatility_top_k": R.VOLATILITY_TOP_K_SQL,
+    "ordered_sample": R.ORDERED_SAMPLE_SQL,
 }
 
 

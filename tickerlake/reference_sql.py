@@ -192,3 +192,95 @@ ends AS (
 SELECT symbol, date, f[1] AS first_drop_id, l[1] AS last_drop_id, f[5] AS first_close, l[5] AS last_close
 FROM ends
 WHERE n >= 2 AND (f[2], f[3], f[4], f[5], f[6], f[7]) IS DISTINCT FROM (l[2], l[3], l[4], l[5], l[6], l[7])"""
+
+_STANDARD_NAMES = "['date', 'open', 'high', 'low', 'close', 'adj_close', 'volume']"
+
+# Per price file (zero-byte ones included): standard names missing or repeated, unknown fields.
+HEADER_CHECKS_SQL = f"""WITH {_FILE_POSITIONS},
+h AS (
+  SELECT pf.drop_id, pf.file_name,
+         coalesce(string_split(l.line, ','), []) AS fields,
+         coalesce(list_transform(string_split(l.line, ','), lambda f: {_HEADER_CASE}), []) AS m
+  FROM pf LEFT JOIN price_lines l ON l.drop_id = pf.drop_id AND l.file_name = pf.file_name AND l.line_no = 1
+)
+SELECT drop_id, file_name,
+       list_filter({_STANDARD_NAMES}, lambda s: len(list_filter(m, lambda x: x = s)) = 0) AS missing,
+       list_filter({_STANDARD_NAMES}, lambda s: len(list_filter(m, lambda x: x = s)) >= 2) AS repeated,
+       list_filter(fields, lambda f: {_HEADER_CASE} IS NULL) AS extra,
+       len(list_filter({_STANDARD_NAMES}, lambda s: len(list_filter(m, lambda x: x = s)) = 1)) = 7 AS ok
+FROM h"""
+
+HEADER_VARIANTS_SQL = f"""WITH {_FILE_POSITIONS},
+h AS (
+  SELECT pf.drop_id, pf.file_name, l.line AS header,
+         list_transform(string_split(l.line, ','), lambda f: {_HEADER_CASE}) AS m
+  FROM pf JOIN price_lines l ON l.drop_id = pf.drop_id AND l.file_name = pf.file_name AND l.line_no = 1
+),
+n AS (SELECT drop_id, file_name, count(*) AS n FROM price_lines WHERE line_no > 1 GROUP BY ALL)
+SELECT header, any_value(m) AS mapped,
+       any_value(len(list_filter({_STANDARD_NAMES}, lambda s: len(list_filter(m, lambda x: x = s)) = 1)) = 7) AS valid,
+       count(*) AS files, coalesce(sum(n.n), 0) AS data_lines
+FROM h LEFT JOIN n USING (drop_id, file_name)
+GROUP BY header"""
+
+FILE_QUALITY_SQL = f"""WITH {_INGEST},
+ok AS (SELECT * FROM pos WHERE p_date > 0 AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0 AND p_adj > 0 AND p_vol > 0),
+t AS (
+  SELECT i.*, l.line FROM ingest i JOIN price_lines l USING (drop_id, file_name, line_no)
+),
+rep AS (SELECT drop_id, file_name, sum(c - 1) AS r FROM (SELECT drop_id, file_name, line, count(*) AS c FROM t GROUP BY ALL) GROUP BY ALL),
+ooo AS (
+  SELECT a.drop_id, a.file_name, count(*) AS o
+  FROM t a JOIN t b ON a.drop_id = b.drop_id AND a.file_name = b.file_name AND b.line_no = a.line_no - 1
+  WHERE a.date < b.date GROUP BY ALL
+),
+agg AS (
+  SELECT drop_id, file_name, count(*) AS data_lines,
+         count(*) FILTER (WHERE open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND adj_close IS NULL) AS empty_price_rows,
+         count(*) FILTER (WHERE close IS NULL) AS null_close,
+         count(*) FILTER (WHERE close = 0) AS zero_close,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+         min(date) AS first_date, max(date) AS last_date
+  FROM t GROUP BY ALL
+)
+SELECT ok.drop_id, ok.file_name, ok.symbol,
+       coalesce(agg.data_lines, 0) AS data_lines, coalesce(agg.empty_price_rows, 0) AS empty_price_rows,
+       coalesce(agg.null_close, 0) AS null_close, coalesce(agg.zero_close, 0) AS zero_close,
+       coalesce(agg.null_volume, 0) AS null_volume, coalesce(rep.r, 0) AS repeated_lines,
+       coalesce(ooo.o, 0) AS out_of_order, agg.first_date, agg.last_date
+FROM ok LEFT JOIN agg USING (drop_id, file_name) LEFT JOIN rep USING (drop_id, file_name)
+LEFT JOIN ooo USING (drop_id, file_name)"""
+
+DATASET_PROFILE_SQL = f"""WITH {_INDICATORS}
+SELECT 'ingested' AS stage, count(*) AS rows, count(DISTINCT symbol) + max(CASE WHEN symbol IS NULL THEN 1 ELSE 0 END) AS symbols FROM ingest
+UNION ALL
+SELECT 'enriched', count(*), count(DISTINCT symbol) + max(CASE WHEN symbol IS NULL THEN 1 ELSE 0 END) FROM enriched"""
+
+LISTING_WHITESPACE_SQL = f"""WITH {_CONSOLIDATED}
+SELECT DISTINCT l.symbol, upper(regexp_replace(l.symbol, '^[ \\t]+|[ \\t]+$', '', 'g')) AS trimmed,
+       upper(regexp_replace(l.symbol, '^[ \\t]+|[ \\t]+$', '', 'g')) IN (SELECT symbol FROM bars) AS has_bars
+FROM listings l
+WHERE l.symbol <> regexp_replace(l.symbol, '^[ \\t]+|[ \\t]+$', '', 'g')"""
+
+SUMMARY_BY_EXCHANGE_SQL = f"""WITH {_INDICATORS}
+SELECT listing_exchange, count(*) AS bars, count(DISTINCT symbol) AS symbols,
+       avg(return_1d) AS avg_return, avg(vol_20d) AS avg_volatility
+FROM enriched GROUP BY listing_exchange"""
+
+LATEST_INDICATORS_SQL = f"""WITH {_INDICATORS},
+last AS (SELECT symbol, max(date) AS d FROM enriched WHERE date IS NOT NULL GROUP BY symbol)
+SELECT DISTINCT ON (e.symbol) e.symbol, e.date, e.close, e.return_1d, e.vol_20d, e.ma_20, e.ma_50,
+       e.listing_exchange, e.is_etf
+FROM enriched e JOIN last ON last.symbol = e.symbol AND last.d = e.date
+ORDER BY e.symbol, e.listing_exchange, e.is_etf"""
+
+VOLATILITY_TOP_K_SQL = f"""WITH {_INDICATORS},
+last AS (SELECT symbol, max(date) AS d FROM ind WHERE date IS NOT NULL GROUP BY symbol),
+cur AS (SELECT i.symbol, i.date, i.vol_20d FROM ind i JOIN last ON last.symbol = i.symbol AND last.d = i.date)
+SELECT CAST(row_number() OVER (ORDER BY vol_20d DESC, symbol) AS INTEGER) AS rank, symbol, date, vol_20d
+FROM cur WHERE vol_20d IS NOT NULL
+ORDER BY vol_20d DESC, symbol LIMIT 10"""
+
+ORDERED_SAMPLE_SQL = f"""WITH {_INDICATORS}
+SELECT symbol, date, close, ma_20, ma_50, vol_20d AS daily_volatility
+FROM enriched ORDER BY symbol, date NULLS FIRST LIMIT 5"""
