@@ -8,6 +8,7 @@ from .consolidate import (
     upsert_bars,
 )
 from .enrich import attach_listings, enrich_bars
+from .running import running_total
 from .indicators import (
     extend_indicators,
     require_columns,
@@ -26,6 +27,7 @@ __all__ = [
     "extend_indicators",
     "require_columns",
     "restated_bars",
+    "running_total",
     "upsert_bars",
     "with_indicators",
     "with_moving_averages",

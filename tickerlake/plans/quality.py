@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.running import running_total
 from ..schema import PRICE_COLUMNS
 from ..sources.bars import parse_lines
 from ..sources.headers import file_headers
@@ -86,17 +87,10 @@ def file_quality_report(tables: Deliveries) -> DataFrame:
 
 
 def _key_ranks(d: DataFrame) -> DataFrame:
-    """0-based rank of each delivery by (drop_date, drop_id).
-
-    The running total runs over distinct trading days, a table bounded by
-    the calendar, and the rank inside a day is a window per day; no step
-    sorts all deliveries in one partition.
-    """
-    per_day = d.groupBy("drop_date").agg(F.count(F.lit(1)).alias("k"))
-    before = Window.orderBy("drop_date").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_day.select("drop_date", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("base"))
-    inside = F.row_number().over(Window.partitionBy("drop_date").orderBy("drop_id")) - 1
-    return d.join(base, "drop_date").withColumn("r", (F.col("base") + inside).cast("long")).drop("base")
+    """0-based rank of each delivery by (drop_date, drop_id), as a distributed running count."""
+    ones = d.withColumn("_one", F.lit(1))
+    ranked = running_total(ones, [F.col("drop_date"), F.col("drop_id")], "_one", "_n")
+    return ranked.withColumn("r", (F.col("_n") - 1).cast("long")).drop("_one", "_n")
 
 
 def late_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -108,8 +102,9 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
     and for each level l of the binary decomposition of the ranks, A asks
     its right-hand sibling block at that level how many of its members
     arrived strictly before A. Every later delivery lies in exactly one such
-    block. Each question is a running count in arrival order inside one
-    block, so the work is O(n log n) rows.
+    block. The questions are answered by one distributed running count in
+    arrival order per block, so the work is O(n log n) rows and no block,
+    however large, is gathered into one task.
     """
     d = deliveries.where(F.col("arrived_at").isNotNull()).select("drop_id", "drop_date", "arrived_at")
     n = d.count()
@@ -127,12 +122,13 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
         "drop_id", "arrived_at", "l", (block + 1).alias("blk"), F.lit(0).alias("member")
     )
     # Questions sort before members of equal arrival: only strictly earlier arrivals count.
-    w = (
-        Window.partitionBy("l", "blk")
-        .orderBy(F.col("arrived_at"), F.col("member"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    counted = members.unionByName(asks).withColumn("before", F.sum("member").over(w)).where(F.col("member") == 0)
+    counted = running_total(
+        members.unionByName(asks),
+        [F.col("arrived_at"), F.col("member"), F.col("drop_id")],
+        "member",
+        "before",
+        group=["l", "blk"],
+    ).where(F.col("member") == 0)
     per = counted.groupBy("drop_id").agg(F.sum("before").alias("overtaken_by"))
     return (
         deliveries.join(per, "drop_id")
