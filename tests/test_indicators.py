@@ -180,3 +180,23 @@ def test_extend_matches_full_computation(spark):
     for r in got:
         e = full[(r.symbol, r.date)]
         assert all(approx(getattr(r, c), getattr(e, c)) for c in ("return_1d", "vol_20d", "ma_20", "ma_50")), r
+
+
+def test_price_jumps(spark):
+    from tickerlake.plans import price_jumps
+
+    rows = [
+        # A made-up 2-for-1 split: close halves, the adjusted close does not.
+        ("S", D(2021, 5, 3), 100.0, 50.0),
+        ("S", D(2021, 5, 4), 51.0, 51.0),
+        ("S", D(2021, 5, 5), 52.0, 52.0),
+        # A real doubling: both series jump.
+        ("S", D(2021, 5, 6), 104.0, 104.0),
+        ("Z", D(2021, 5, 3), 0.0, 0.0),
+        ("Z", D(2021, 5, 4), 5.0, 5.0),
+    ]
+    df = spark.createDataFrame([(s, d, c, c, c, c, a, 1) for s, d, c, a in rows], BAR_SCHEMA)
+    got = {r.date: (r.close_ratio, r.adj_jump) for r in price_jumps(df).collect()}
+    assert got == {D(2021, 5, 4): (0.51, False), D(2021, 5, 6): (2.0, True)}
+    with pytest.raises(ValueError):
+        price_jumps(df, factor=1.0)

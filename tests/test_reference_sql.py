@@ -46,6 +46,7 @@ CASES = {
     "latest_indicators": R.LATEST_INDICATORS_SQL,
     "volatility_top_k": R.VOLATILITY_TOP_K_SQL,
     "ordered_sample": R.ORDERED_SAMPLE_SQL,
+    "price_jump_report": R.PRICE_JUMPS_SQL,
 }
 
 

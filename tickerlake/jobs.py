@@ -153,6 +153,10 @@ def check_indicator_input(spark: SparkSession, folder: str) -> DataFrame:
     return with_indicators(bars)
 
 
+def price_jump_report(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.price_jumps(_consolidated(spark, folder))
+
+
 def gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return plans.gap_report(_consolidated(spark, folder))
 

@@ -21,6 +21,7 @@ from .reports import (
     listing_symbol_whitespace,
     listings_without_bars,
     ordered_sample,
+    price_jumps,
     summary_by_exchange,
     symbol_summary,
     unlisted_symbols,
@@ -47,6 +48,7 @@ __all__ = [
     "listing_symbol_whitespace",
     "listings_without_bars",
     "ordered_sample",
+    "price_jumps",
     "refresh_partitions",
     "register_view",
     "run_daily_job",

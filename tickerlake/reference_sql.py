@@ -284,3 +284,14 @@ ORDER BY vol_20d DESC, symbol LIMIT 10"""
 ORDERED_SAMPLE_SQL = f"""WITH {_INDICATORS}
 SELECT symbol, date, close, ma_20, ma_50, vol_20d AS daily_volatility
 FROM enriched ORDER BY symbol, date NULLS FIRST LIMIT 5"""
+
+PRICE_JUMPS_SQL = f"""WITH {_CONSOLIDATED},
+p AS (
+  SELECT symbol, date, close, adj_close,
+         lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close, lag(adj_close) OVER w AS prev_adj
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date NULLS FIRST)
+),
+r AS (SELECT *, close / NULLIF(prev_close, 0) AS close_ratio, adj_close / NULLIF(prev_adj, 0) AS adj_ratio FROM p)
+SELECT symbol, prev_date, date, prev_close, close, close_ratio, adj_ratio,
+       adj_ratio >= 1.8 OR adj_ratio <= 1 / 1.8 AS adj_jump
+FROM r WHERE close_ratio >= 1.8 OR close_ratio <= 1 / 1.8"""
