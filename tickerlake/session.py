@@ -24,7 +24,14 @@ def scratch_root(spark: SparkSession) -> str:
     absent on a local master (tests, a laptop) a fresh temporary folder is
     made and registered; on a cluster the setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) can only name the folder by setting.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return root.rstrip("/")
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if not sc.getCheckpointDir():
@@ -97,7 +104,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     row groups would otherwise be parsed by a single task; spreading it
     lets every core share the per-row work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the split count is unknown: leave the scan as is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
