@@ -164,3 +164,24 @@ def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
     # Replaying a delivery (as after a crash before the checkpoint commit) changes nothing.
     apply_deliveries(spark, tables, tables.deliveries.where(F.col("drop_id") == 1).select("drop_id"), f"{root}/table")
     assert not diff_rows(read_stream_table(spark, f"{root}/table").collect(), full)
+
+
+def test_rerun_after_a_stopped_write_gives_one_clean_output(spark, tables, raw_listings, scratch):
+    out = os.path.join(scratch, "out")
+    clean = plans.run_daily_job(spark, tables, raw_listings, out).output.collect()
+    # Leftovers of a run stopped part-way: an uncommitted task folder and a stray partition.
+    os.makedirs(os.path.join(out, "_temporary", "0", "task"))
+    stray = os.path.join(out, "symbol=GONE")
+    os.makedirs(stray)
+    with open(os.path.join(stray, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    again = plans.run_daily_job(spark, tables, raw_listings, out).output.collect()
+    assert not diff_rows(again, clean)
+    assert not os.path.exists(stray) and not os.path.exists(os.path.join(out, "_temporary"))
+
+
+def test_many_bad_headers_are_counted(spark):
+    files = {(1, f"B{i:02d}.csv"): ["Date,Open"] for i in range(25)}
+    t = deliveries(spark, FOLDERS[:1], files)
+    with pytest.raises(RuntimeError, match="25 problems"):
+        sources.ingest_bars(t)

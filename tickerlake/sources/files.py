@@ -40,10 +40,20 @@ def folders_without_price_files(tables: Deliveries) -> DataFrame:
 
 
 def raise_problems(problems: DataFrame, what: str) -> None:
-    """Raise one error quoting up to MAX_NAMES_IN_ERROR problem rows, if there are any."""
-    bad = [r.problem for r in problems.orderBy("problem").limit(MAX_NAMES_IN_ERROR).collect()]
-    if bad:
-        raise RuntimeError(f"{what}: " + " | ".join(bad))
+    """Raise one error quoting up to MAX_NAMES_IN_ERROR problem rows, if there are any.
+
+    Only the quoted rows reach the driver; when there are more, the error
+    gives their total.
+    """
+    bad = [r.problem for r in problems.orderBy("problem").limit(MAX_NAMES_IN_ERROR + 1).collect()]
+    if not bad:
+        return
+    if len(bad) > MAX_NAMES_IN_ERROR:
+        total = problems.count()
+        raise RuntimeError(
+            f"{what}: {total} problems, the first {MAX_NAMES_IN_ERROR}: " + " | ".join(bad[:MAX_NAMES_IN_ERROR])
+        )
+    raise RuntimeError(f"{what}: " + " | ".join(bad))
 
 
 def require_price_files(tables: Deliveries) -> None:
