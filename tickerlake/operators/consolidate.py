@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import BAR_COLUMNS, BAR_VALUE_COLUMNS, CONSOLIDATED_COLUMNS
+from ..schema import BAR_VALUE_COLUMNS, CONSOLIDATED_COLUMNS
 from ..session import broadcast_if_bounded, broadcast_limit_bytes
 
 VALUE_COLUMNS = tuple(c for c in BAR_VALUE_COLUMNS if c != "date")
@@ -125,7 +125,3 @@ def upsert_bars(stored: DataFrame, incoming: DataFrame, deliveries: DataFrame) -
         .select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_w.drop_id").alias("drop_id"))
         .select(*CONSOLIDATED_COLUMNS)
     )
-
-
-def bar_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BAR_COLUMNS)

@@ -87,15 +87,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan that arrives in fewer splits than the cluster has cores.
 
