@@ -98,3 +98,11 @@ def test_file_uri_round_trip(spark, scratch):
     schema = bars.schema
     back = sinks.read_partitioned(spark, out, schema)
     assert not diff_rows(back.collect(), bars.collect())
+
+
+def test_folder_names_with_odd_characters(spark, scratch):
+    folder = os.path.join(scratch, "drop dir#1", "a+b")
+    write_folder(folder, {"x y.csv": [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1"]})
+    t = sources.read_delivery_folder(spark, folder, 4, D(2020, 1, 3))
+    assert [(r.drop_id, r.file_name, r.line_no) for r in t.lines.collect()] == [(4, "x y.csv", 1), (4, "x y.csv", 2)]
+    assert [r.symbol for r in sources.ingest_bars(t).collect()] == ["X Y"]

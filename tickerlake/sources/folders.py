@@ -10,27 +10,28 @@ and job runs unchanged on folders.
   Hadoop file-system API -- the same metadata listing a Spark file scan
   makes -- so zero-byte files stay listed and subfolders are ignored; file
   contents are not read for it.
-* Lines come from one whole-file text read of the price files, split into
-  numbered lines with `posexplode`. A price file is one ticker's history
-  (at most one line per trading day), so each file is a small, bounded unit
-  of work in one task; the files themselves are spread over all tasks.
+* Lines come from one whole-file text read of the price files of every
+  folder, split into numbered lines with `posexplode`. A price file is one
+  ticker's history (at most one line per trading day), so each file is a
+  small, bounded unit of work in one task; the files themselves are spread
+  over all tasks. A small path -> (delivery, file) table, broadcast behind
+  its counted size, tags each file with its delivery.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if_bounded, broadcast_limit_bytes
 from .tables import RAW_SCHEMAS, Deliveries
 
-def _name_of(path_col) -> F.Column:
-    """Last segment of a path, decoded from the URL form Spark reports file paths in."""
-    encoded = F.element_at(F.split(path_col, "/"), -1)
-    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+def _decoded(path_col) -> F.Column:
+    """A file path as Spark reports it (URL-encoded), decoded to the file system's own form."""
+    return F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
 
 
 def _direct_files(spark: SparkSession, folder: str) -> list:
@@ -47,41 +48,52 @@ def _direct_files(spark: SparkSession, folder: str) -> list:
     ]
 
 
-def _listing(spark: SparkSession, statuses: list, drop_id: int) -> DataFrame:
-    rows = [
-        (
-            drop_id,
-            st.getPath().getName(),
-            st.getLen(),
-            dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None),
-        )
-        for st in statuses
-    ]
-    return spark.createDataFrame(rows, RAW_SCHEMAS["price_files"])
-
-
-def _lines(spark: SparkSession, statuses: list, drop_id: int) -> DataFrame:
-    paths = [
-        st.getPath().toString()
-        for st in statuses
-        if st.getLen() > 0 and st.getPath().getName().lower().endswith(".csv")
-    ]
-    if not paths:
+def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
+    """Numbered lines of the given (path, drop_id, file_name) price files, read in one scan."""
+    if not price_paths:
         return spark.createDataFrame([], RAW_SCHEMAS["price_lines"])
-    text = spark.read.text(paths, wholetext=True).select(
-        _name_of(F.col("_metadata.file_path")).alias("file_name"), "value"
+    owners = spark.createDataFrame(price_paths, "path string, drop_id bigint, file_name string")
+    owners = broadcast_if_bounded(owners, len(price_paths), 256, broadcast_limit_bytes(spark))
+    text = spark.read.text([p for p, _, _ in price_paths], wholetext=True).select(
+        _decoded(F.col("_metadata.file_path")).alias("path"), "value"
     )
     # A final line break ends the last line instead of starting an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
-    exploded = text.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    exploded = text.join(owners, "path").select(
+        "drop_id", "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
+    )
     return exploded.select(
-        F.lit(drop_id).cast("bigint").alias("drop_id"),
+        "drop_id",
         "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 
+def read_delivery_folders(spark: SparkSession, folders: Iterable[tuple]) -> Deliveries:
+    """Delivery folders, given as (folder, drop_id, drop_date[, arrived_at]) tuples, as delivery tables.
+
+    Each folder is listed once (metadata only); the price files of all
+    folders are then read in a single scan.
+    """
+    specs = [tuple(spec) + (None,) * (4 - len(spec)) for spec in folders]
+    if not specs:
+        raise RuntimeError("no delivery folder given")
+    listing, price_paths = [], []
+    for folder, drop_id, _, _ in specs:
+        for st in _direct_files(spark, folder):
+            name = st.getPath().getName()
+            modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+            listing.append((drop_id, name, st.getLen(), modified))
+            if st.getLen() > 0 and name.lower().endswith(".csv"):
+                price_paths.append((st.getPath().toString(), drop_id, name))
+    return Deliveries(
+        spark.createDataFrame([(d, day, f, at) for f, d, day, at in specs], RAW_SCHEMAS["deliveries"]),
+        spark.createDataFrame(listing, RAW_SCHEMAS["price_files"]),
+        _lines(spark, price_paths),
+    )
+
+
 def read_delivery_folder(
     spark: SparkSession,
     folder: str,
@@ -90,18 +102,4 @@ def read_delivery_folder(
     arrived_at: dt.datetime | None = None,
 ) -> Deliveries:
     """One delivery folder (any Hadoop file-system URI) as delivery tables."""
-    delivery = spark.createDataFrame([(drop_id, drop_date, folder, arrived_at)], RAW_SCHEMAS["deliveries"])
-    statuses = _direct_files(spark, folder)
-    return Deliveries(delivery, _listing(spark, statuses, drop_id), _lines(spark, statuses, drop_id))
-
-
-def read_delivery_folders(spark: SparkSession, folders: Iterable[tuple]) -> Deliveries:
-    """Several delivery folders, given as (folder, drop_id, drop_date[, arrived_at]) tuples."""
-    parts = [read_delivery_folder(spark, *spec) for spec in folders]
-    if not parts:
-        raise RuntimeError("no delivery folder given")
-    return Deliveries(
-        reduce(DataFrame.unionByName, [p.deliveries for p in parts]),
-        reduce(DataFrame.unionByName, [p.files for p in parts]),
-        reduce(DataFrame.unionByName, [p.lines for p in parts]),
-    )
+    return read_delivery_folders(spark, [(folder, drop_id, drop_date, arrived_at)])
