@@ -3,11 +3,13 @@
 from .pipeline import (
     DailyRun,
     append_indicators,
+    read_consolidated,
     read_indicators,
     enriched_result,
     refresh_partitions,
     run_daily_job,
     run_daily_table_job,
+    upsert_deliveries,
     upsert_delivery,
     validate_run_inputs,
 )
@@ -32,6 +34,7 @@ from .sql import ORDERED_SAMPLE_SQL, SYMBOL_SUMMARY_SQL, VIEW_NAME, SqlReports,
 __all__ = [
     "DailyRun",
     "append_indicators",
+    "read_consolidated",
     "read_indicators",
     "ORDERED_SAMPLE_SQL",
     "SYMBOL_SUMMARY_SQL",
@@ -57,6 +60,7 @@ __all__ = [
     "summary_by_exchange",
     "symbol_summary",
     "unlisted_symbols",
+    "upsert_deliveries",
     "upsert_delivery",
     "validate_run_inputs",
     "volatility_top_k",

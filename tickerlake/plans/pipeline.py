@@ -42,7 +42,7 @@ from ..schema import (
     enriched_schema,
     indicator_columns,
 )
-from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage, path_exists
 from ..sinks.parquet import read_partitioned, read_table, replace_partitions, save_table, write_partitioned
 from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
 from ..sources.files import price_files, require_price_files
@@ -51,6 +51,7 @@ from ..sources.listings import ingest_listings
 from ..sources.tables import Deliveries
 from .sql import SqlReports, sql_reports
 
+
 @dataclass(frozen=True)
 class DailyRun:
     """What a run published and reported."""
@@ -186,26 +187,44 @@ def refresh_partitions(
     return read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
 
 
-def upsert_delivery(spark: SparkSession, stored_path: str, tables: Deliveries, drop_id: int) -> DataFrame:
-    """Upsert one delivery into stored consolidated bars, rewriting only touched tickers.
+def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
+    """Stored consolidated bars (partitioned by symbol), columns in their usual order."""
+    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(path).select(*CONSOLIDATED_COLUMNS)
+
+
+def upsert_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFrame, stored_path: str) -> None:
+    """Upsert the bars of some deliveries into stored consolidated bars, rewriting only touched tickers.
 
-    Stored rows are partitioned by symbol. The delivery's own bars (one per
-    ticker and date, chosen as in consolidation) replace stored rows of an
-    older delivery and fill dates not stored; every other partition is left
-    as it is. Applying the same delivery twice changes nothing.
+    `drop_ids` names the deliveries (a small DataFrame with a `drop_id`
+    column). Each delivery's price files are checked as in a full ingest
+    before anything is written. For every (ticker, date) the bar of the
+    latest (drop_date, drop_id) wins, so applying a delivery twice, or
+    deliveries in any order, gives the same table. Partitions of tickers
+    the deliveries do not touch keep their files; a table that does not
+    exist yet is created.
     """
-    new = tables.only([drop_id])
-    incoming = consolidate_bars(ingest_bars(new), tables.deliveries)
-    touched = incoming.select("symbol").distinct()
-    stored = (
-        spark.read.schema(CONSOLIDATED_SCHEMA)
-        .parquet(stored_path)
-        .select(*CONSOLIDATED_COLUMNS)
-        .join(touched, "symbol", "left_semi")
+    ids = drop_ids.select("drop_id").distinct()
+    n = ids.count()
+    if n == 0:
+        return
+    side = broadcast_if_bounded(ids, n, 16, broadcast_limit_bytes(spark))
+    batch = Deliveries(
+        tables.deliveries.join(side, "drop_id", "left_semi"),
+        tables.files.join(side, "drop_id", "left_semi"),
+        tables.lines.join(side, "drop_id", "left_semi"),
     )
-    merged = upsert_bars(stored, incoming, tables.deliveries)
-    replace_partitions(merged, stored_path)
-    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(stored_path).select(*CONSOLIDATED_COLUMNS)
+    incoming = consolidate_bars(ingest_bars(batch), tables.deliveries)
+    if path_exists(spark, stored_path):
+        touched = incoming.select("symbol").distinct()
+        stored = read_consolidated(spark, stored_path).join(touched, "symbol", "left_semi")
+        incoming = upsert_bars(stored, incoming, tables.deliveries)
+    replace_partitions(incoming, stored_path)
+
+
+def upsert_delivery(spark: SparkSession, stored_path: str, tables: Deliveries, drop_id: int) -> DataFrame:
+    """Upsert one delivery into stored consolidated bars and return the table after it."""
+    upsert_deliveries(spark, tables, tables.deliveries.where(tables.deliveries.drop_id == drop_id), stored_path)
+    return read_consolidated(spark, stored_path)
 
 
 def _indicator_schema(ma_windows, vol_window) -> T.StructType:
@@ -230,9 +249,9 @@ def append_indicators(
     """Compute indicators for bars newer than each ticker's stored rows and append them.
 
     Only the stored tail each window needs is read back; stored rows are
-    neither recomputed nor rewritten. The new rows are checkpointed into
-    the shared scratch folder before the append, so the returned rows do
-    not depend on re-reading the table they were appended to.
+    neither recomputed nor rewritten. The new rows are written to the
+    shared scratch folder before the append, so the returned rows do not
+    depend on re-reading the table they were appended to.
     """
     ma_windows = tuple(ma_windows)
     schema = _indicator_schema(ma_windows, vol_window)

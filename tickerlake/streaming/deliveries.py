@@ -22,51 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.consolidate import consolidate_bars, upsert_bars
-from ..schema import CONSOLIDATED_COLUMNS, CONSOLIDATED_SCHEMA
-from ..session import broadcast_if_bounded, broadcast_limit_bytes, path_exists
-from ..sinks.parquet import replace_partitions
-from ..sources.bars import ingest_bars
+from ..plans.pipeline import read_consolidated, upsert_deliveries
 from ..sources.tables import Deliveries
 
 MANIFEST_SCHEMA = "drop_id bigint, drop_date date, folder string, arrived_at timestamp"
 
 
-def _restrict(tables: Deliveries, ids: DataFrame, bound: int) -> Deliveries:
-    spark = tables.lines.sparkSession
-    side = broadcast_if_bounded(ids, bound, 16, broadcast_limit_bytes(spark))
-    return Deliveries(
-        tables.deliveries.join(side, "drop_id", "left_semi"),
-        tables.files.join(side, "drop_id", "left_semi"),
-        tables.lines.join(side, "drop_id", "left_semi"),
-    )
-
-
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained consolidated bars."""
-    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(table_path).select(*CONSOLIDATED_COLUMNS)
+    return read_consolidated(spark, table_path)
 
 
 def apply_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFrame, table_path: str) -> None:
-    """Upsert the bars of some deliveries into the table, rewriting only touched tickers.
-
-    Each delivery's price files are checked as in a full ingest (a folder
-    without price files, an unusable header or untypeable text raises before
-    anything is written).
-    """
-    ids = drop_ids.select("drop_id").distinct()
-    n = ids.count()
-    if n == 0:
-        return
-    batch = _restrict(tables, ids, n)
-    incoming = consolidate_bars(ingest_bars(batch), tables.deliveries)
-    if path_exists(spark, table_path):
-        touched = incoming.select("symbol").distinct()
-        stored = read_table(spark, table_path).join(touched, "symbol", "left_semi")
-        merged = upsert_bars(stored, incoming, tables.deliveries)
-    else:
-        merged = incoming
-    replace_partitions(merged, table_path)
+    """Upsert the bars of some deliveries into the table, rewriting only touched tickers."""
+    upsert_deliveries(spark, tables, drop_ids, table_path)
 
 
 def start_delivery_stream(
