@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference rows.
+"""Multiset comparison of Spark results with expected rows.
 
 Floats from different engines can differ in the last bits because sums run
 in different orders, so rows are paired on their exact non-float values and
