@@ -106,3 +106,11 @@ def test_folder_names_with_odd_characters(spark, scratch):
     t = sources.read_delivery_folder(spark, folder, 4, D(2020, 1, 3))
     assert [(r.drop_id, r.file_name, r.line_no) for r in t.lines.collect()] == [(4, "x y.csv", 1), (4, "x y.csv", 2)]
     assert [r.symbol for r in sources.ingest_bars(t).collect()] == ["X Y"]
+
+
+def test_folder_without_price_files_is_an_error(spark, scratch):
+    folder = os.path.join(scratch, "no-prices")
+    write_folder(folder, {"README.txt": ["Nothing delivered today."]})
+    t = sources.read_delivery_folder(spark, folder, 9, D(2020, 1, 3))
+    with pytest.raises(RuntimeError, match="no-prices"):
+        sources.ingest_bars(t)

@@ -185,3 +185,11 @@ def test_many_bad_headers_are_counted(spark):
     t = deliveries(spark, FOLDERS[:1], files)
     with pytest.raises(RuntimeError, match="25 problems"):
         sources.ingest_bars(t)
+
+
+def test_listings_with_only_symbol(spark, tables, scratch):
+    only_symbol = listings(spark, [{"symbol": "aaa"}]).select("symbol")
+    run = plans.run_daily_job(spark, tables, only_symbol, os.path.join(scratch, "out"))
+    assert run.output.columns == ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume",
+                                  "return_1d", "vol_20d", "ma_20", "ma_50"]
+    assert run.reports.summary.count() == 3
