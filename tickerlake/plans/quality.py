@@ -17,12 +17,12 @@ FILE_KEY = ["drop_id", "file_name"]
 def file_quality_report(tables: Deliveries) -> DataFrame:
     """Per price file with a usable header: counts of empty, zero, repeated and out-of-order lines.
 
-    Lines are first aggregated per (file, line text) -- identical text types
-    identically -- which yields the repeat counts and every per-row count in
-    one partially aggregated pass. Out-of-order lines come from an equi-join
-    of each line with the line numbered just before it, keyed on
-    (file, line number), so a very large file is spread over many tasks
-    instead of one window partition.
+    One scan of the price lines. Each line is emitted twice -- under its own
+    number and as the predecessor of the next number -- so one aggregation
+    keyed on (file, line number) pairs every line with the date on the line
+    just before it, without a self-join. The key is unique per line, so no
+    key is hot however large a file is. The per-line rows are then grouped
+    by line text (repeats) and by file.
     """
     headers = file_headers(tables)
     parsed = parse_lines(tables, headers).where(F.col("reason").isNull() | (F.col("reason") == "value"))
@@ -30,41 +30,67 @@ def file_quality_report(tables: Deliveries) -> DataFrame:
     all_prices_null = F.lit(True)
     for c in PRICE_COLUMNS:
         all_prices_null = all_prices_null & F.col(c).isNull()
-    by_text = parsed.groupBy(*FILE_KEY, "line").agg(
+    flags = {
+        "empty": all_prices_null.cast("int"),
+        "nclose": F.col("close").isNull().cast("int"),
+        "zclose": F.coalesce((F.col("close") == 0).cast("int"), F.lit(0)),
+        "nvol": F.col("volume").isNull().cast("int"),
+    }
+    own = F.struct(
+        F.col("line_no").alias("k"),
+        F.lit(True).alias("own"),
+        F.col("date"),
+        F.col("line"),
+        *[v.alias(k) for k, v in flags.items()],
+    )
+    as_previous = F.struct(
+        (F.col("line_no") + 1).alias("k"),
+        F.lit(False).alias("own"),
+        F.col("date"),
+        F.lit(None).cast("string").alias("line"),
+        *[F.lit(None).cast("int").alias(k) for k in flags],
+    )
+    both = parsed.select(*FILE_KEY, F.explode(F.array(own, as_previous)).alias("e")).select(*FILE_KEY, "e.*")
+
+    def of_own(c):
+        return F.max(F.when(F.col("own"), F.col(c)))
+
+    per_line = (
+        both.groupBy(*FILE_KEY, "k")
+        .agg(
+            F.max(F.col("own").cast("int")).alias("is_line"),
+            of_own("date").alias("date"),
+            F.max(F.when(~F.col("own"), F.col("date"))).alias("prev_date"),
+            of_own("line").alias("line"),
+            *[of_own(k).alias(k) for k in flags],
+        )
+        .where(F.col("is_line") == 1)
+        .withColumn("ooo", F.coalesce((F.col("date") < F.col("prev_date")).cast("int"), F.lit(0)))
+    )
+    by_text = per_line.groupBy(*FILE_KEY, "line").agg(
         F.count(F.lit(1)).alias("n"),
-        F.first(all_prices_null.cast("int")).alias("empty"),
-        F.first(F.col("close").isNull().cast("int")).alias("nclose"),
-        F.first((F.col("close") == 0).cast("int"), ignorenulls=True).alias("zclose"),
-        F.first(F.col("volume").isNull().cast("int")).alias("nvol"),
+        *[F.sum(k).alias(k) for k in flags],
+        F.sum("ooo").alias("ooo"),
         F.min("date").alias("lo"),
         F.max("date").alias("hi"),
     )
     per_file = by_text.groupBy(*FILE_KEY).agg(
         F.sum("n").alias("data_lines"),
-        F.sum(F.col("n") * F.col("empty")).alias("empty_price_rows"),
-        F.sum(F.col("n") * F.col("nclose")).alias("null_close"),
-        F.sum(F.col("n") * F.coalesce("zclose", F.lit(0))).alias("zero_close"),
-        F.sum(F.col("n") * F.col("nvol")).alias("null_volume"),
+        F.sum("empty").alias("empty_price_rows"),
+        F.sum("nclose").alias("null_close"),
+        F.sum("zclose").alias("zero_close"),
+        F.sum("nvol").alias("null_volume"),
         F.sum(F.col("n") - 1).alias("repeated_lines"),
+        F.sum("ooo").alias("out_of_order"),
         F.min("lo").alias("first_date"),
         F.max("hi").alias("last_date"),
     )
 
-    dated = parsed.where(F.col("date").isNotNull()).select(*FILE_KEY, "line_no", "date")
-    before = dated.select(*FILE_KEY, (F.col("line_no") + 1).alias("line_no"), F.col("date").alias("prev_date"))
-    out_of_order = (
-        dated.join(before, [*FILE_KEY, "line_no"])
-        .where(F.col("date") < F.col("prev_date"))
-        .groupBy(*FILE_KEY)
-        .agg(F.count(F.lit(1)).alias("out_of_order"))
-    )
-
     zero = F.lit(0)
     return (
         headers.where(F.col("ok"))
         .select(*FILE_KEY, "symbol")
         .join(per_file, FILE_KEY, "left")
-        .join(out_of_order, FILE_KEY, "left")
         .select(
             *FILE_KEY,
             "symbol",
