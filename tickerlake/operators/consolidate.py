@@ -6,9 +6,10 @@ All of these collapse on the key (symbol, date): the bar of the latest
 delivery wins -- latest `drop_date`, then higher `drop_id` -- and inside a
 delivery the greatest file name, then the greatest line number.
 
-The merge is a hash-partitioned aggregate on (symbol, date) with a partial
-aggregate before the shuffle, so a ticker re-sent in every delivery is
-reduced to one row per date and map task before any data moves, and no
+The merge is an aggregate on (symbol, date), hash-partitioned on that key,
+with a partial aggregate before the shuffle (sort-based, since the winner is
+picked with `max_by` over a struct), so a ticker re-sent in every delivery
+is reduced to one row per date and map task before any data moves, and no
 ticker's raw history ever lands in a single task.
 """
 
