@@ -193,3 +193,10 @@ def test_listings_with_only_symbol(spark, tables, scratch):
     assert run.output.columns == ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume",
                                   "return_1d", "vol_20d", "ma_20", "ma_50"]
     assert run.reports.summary.count() == 3
+
+
+def test_single_delivery_filter_reaches_the_scan(spark, data_dir):
+    t = sources.read_deliveries(spark, os.path.join(data_dir, "sf0.001"))
+    plan = sources.ingest_bars(t.only([7100000002]), validate=False)._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.split("PushedFilters: [")[1:] if "line_no" in x.split("]")[0]]
+    assert scans and all("EqualTo(drop_id,7100000002)" in x.split("]")[0] for x in scans)

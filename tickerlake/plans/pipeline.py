@@ -52,6 +52,10 @@ from ..sources.tables import Deliveries
 from .sql import SqlReports, sql_reports
 
 
+# Largest number of delivery ids turned into a literal filter instead of a semi-join.
+MAX_LITERAL_IDS = 1000
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """What a run published and reported."""
@@ -207,12 +211,17 @@ def upsert_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFra
     n = ids.count()
     if n == 0:
         return
-    side = broadcast_if_bounded(ids, n, 16, broadcast_limit_bytes(spark))
-    batch = Deliveries(
-        tables.deliveries.join(side, "drop_id", "left_semi"),
-        tables.files.join(side, "drop_id", "left_semi"),
-        tables.lines.join(side, "drop_id", "left_semi"),
-    )
+    if n <= MAX_LITERAL_IDS:
+        # A short id list becomes a literal IN filter that reaches the Parquet
+        # scans, so row groups of other deliveries are skipped.
+        batch = tables.only([r.drop_id for r in ids.collect()])
+    else:
+        side = broadcast_if_bounded(ids, n, 16, broadcast_limit_bytes(spark))
+        batch = Deliveries(
+            tables.deliveries.join(side, "drop_id", "left_semi"),
+            tables.files.join(side, "drop_id", "left_semi"),
+            tables.lines.join(side, "drop_id", "left_semi"),
+        )
     incoming = consolidate_bars(ingest_bars(batch), tables.deliveries)
     if path_exists(spark, stored_path):
         touched = incoming.select("symbol").distinct()
