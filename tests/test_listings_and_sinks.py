@@ -144,3 +144,14 @@ def test_table_is_not_shadowed_by_a_view_of_the_same_name(spark, scratch):
     enriched_rows(spark, ["B", "C"]).createOrReplaceTempView("shadow_test")
     sinks.save_table(df, "shadow_test", os.path.join(scratch, "tbl"))
     assert [r.symbol for r in sinks.read_table(spark, "shadow_test", enriched_columns()).collect()] == ["A"]
+
+
+def test_profile_from_ingest_equals_direct_counts(spark, data_dir):
+    from tickerlake.operators import consolidate_bars, enrich_bars
+    from tickerlake.plans import dataset_profile, dataset_profile_from_ingest
+
+    t = sources.read_deliveries(spark, os.path.join(data_dir, "odd"))
+    lst = sources.ingest_listings(sources.read_raw_listings(spark, os.path.join(data_dir, "odd")))
+    ingested = sources.ingest_bars(t)
+    direct = dataset_profile(ingested, enrich_bars(consolidate_bars(ingested, t.deliveries), lst)).collect()
+    assert sorted(dataset_profile_from_ingest(ingested, lst).collect()) == sorted(direct)

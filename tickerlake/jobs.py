@@ -180,10 +180,7 @@ def check_nonempty_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    ingested = sources.ingest_bars(t)
-    enriched = enrich_bars(consolidate_bars(ingested, t.deliveries), _listings(spark, folder))
-    return plans.dataset_profile(ingested, enriched)
+    return plans.dataset_profile_from_ingest(sources.ingest_bars(_tables(spark, folder)), _listings(spark, folder))
 
 
 def symbol_summary(spark: SparkSession, folder: str) -> DataFrame:

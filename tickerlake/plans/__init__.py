@@ -17,6 +17,7 @@ from .quality import file_quality_report, late_deliveries
 from .reports import (
     approx_symbol_count,
     dataset_profile,
+    dataset_profile_from_ingest,
     duplicate_listings,
     gap_report,
     latest_indicators,
@@ -42,6 +43,7 @@ __all__ = [
     "VIEW_NAME",
     "approx_symbol_count",
     "dataset_profile",
+    "dataset_profile_from_ingest",
     "duplicate_listings",
     "enriched_result",
     "file_quality_report",
