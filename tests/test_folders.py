@@ -114,3 +114,24 @@ def test_folder_without_price_files_is_an_error(spark, scratch):
     t = sources.read_delivery_folder(spark, folder, 9, D(2020, 1, 3))
     with pytest.raises(RuntimeError, match="no-prices"):
         sources.ingest_bars(t)
+
+
+def test_command_line_launcher(spark, scratch):
+    from tickerlake.__main__ import main
+
+    folder = os.path.join(scratch, "drop")
+    write_folder(folder, FILES)
+    listings_file = os.path.join(scratch, "listings.csv")
+    with open(listings_file, "w", encoding="utf-8") as fh:
+        fh.write("Symbol,ETF,Listing Exchange\naaa,N,Q\n")
+    out = os.path.join(scratch, "out")
+    run = main(
+        ["--prices-folder", folder, "--drop-date", "2020-01-10", "--listings-file", listings_file,
+         "--output", out, "--ma-windows", "2", "--vol-window", "3"],
+        spark,
+    )
+    assert {r.symbol for r in run.output.collect()} == {"AAA", "BRK.B", "C D#"}
+    assert "ma_2" in run.output.columns and "vol_3d" in run.output.columns
+    assert run.reports.summary.count() == 3
+    with pytest.raises(SystemExit):
+        main(["--prices-folder", folder, "--output", out], spark)
