@@ -136,7 +136,10 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
     n = d.count()
     if n < 2:
         return deliveries.where(F.lit(False)).select(
-            "drop_id", "drop_date", "arrived_at", F.lit(0).cast("bigint").alias("overtaken_by")
+            "drop_id",
+            "drop_date",
+            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
+            F.lit(0).cast("bigint").alias("overtaken_by"),
         )
     ranked = _key_ranks(d)
     rows = ranked.select(
@@ -159,5 +162,10 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.join(per, "drop_id")
         .where(F.col("overtaken_by") > 0)
-        .select("drop_id", "drop_date", "arrived_at", F.col("overtaken_by").cast("bigint"))
+        .select(
+            "drop_id",
+            "drop_date",
+            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
+            F.col("overtaken_by").cast("bigint"),
+        )
     )

@@ -109,7 +109,7 @@ def delivery_manifest(tables: Deliveries) -> DataFrame:
             "drop_id",
             "drop_date",
             "folder",
-            "arrived_at",
+            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
             F.coalesce("price_files", F.lit(0)).cast("bigint").alias("price_files"),
             F.coalesce("other_files", F.lit(0)).cast("bigint").alias("other_files"),
             F.coalesce("empty_files", F.lit(0)).cast("bigint").alias("empty_files"),
