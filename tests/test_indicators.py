@@ -200,3 +200,20 @@ def test_price_jumps(spark):
     assert got == {D(2021, 5, 4): (0.51, False), D(2021, 5, 6): (2.0, True)}
     with pytest.raises(ValueError):
         price_jumps(df, factor=1.0)
+
+
+def test_extend_with_long_gaps_and_null_dates(spark):
+    # X has a year-long gap inside its last 50 rows; Y has a NULL-dated row and little history.
+    rows = [("X", D(2019, 1, 1) + dt.timedelta(days=i), float(30 + i % 9)) for i in range(40)]
+    rows += [("X", D(2020, 6, 1) + dt.timedelta(days=i), float(40 + i % 4)) for i in range(15)]
+    rows += [("Y", None, 7.0), ("Y", D(2020, 6, 1), 8.0), ("Y", D(2020, 6, 2), 9.0)]
+    cut = D(2020, 6, 10)
+    full = {(r.symbol, r.date): r for r in with_indicators(bars(spark, rows)).collect()}
+    stored = with_indicators(bars(spark, [r for r in rows if r[1] is None or r[1] < cut]))
+    new = bars(spark, [r for r in rows if r[1] is not None and r[1] >= cut] + [("Y", D(2020, 6, 11), 10.0)])
+    full.update({(r.symbol, r.date): r for r in with_indicators(bars(spark, rows + [("Y", D(2020, 6, 11), 10.0)])).collect()})
+    got = extend_indicators(stored, new).collect()
+    assert len(got) == 7
+    for r in got:
+        e = full[(r.symbol, r.date)]
+        assert all(approx(getattr(r, c), getattr(e, c)) for c in ("return_1d", "vol_20d", "ma_20", "ma_50")), r
