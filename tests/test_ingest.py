@@ -230,3 +230,18 @@ def test_ingest_scan_keeps_filters_at_the_source(tables, spark, data_dir):
     plan = sources.ingest_bars(t)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_ingest_succeeds_without_quarantined_lines(spark):
+    files = {
+        (1, "AAA.csv"): [STANDARD_HEADER, "2020-01-02,1,2,0.5,1.5,1.5,100", "2020-01-03,x,2,0.5,1.5,1.5,100"],
+        (1, "BBB.csv"): [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1e3", "2020-01-03,1,1,1,1,1,7"],
+    }
+    t = deliveries(spark, FOLDERS[:1], files)
+    bad = sources.quarantine_lines(t).select("drop_id", "file_name", "line_no")
+    kept = t.lines.join(bad, ["drop_id", "file_name", "line_no"], "left_anti")
+    from tickerlake.sources import Deliveries
+
+    rows = sources.ingest_bars(Deliveries(t.deliveries, t.files, kept)).collect()
+    assert sorted((r.file_name, r.line_no) for r in rows) == [("AAA.csv", 2), ("BBB.csv", 3)]
+    assert sorted((r.file_name, r.line_no) for r in sources.clean_bars(t).collect()) == [("AAA.csv", 2), ("BBB.csv", 3)]
