@@ -135,3 +135,13 @@ def test_command_line_launcher(spark, scratch):
     assert run.reports.summary.count() == 3
     with pytest.raises(SystemExit):
         main(["--prices-folder", folder, "--output", out], spark)
+
+
+def test_byte_order_mark_is_not_part_of_the_header(spark, scratch):
+    folder = os.path.join(scratch, "bom")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "BOM.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write(STANDARD_HEADER + "\r\n2020-01-02,1,1,1,1,1,1\r\n")
+    t = sources.read_delivery_folder(spark, folder, 1, D(2020, 1, 3))
+    assert [r.line for r in t.lines.orderBy("line_no").collect()] == [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1"]
+    assert [r.close for r in sources.ingest_bars(t).collect()] == [1.0]

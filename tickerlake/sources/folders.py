@@ -57,8 +57,9 @@ def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
     text = spark.read.text([p for p, _, _ in price_paths], wholetext=True).select(
         _decoded(F.col("_metadata.file_path")).alias("path"), "value"
     )
-    # A final line break ends the last line instead of starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
+    # A leading byte-order mark is encoding, not text; a final line break ends
+    # the last line instead of starting an empty one.
+    body = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), r"\n\z", "")
     exploded = text.join(owners, "path").select(
         "drop_id", "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
