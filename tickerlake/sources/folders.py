@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from ..session import broadcast_if_bounded, broadcast_limit_bytes
 from .tables import RAW_SCHEMAS, Deliveries
 
+# Folders listed at the same time when several deliveries are read.
+LISTING_THREADS = 16
+
+
 def _decoded(path_col) -> F.Column:
     """A file path as Spark reports it (URL-encoded), decoded to the file system's own form."""
     return F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
@@ -74,15 +79,18 @@ def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
 def read_delivery_folders(spark: SparkSession, folders: Iterable[tuple]) -> Deliveries:
     """Delivery folders, given as (folder, drop_id, drop_date[, arrived_at]) tuples, as delivery tables.
 
-    Each folder is listed once (metadata only); the price files of all
-    folders are then read in a single scan.
+    Each folder is listed once (metadata only, several folders at a time);
+    the price files of all folders are then read in a single scan.
     """
     specs = [tuple(spec) + (None,) * (4 - len(spec)) for spec in folders]
     if not specs:
         raise RuntimeError("no delivery folder given")
     listing, price_paths = [], []
-    for folder, drop_id, _, _ in specs:
-        for st in _direct_files(spark, folder):
+    # Folder listings are metadata calls; run them concurrently (thread pool on the driver).
+    with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
+        statuses = list(pool.map(lambda spec: _direct_files(spark, spec[0]), specs))
+    for (folder, drop_id, _, _), folder_files in zip(specs, statuses):
+        for st in folder_files:
             name = st.getPath().getName()
             modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
             listing.append((drop_id, name, st.getLen(), modified))
