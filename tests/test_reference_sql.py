@@ -47,6 +47,7 @@ CASES = {
     "volatility_top_k": R.VOLATILITY_TOP_K_SQL,
     "ordered_sample": R.ORDERED_SAMPLE_SQL,
     "price_jump_report": R.PRICE_JUMPS_SQL,
+    "enriched_parquet_write": R.PARTITION_ROWS_SQL,
 }
 
 

@@ -295,3 +295,8 @@ r AS (SELECT *, close / NULLIF(prev_close, 0) AS close_ratio, adj_close / NULLIF
 SELECT symbol, prev_date, date, prev_close, close, close_ratio, adj_ratio,
        adj_ratio >= 1.8 OR adj_ratio <= 1 / 1.8 AS adj_jump
 FROM r WHERE close_ratio >= 1.8 OR close_ratio <= 1 / 1.8"""
+
+LISTINGS_SUBSET_SQL = "SELECT upper(symbol) AS symbol, security_name, etf AS is_etf FROM listings"
+
+PARTITION_ROWS_SQL = f"""WITH {_INDICATORS}
+SELECT symbol, count(*) AS rows FROM enriched GROUP BY symbol"""
