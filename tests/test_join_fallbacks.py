@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from tickerlake import jobs
 from tickerlake.session import BROADCAST_LIMIT_CONF
@@ -22,6 +23,9 @@ def test_results_do_not_depend_on_the_broadcast_limit(spark, data_dir):
         shuffled = jobs.enriched_bars(spark, folder)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        # The bars are shuffled by ticker once (for the windows); the join only shuffles the listings.
+        by_symbol = re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)
+        assert len(by_symbol) == 2
         assert not diff_rows(shuffled.collect(), expected)
     finally:
         spark.conf.unset(BROADCAST_LIMIT_CONF)
