@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.bpe import decode_tokens, encode_texts
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.sharding import assign_shards
 
@@ -31,3 +34,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     shards = assign_shards(documents, key="doc_id", shards=8)
     return shards.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def word_vocabulary() -> str:
+    """Path of the word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: token counts, and digests of the ids and the decoded text."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_texts(documents, "text", word_vocabulary()).drop("text")
+    decoded = decode_tokens(encoded, "token_ids", word_vocabulary())
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
