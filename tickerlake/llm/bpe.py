@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-WORD = re.compile(r"[^ \t\n\v\f\r]+")
-SLICE_CHARS = 1 << 20
+SPACE, MARK = r" \t\n\v\f\r", r"!-&(-/:-@\[-`{-~"
+WORD = re.compile(f"[^{SPACE}]+")
+# Words without the ASCII punctuation around them, and that punctuation, so that fewer different words are met. The
+# vocabulary's own splitting cuts there too if a letter or digit stands on one side; other words are left whole.
+PART = re.compile(
+    f"[^{SPACE}{MARK}]++(?:(?=[{SPACE}]|$)|(?<=[A-Za-z0-9À-ÖØ-öø-ÿ]))"
+    f"|[{MARK}][{MARK}']*+(?=[{SPACE}A-Za-z0-9]|$)"
+    f"|[^{SPACE}]+"
+)
+SLICE_CHARS = 1 << 22
 KEPT_WORDS = 400_000
 
 
@@ -73,7 +81,8 @@ class PairMerger:
         index(np.flatnonzero(after >= 0))
         while active:
             rank = heapq.heappop(active)
-            at = np.unique(np.concatenate(positions.pop(rank)))
+            at = np.sort(np.concatenate(positions.pop(rank)))
+            at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             at = at[alive[at] & (after[at] >= 0)]
             at = at[(symbols[at] == self.left[rank]) & (symbols[after[at]] == self.right[rank])]
             if self.left[rank] == self.right[rank] and len(at) > 1:  # aaa: the leftmost pair merges, then every second
@@ -86,7 +95,7 @@ class PairMerger:
             following = after[gone]
             symbols[at], alive[gone], after[at] = self.merged[rank], False, following
             before[following[following >= 0]] = at[following >= 0]
-            index(np.unique(np.concatenate((before[at][before[at] >= 0], at[following >= 0]))))
+            index(np.concatenate((before[at][before[at] >= 0], at[following >= 0])))
         return symbols[alive], np.concatenate(([0], np.cumsum(alive)))[ends]
 
 
@@ -121,33 +130,54 @@ class WordEncoder:
 
     def _pieces(self, word: str) -> list[str | int]:
         """A word's byte-level pieces; a special token is its id."""
-        if self.any_special and (parts := self.any_special.split(word))[1:]:
-            return [p for part in parts if part for p in ([self.special[part]] if part in self.special else self._plain(part))]
-        return self._plain(word)
-
-    def _plain(self, text: str) -> list[str]:
-        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
+        found: list[str | int] = []
+        for part in self.any_special.split(word) if self.special else [word]:
+            if part in self.special:
+                found.append(self.special[part])
+            elif part:
+                text = self.normalizer.normalize_str(part)
+                found += [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
+        return found
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before."""
-        pieces = [self._pieces(word) for word in words]
-        flat = [piece for word in pieces for piece in word]
-        ends = np.cumsum([1 if isinstance(piece, int) else len(piece) for piece in flat], dtype=np.int64)
-        letters = "".join("\0" if isinstance(piece, int) else piece for piece in flat)
+        odd = [w for w in words if not w.isprintable() or (self.special and self.any_special.search(w))]
+        unusual = set(odd)
+        plain = [word for word in words if word not in unusual]
+        # Plain words hold no white space of any kind, so one call can take them all, with spaces between.
+        normal = self.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
+        forms = {form: number for number, form in enumerate(dict.fromkeys(normal))}
+        flat: list[str | int] = [piece for piece, _ in self.splitter.pre_tokenize_str(" ".join(forms))]
+        # A piece has one letter for every byte of its word.
+        letters_upto = np.cumsum([len(piece) for piece in flat], dtype=np.int64)
+        pieces_upto = np.searchsorted(letters_upto, np.cumsum([len(form.encode()) for form in forms]), "right")
+        rest = [self._pieces(word) for word in odd]
+        upto = np.concatenate((pieces_upto, len(flat) + np.cumsum([len(pieces) for pieces in rest]))).astype(np.int64)
+        flat += [piece for pieces in rest for piece in pieces]
+        tokens, token_ends = self._encode_pieces(flat)
+        known = len(self.ends) - 1
+        self.ends = np.concatenate((self.ends, len(self.ids) + np.concatenate(([0], token_ends))[upto]))
+        self.ids = np.concatenate((self.ids, tokens))
+        self.numbers.update(zip(plain, (known + forms[form] for form in normal), strict=True))
+        self.numbers.update(zip(odd, range(known + len(forms), known + len(forms) + len(odd)), strict=True))
+
+    def _encode_pieces(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces one after another, and where each piece's ids end."""
+        ends = np.cumsum([1 if isinstance(piece, int) else len(piece) for piece in pieces], dtype=np.int64)
+        letters = "".join("\0" if isinstance(piece, int) else piece for piece in pieces)
         codes = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
         symbols = self.inner[codes]
         symbols[ends - 1] = self.last[codes[ends - 1]]
-        special = [place for place, piece in enumerate(flat) if isinstance(piece, int)]
-        symbols[ends[special] - 1] = [flat[place] for place in special]
+        special = [place for place, piece in enumerate(pieces) if isinstance(piece, int)]
+        symbols[ends[special] - 1] = [pieces[place] for place in special]
         tokens, token_ends = self.merger.merge(symbols, ends)
-        word_ends = np.cumsum([len(word) for word in pieces])
-        self.ends = np.concatenate((self.ends, len(self.ids) + np.concatenate(([0], token_ends))[word_ends]))
-        self.ids = np.concatenate((self.ids, tokens.astype(np.int32)))
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        return tokens.astype(np.int32), token_ends
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
-        split = [WORD.findall(text) for text in texts]
+        split = [
+            (WORD if self.special and self.any_special.search(text) else PART).findall(text) for text in texts
+        ]
         words = [word for found in split for word in found]
         if len(self.numbers) > KEPT_WORDS:
             self.forget()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.bpe import decode_tokens, encode_texts
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.sharding import assign_shards
+from tickerlake.llm.shingle_join import near_duplicates
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 on four-word shingles."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    linked = near_duplicates(documents, "doc_id", "text", percent=85, width=4)
+    return linked.select("doc_id", "n_shingles", "component_id")
