@@ -12,11 +12,12 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ PART = re.compile(
     f"|[{MARK}][{MARK}']*+(?=[{SPACE}A-Za-z0-9]|$)"
     f"|[^{SPACE}]+"
 )
-SLICE_CHARS = 1 << 22
-KEPT_WORDS = 400_000
+SLICE_CHARS = 1 << 21
+KEPT_WORDS = 300_000
 
 
 class PairMerger:
@@ -121,7 +122,6 @@ class WordEncoder:
             self.last[ord(letter)] = self.vocabulary[letter + suffix]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.any_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.texts = {number: token for token, number in (self.vocabulary | self.special).items()}
         self.forget()
 
     def forget(self) -> None:
@@ -189,15 +189,22 @@ class WordEncoder:
         ids = self.ids[np.repeat(starts - upto[:-1], lengths) + np.arange(upto[-1])]
         return ids, np.diff(upto[np.cumsum([0, *map(len, split)])])
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return " ".join(map(self.texts.__getitem__, ids))
-
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def token_texts(path: str) -> pa.Array:
+    """The text of each token id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    texts = {number: token for token, number in spec["model"]["vocab"].items()}
+    texts |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+    return pa.array([texts.get(number) for number in range(max(texts) + 1)])
+
+
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     """Consecutive texts of about SLICE_CHARS together, and one text at least."""
     part, size = [], 0
@@ -249,8 +256,11 @@ def decode_tokens(rows: DataFrame, ids: str, vocabulary: str, text: str = "decod
     """Add the text of token ids: their tokens joined by spaces, special ones included. Null ids give an empty text."""
 
     def compute(lists: pa.Array) -> Iterator[tuple[pa.Array, int]]:
-        decode = encoder(vocabulary).decode
         for at in range(0, len(lists), 200):
-            yield pa.array([decode(found or ()) for found in lists.slice(at, 200).to_pylist()], pa.string()), at
+            part = pc.fill_null(lists.slice(at, 200), [])
+            tokens = token_texts(vocabulary).take(part.flatten())
+            ends = np.cumsum(pc.list_value_length(part).to_numpy(zero_copy_only=False))
+            offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
+            yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " "), at
 
     return _with_column(rows, text, T.StringType(), ids, compute)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.bpe import decode_tokens, encode_texts
+from tickerlake.llm.fingerprints import compare_edits
+from tickerlake.llm.language_id import identify_languages, learn_languages
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.sharding import assign_shards
 from tickerlake.llm.shingle_join import near_duplicates
@@ -60,3 +62,21 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     linked = near_duplicates(documents, "doc_id", "text", percent=85, width=4)
     return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def held_out(key: str, folds: int, fold: int) -> Column:
+    """Whether a row is kept from training: the CRC-32 of its key as text leaves this remainder."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a network trained on the labelled ones outside the held-out quarter."""
+    documents = read_table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 4, 2))
+    network = learn_languages(documents.where("NOT held_out"), "text", "lang", "doc_id")
+    named = identify_languages(documents.select("doc_id", "held_out", "text"), "text", network)
+    return named.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of an edited version, and how alike they are."""
+    return compare_edits(read_table(spark, folder, "documents"), "doc_id", "text")
