@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.bpe import decode_tokens, encode_texts
+from tickerlake.llm.embedding_dedup import near_embeddings
 from tickerlake.llm.fingerprints import compare_edits
 from tickerlake.llm.language_id import identify_languages, learn_languages
 from tickerlake.llm.mixing import mix_sources
+from tickerlake.llm.quality import learn_quality, score_quality
 from tickerlake.llm.sharding import assign_shards
 from tickerlake.llm.shingle_join import near_duplicates
 
@@ -80,3 +82,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints of every document and of an edited version, and how alike they are."""
     return compare_edits(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label linked by a cosine of at least 0.98, and the one kept of each component."""
+    linked = near_embeddings(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a classifier trained on the labelled ones outside the held-out third."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 3, 1).alias("held_out"))
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    labelled = documents.where("NOT held_out").join(labels.dropna(), "doc_id")
+    scored = score_quality(documents, "text", learn_quality(labelled, "text", "quality", "doc_id"))
+    return scored.select("doc_id", "held_out", "score", "predicted")

@@ -24,21 +24,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = mix(np.arange(1, 257))
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if fold_case:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[list(SPACES)] = 0
     return values
 
 
-BYTE_VALUES = _byte_values()
+BYTE_VALUES, CASED_VALUES = _byte_values(True), _byte_values(False)
+# 0: space, 1: ASCII punctuation and other controls, 2: letters, digits and everything beyond ASCII.
+BYTE_KINDS = np.array([0 if b in SPACES else 2 if b > 127 or chr(b).isalnum() else 1 for b in range(256)], np.uint8)
 
 
-def _hash_block(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(block: np.ndarray, apart: bool) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word of a block that cuts no word."""
-    values = BYTE_VALUES[block]
-    inside = values != 0
-    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    values = (CASED_VALUES if apart else BYTE_VALUES)[block]
+    kinds = BYTE_KINDS[block] if apart else values != 0
+    starts = np.flatnonzero((kinds != 0) & (kinds != np.concatenate(([0], kinds[:-1]))))
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     lengths = np.diff(np.append(starts, len(block)))
@@ -47,10 +50,11 @@ def _hash_block(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(values[starts[0] :] * factors[place], starts - starts[0]))
 
 
-def hash_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: Iterable[str | None], apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, in order, and where each text's words begin.
 
     The words of text i are hashes[bounds[i]:bounds[i + 1]]; a null text has none.
+    apart: keep upper and lower case apart, and cut words from the punctuation around them.
     """
     encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
@@ -60,7 +64,7 @@ def hash_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     while at < len(data):
         upto = np.searchsorted(breaks, at + BLOCK_BYTES)
         end = int(breaks[min(upto, len(breaks) - 1)]) + 1
-        found, values = _hash_block(data[at:end])
+        found, values = _hash_block(data[at:end], apart)
         starts.append(found + at)
         hashes.append(values)
         at = end
