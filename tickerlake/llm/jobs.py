@@ -11,6 +11,7 @@ from tickerlake.llm.bpe import decode_tokens, encode_texts
 from tickerlake.llm.embedding_dedup import near_embeddings
 from tickerlake.llm.fingerprints import compare_edits
 from tickerlake.llm.language_id import identify_languages, learn_languages
+from tickerlake.llm.language_model import score_texts
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.quality import learn_quality, score_quality
 from tickerlake.llm.sharding import assign_shards
@@ -97,3 +98,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labelled = documents.where("NOT held_out").join(labels.dropna(), "doc_id")
     scored = score_quality(documents, "text", learn_quality(labelled, "text", "quality", "doc_id"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a language model of all but the held-out fifth."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out("doc_id", 5, 1)).alias("learn"))
+    scores = score_texts(documents, "doc_id", "text", "learn")
+    return scores.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), *scores.columns[1:])
