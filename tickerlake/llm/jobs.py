@@ -16,6 +16,7 @@ from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.quality import learn_quality, score_quality
 from tickerlake.llm.sharding import assign_shards
 from tickerlake.llm.shingle_join import near_duplicates
+from tickerlake.llm.storage import saved
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,7 +51,7 @@ def word_vocabulary() -> str:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: token counts, and digests of the ids and the decoded text."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = encode_texts(documents, "text", word_vocabulary()).drop("text")
+    encoded = saved(encode_texts(documents, "text", word_vocabulary()).drop("text"))
     decoded = decode_tokens(encoded, "token_ids", word_vocabulary())
     return decoded.select(
         "doc_id",
