@@ -145,3 +145,10 @@ def test_byte_order_mark_is_not_part_of_the_header(spark, scratch):
     t = sources.read_delivery_folder(spark, folder, 1, D(2020, 1, 3))
     assert [r.line for r in t.lines.orderBy("line_no").collect()] == [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1"]
     assert [r.close for r in sources.ingest_bars(t).collect()] == [1.0]
+
+
+def test_price_file_with_an_unreadable_name_is_an_error(spark, tmp_path):
+    for name in ("AA.csv", "_BB.csv"):
+        (tmp_path / name).write_text("Date,Open,High,Low,Close,Adj Close,Volume\n")
+    with pytest.raises(RuntimeError, match="_BB.csv"):
+        sources.read_delivery_folder(spark, str(tmp_path), 1, dt.date(2020, 1, 2))

@@ -259,8 +259,17 @@ def sql_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-ticker summary answered in SQL over the view (the ordered sample is built alongside)."""
-    return plans.sql_reports(_enriched(spark, folder)).summary
+    """The per-ticker summary answered in SQL over the view; the ordered sample is stored alongside."""
+    reports = plans.sql_reports(_enriched(spark, folder))
+    reports.sample.write.parquet(f"{new_scratch_dir(spark, 'reports')}/sample")
+    return reports.summary
+
+
+def _store_reports(spark: SparkSession, reports) -> None:
+    """Compute both reports of a daily run and keep them as Parquet."""
+    path = new_scratch_dir(spark, "reports")
+    reports.sample.write.parquet(f"{path}/sample")
+    reports.summary.write.parquet(f"{path}/summary")
 
 
 # -- publishing -------------------------------------------------------------
@@ -304,6 +313,7 @@ def daily_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     run = plans.run_daily_job(
         spark, _tables(spark, folder), read_raw_listings(spark, folder), new_scratch_dir(spark, "daily")
     )
+    _store_reports(spark, run.reports)
     return run.output
 
 
@@ -312,6 +322,7 @@ def daily_etl_table_run(spark: SparkSession, folder: str, name: str = DEFAULT_TA
     run = plans.run_daily_table_job(
         spark, _tables(spark, folder), read_raw_listings(spark, folder), name, new_scratch_dir(spark, "table")
     )
+    _store_reports(spark, run.reports)
     return run.output
 
 

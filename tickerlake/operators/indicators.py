@@ -136,7 +136,8 @@ def extend_indicators(
     sizes = unique_windows(ma_windows)
     unique_windows([vol_window])
     require_columns(new_bars, ["symbol", "date", value])
-    reach = max((vol_window,) + sizes) - 1
+    # The first new return needs the last stored row, whatever the window sizes.
+    reach = max((vol_window,) + sizes + (2,)) - 1
     ret, vol = return_column(), volatility_column(vol_window)
 
     tickers = new_bars.select("symbol").distinct()

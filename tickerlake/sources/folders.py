@@ -40,17 +40,20 @@ def _decoded(path_col) -> F.Column:
 
 
 def _direct_files(spark: SparkSession, folder: str) -> list:
-    """File statuses directly inside `folder` (subfolders and hidden names are skipped)."""
+    """File statuses directly inside `folder` (subfolders and hidden names are skipped).
+
+    Spark cannot read a file whose name starts with `_` or `.`, so a price file named so is an error.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
         raise RuntimeError(f"delivery folder does not exist or is not a folder: {folder}")
-    return [
-        st
-        for st in fs.listStatus(path)
-        if st.isFile() and not st.getPath().getName().startswith((".", "_"))
-    ]
+    files = [st for st in fs.listStatus(path) if st.isFile()]
+    hidden = {st.getPath().getName() for st in files if st.getPath().getName().startswith((".", "_"))}
+    if unreadable := sorted(name for name in hidden if name.lower().endswith(".csv")):
+        raise RuntimeError(f"price files whose names start with _ or . cannot be read in {folder}: {unreadable}")
+    return [st for st in files if st.getPath().getName() not in hidden]
 
 
 def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
