@@ -146,12 +146,19 @@ def test_table_is_not_shadowed_by_a_view_of_the_same_name(spark, scratch):
     assert [r.symbol for r in sinks.read_table(spark, "shadow_test", enriched_columns()).collect()] == ["A"]
 
 
-def test_profile_from_ingest_equals_direct_counts(spark, data_dir):
-    from tickerlake.operators import consolidate_bars, enrich_bars
-    from tickerlake.plans import dataset_profile, dataset_profile_from_ingest
-
-    t = sources.read_deliveries(spark, os.path.join(data_dir, "odd"))
-    lst = sources.ingest_listings(sources.read_raw_listings(spark, os.path.join(data_dir, "odd")))
-    ingested = sources.ingest_bars(t)
-    direct = dataset_profile(ingested, enrich_bars(consolidate_bars(ingested, t.deliveries), lst)).collect()
-    assert sorted(dataset_profile_from_ingest(ingested, lst).collect()) == sorted(direct)
+def test_profile_counts_the_joined_rows(spark, data_dir, monkeypatch):
+    from tickerlake import jobs
+
+    folder = os.path.join(data_dir, "odd")
+    counts = {r.stage: r.rows for r in jobs.dataset_profile(spark, folder).collect()}
+    assert counts["enriched"] == jobs.enriched_bars(spark, folder).count()
+    # A join that loses the unlisted tickers must show in the count.
+    monkeypatch.setattr(jobs, "enrich_bars", lambda bars, listings: bars.join(listings, "symbol"))
+    broken = {r.stage: r.rows for r in jobs.dataset_profile(spark, folder).collect()}
+    assert broken["ingested"] == counts["ingested"] and broken["enriched"] < counts["enriched"]
+
+
+def test_stored_listings_without_symbol_are_rejected(spark, scratch):
+    listings(spark, [{"symbol": "A"}]).drop("symbol").write.parquet(f"{scratch}/listings.parquet")
+    with pytest.raises(RuntimeError, match="Symbol"):
+        sources.ingest_listings(sources.read_raw_listings(spark, scratch))

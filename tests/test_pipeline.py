@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,9 +121,7 @@ def test_upsert_laws(spark, tables, scratch):
     full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
     for order in ([1, 2, 3], [2, 3, 1], [3, 1, 2]):
         path = os.path.join(scratch, "bars-" + "".join(map(str, order)))
-        first = tables.only([order[0]])
-        sinks.write_partitioned(consolidate_bars(sources.ingest_bars(first), tables.deliveries), path)
-        for d in order[1:]:
+        for d in order:
             plans.upsert_delivery(spark, path, tables, d)
         again = plans.upsert_delivery(spark, path, tables, order[-1])
         assert not diff_rows(again.collect(), full), order
@@ -151,13 +150,13 @@ def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
         tables.deliveries.where(F.col("drop_id") == drop_id).coalesce(1).write.parquet(f"{root}/manifests/{i:04d}")
 
     land(0, order[0])
-    q = start_delivery_stream(spark, f"{root}/manifests/*", tables, f"{root}/table", f"{root}/ckpt")
+    q = start_delivery_stream(spark, f"{root}/manifests/*", lambda: tables, f"{root}/table", f"{root}/ckpt")
     q.awaitTermination()
     first_only = consolidate_bars(sources.ingest_bars(tables.only([order[0]])), tables.deliveries).collect()
     assert not diff_rows(read_stream_table(spark, f"{root}/table").collect(), first_only)
     land(1, order[1])
     land(2, order[2])
-    q = start_delivery_stream(spark, f"{root}/manifests/*", tables, f"{root}/table", f"{root}/ckpt")
+    q = start_delivery_stream(spark, f"{root}/manifests/*", lambda: tables, f"{root}/table", f"{root}/ckpt")
     q.awaitTermination()
     got = read_stream_table(spark, f"{root}/table")
     assert not diff_rows(got.collect(), full)
@@ -166,6 +165,49 @@ def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
     assert not diff_rows(read_stream_table(spark, f"{root}/table").collect(), full)
 
 
+def test_replay_restores_a_delivery_lost_in_a_stop(spark, tables, scratch):
+    path = os.path.join(scratch, "bars")
+    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    plans.upsert_deliveries(spark, tables, tables.deliveries, path)
+    # A stop after the old folder was removed and before the new one was moved in.
+    os.rename(os.path.join(path, "drop_id=2"), os.path.join(scratch, "gone"))
+    assert not diff_rows(plans.upsert_delivery(spark, path, tables, 2).collect(), full)
+
+
+def test_stored_bars_outlive_their_delivery_row(spark, tables, scratch):
+    path = os.path.join(scratch, "bars")
+    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    plans.upsert_deliveries(spark, tables, tables.without([3]).deliveries, path)
+    assert not diff_rows(plans.upsert_delivery(spark, path, tables.only([3]), 3).collect(), full)
+
+
+def test_unknown_delivery_is_an_error(spark, tables, scratch):
+    with pytest.raises(RuntimeError, match="no delivery 99"):
+        plans.upsert_delivery(spark, os.path.join(scratch, "bars"), tables, 99)
+
+
+def test_stream_sees_deliveries_that_land_after_its_start(spark, tables, scratch):
+    opened = iter([tables.only([1]), tables])
+    tables.deliveries.where("drop_id = 1").coalesce(1).write.parquet(f"{scratch}/manifests/0")
+    tables.deliveries.where("drop_id = 2").coalesce(1).write.parquet(f"{scratch}/manifests/1")
+    query = start_delivery_stream(
+        spark, f"{scratch}/manifests/*", lambda: next(opened), f"{scratch}/table", f"{scratch}/checkpoint"
+    )
+    query.awaitTermination()
+    assert {r.drop_id for r in read_stream_table(spark, f"{scratch}/table").collect()} == {1, 2}
+
+
+def test_bad_text_stops_jobs_that_read_no_values(spark):
+    bad = deliveries(spark, FOLDERS[:1], {(1, "X.csv"): [STANDARD_HEADER, "2020-01-02,1,1,1,abc,1,1"]})
+    for job in (
+        lambda: sources.ingest_bars(bad).count(),
+        lambda: plans.approx_symbol_count(sources.ingest_bars(bad)).collect(),
+        lambda: plans.file_quality_report(bad).collect(),
+    ):
+        with pytest.raises(Exception, match="unparsable field text in price file X.csv"):
+            job()
+
+
 def test_rerun_after_a_stopped_write_gives_one_clean_output(spark, tables, raw_listings, scratch):
     out = os.path.join(scratch, "out")
     clean = plans.run_daily_job(spark, tables, raw_listings, out).output.collect()
@@ -183,8 +225,10 @@ def test_rerun_after_a_stopped_write_gives_one_clean_output(spark, tables, raw_l
 def test_many_bad_headers_are_counted(spark):
     files = {(1, f"B{i:02d}.csv"): ["Date,Open"] for i in range(25)}
     t = deliveries(spark, FOLDERS[:1], files)
-    with pytest.raises(RuntimeError, match="25 problems"):
+    with pytest.raises(RuntimeError, match="25 problems") as error:
         sources.ingest_bars(t)
+    listed = spark.read.text(re.search(r"all listed in (\S+),", str(error.value)).group(1)).collect()
+    assert {name for _, name in files} == {re.search(r"B\d+\.csv", row.value).group() for row in listed}
 
 
 def test_listings_with_only_symbol(spark, tables, scratch):

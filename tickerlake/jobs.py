@@ -204,7 +204,9 @@ def check_nonempty_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and distinct-ticker counts after ingest and after the listing join."""
-    return plans.dataset_profile_from_ingest(sources.ingest_bars(_tables(spark, folder)), _listings(spark, folder))
+    t = _tables(spark, folder)
+    bars = sources.ingest_bars(t)
+    return plans.dataset_profile(bars, enrich_bars(consolidate_bars(bars, t.deliveries), _listings(spark, folder)))
 
 
 def symbol_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from .consolidate import (
     bars_per_delivery,
     consolidate_bars,
+    dated_bars_per_delivery,
     duplicate_bars,
+    latest_bars,
     restated_bars,
-    upsert_bars,
 )
 from .enrich import attach_listings, enrich_bars
 from .running import running_total
@@ -22,13 +23,14 @@ __all__ = [
     "attach_listings",
     "bars_per_delivery",
     "consolidate_bars",
+    "dated_bars_per_delivery",
     "duplicate_bars",
     "enrich_bars",
     "extend_indicators",
+    "latest_bars",
     "require_columns",
     "restated_bars",
     "running_total",
-    "upsert_bars",
     "with_indicators",
     "with_moving_averages",
     "with_return",

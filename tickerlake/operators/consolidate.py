@@ -109,19 +109,16 @@ def duplicate_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def upsert_bars(stored: DataFrame, incoming: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Apply incoming consolidated bars to stored ones, latest delivery winning.
+def dated_bars_per_delivery(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """`bars_per_delivery` with each delivery's `drop_date`: all that a later merge needs."""
+    return _delivery_dates(bars_per_delivery(bars), deliveries)
 
-    Both inputs have the consolidated columns (bar columns plus drop_id).
-    For each (symbol, date) the row whose delivery has the greater
-    (drop_date, drop_id) is kept, so applying the same delivery twice, or
-    deliveries in any order, gives the same table.
-    """
-    both = stored.select(*CONSOLIDATED_COLUMNS).unionByName(incoming.select(*CONSOLIDATED_COLUMNS))
-    ordered = _delivery_dates(both, deliveries)
+
+def latest_bars(dated: DataFrame) -> DataFrame:
+    """One row per (symbol, date) of `dated_bars_per_delivery` rows: that of the greatest (drop_date, drop_id)."""
     win = F.max_by(F.struct(*VALUE_COLUMNS, "drop_id"), F.struct("drop_date", "drop_id"))
     return (
-        ordered.groupBy("symbol", "date")
+        dated.groupBy("symbol", "date")
         .agg(win.alias("_w"))
         .select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_w.drop_id").alias("drop_id"))
         .select(*CONSOLIDATED_COLUMNS)

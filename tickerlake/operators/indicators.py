@@ -94,27 +94,9 @@ def with_indicators(
 
 
 def _stored_tail(recent: DataFrame, reach: int) -> DataFrame:
-    """The last `reach` stored rows of each ticker, without shuffling whole histories.
-
-    Rows dated within a horizon before each ticker's last stored date are
-    taken first (a daily series has about `reach` rows in 2 * reach + 30
-    days). A ticker whose horizon holds fewer than `reach` rows, yet has
-    more history (long gaps, or NULL dates, which sort first), takes its
-    whole history instead, so the tail is always exact.
-    """
-    horizon = 2 * reach + 30
-    stats = recent.groupBy("symbol").agg(F.max("date").alias("_last"), F.count(F.lit(1)).alias("_total"))
-    near = recent.join(stats, "symbol").where(F.col("date") >= F.date_sub(F.col("_last"), horizon))
-    enough = (
-        near.groupBy("symbol", "_total")
-        .agg(F.count(F.lit(1)).alias("_near"))
-        .where((F.col("_near") >= reach) | (F.col("_near") == F.col("_total")))
-        .select("symbol")
-    )
-    short = recent.join(enough, "symbol", "left_anti")
-    candidates = near.join(enough, "symbol", "left_semi").drop("_last", "_total").unionByName(short)
+    """The last `reach` stored rows of each ticker; each task cuts its rows to that many before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc_nulls_last()))
-    return candidates.withColumn("_k", rank).where(F.col("_k") <= reach).drop("_k")
+    return recent.withColumn("_k", rank).where(F.col("_k") <= reach).drop("_k")
 
 
 def extend_indicators(
@@ -142,10 +124,7 @@ def extend_indicators(
 
     tickers = new_bars.select("symbol").distinct()
     recent = stored.join(tickers, "symbol", "left_semi").select("symbol", "date", value, ret)
-    if reach > 0:
-        tail = _stored_tail(recent, reach)
-    else:
-        tail = recent.limit(0)
+    tail = _stored_tail(recent, reach)
     # Seed rows take the new bars' shape, with only key, date and value set.
     kept = {"symbol", "date", value}
     seed = tail.select(

@@ -17,7 +17,6 @@ from .quality import file_quality_report, late_deliveries
 from .reports import (
     approx_symbol_count,
     dataset_profile,
-    dataset_profile_from_ingest,
     duplicate_listings,
     gap_report,
     latest_indicators,
@@ -43,7 +42,6 @@ __all__ = [
     "VIEW_NAME",
     "approx_symbol_count",
     "dataset_profile",
-    "dataset_profile_from_ingest",
     "duplicate_listings",
     "enriched_result",
     "file_quality_report",

@@ -27,9 +27,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.consolidate import consolidate_bars, upsert_bars
+from ..operators.consolidate import consolidate_bars, dated_bars_per_delivery, latest_bars
 from ..operators.enrich import enrich_bars
 from ..operators.indicators import extend_indicators
 from ..functions import is_price_file, symbol_from_file_name
@@ -42,18 +43,18 @@ from ..schema import (
     enriched_schema,
     indicator_columns,
 )
-from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage, path_exists
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
 from ..sinks.parquet import read_partitioned, read_table, replace_partitions, save_table, write_partitioned
 from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
-from ..sources.files import price_files, require_price_files
+from ..sources.files import price_files, raise_problems, require_price_files
 from ..sources.headers import file_headers, require_valid_headers
 from ..sources.listings import ingest_listings
 from ..sources.tables import Deliveries
 from .sql import SqlReports, sql_reports
 
 
-# Largest number of delivery ids turned into a literal filter instead of a semi-join.
-MAX_LITERAL_IDS = 1000
+# Rows of a table that `upsert_deliveries` keeps.
+STORED_SCHEMA = T.StructType([*CONSOLIDATED_SCHEMA.fields, T.StructField("drop_date", T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -192,47 +193,44 @@ def refresh_partitions(
 
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
-    """Stored consolidated bars (partitioned by symbol), columns in their usual order."""
-    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(path).select(*CONSOLIDATED_COLUMNS)
+    """The current bars of a table that `upsert_deliveries` keeps: for each (ticker, date) the latest delivery's."""
+    return latest_bars(spark.read.schema(STORED_SCHEMA).parquet(path))
 
 
 def upsert_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFrame, stored_path: str) -> None:
-    """Upsert the bars of some deliveries into stored consolidated bars, rewriting only touched tickers.
-
-    `drop_ids` names the deliveries (a small DataFrame with a `drop_id`
-    column). Each delivery's price files are checked as in a full ingest
-    before anything is written. For every (ticker, date) the bar of the
-    latest (drop_date, drop_id) wins, so applying a delivery twice, or
-    deliveries in any order, gives the same table. Partitions of tickers
-    the deliveries do not touch keep their files; a table that does not
-    exist yet is created.
+    """Upsert the bars of some deliveries into a stored table, which `read_consolidated` reads.
+
+    `drop_ids` names the deliveries (a `drop_id` column); one that `tables`
+    do not hold is an error. Each delivery's price files are checked as in a
+    full ingest before anything is written.
+
+    The table keeps each delivery's own bars in a folder of its own, and the
+    bars are merged when they are read. So a delivery is there whole or not
+    at all, applying one again only replaces its folder with the same bars,
+    and a stop at any point harms no other delivery.
     """
     ids = drop_ids.select("drop_id").distinct()
-    n = ids.count()
+    n, low, high = ids.agg(F.count(F.lit(1)), F.min("drop_id"), F.max("drop_id")).first()
     if n == 0:
         return
-    if n <= MAX_LITERAL_IDS:
-        # A short id list becomes a literal IN filter that reaches the Parquet
-        # scans, so row groups of other deliveries are skipped.
-        batch = tables.only([r.drop_id for r in ids.collect()])
-    else:
-        side = broadcast_if_bounded(ids, n, 16, broadcast_limit_bytes(spark))
-        batch = Deliveries(
-            tables.deliveries.join(side, "drop_id", "left_semi"),
-            tables.files.join(side, "drop_id", "left_semi"),
-            tables.lines.join(side, "drop_id", "left_semi"),
-        )
-    incoming = consolidate_bars(ingest_bars(batch), tables.deliveries)
-    if path_exists(spark, stored_path):
-        touched = incoming.select("symbol").distinct()
-        stored = read_consolidated(spark, stored_path).join(touched, "symbol", "left_semi")
-        incoming = upsert_bars(stored, incoming, tables.deliveries)
-    replace_partitions(incoming, stored_path)
+    side = broadcast_if_bounded(ids, n, 16, broadcast_limit_bytes(spark))
+    unknown = ids.join(tables.deliveries, "drop_id", "left_anti").select(
+        F.concat(F.lit("the tables hold no delivery "), F.coalesce(F.col("drop_id").cast("string"), F.lit("NULL"))).alias("problem")
+    )
+    raise_problems(unknown, "delivery check failed")
+
+    def announced(table: DataFrame) -> DataFrame:
+        # The range reaches the Parquet scan, which skips the row groups of other deliveries.
+        return table.where(F.col("drop_id").between(low, high)).join(side, "drop_id", "left_semi")
+
+    batch = Deliveries(announced(tables.deliveries), announced(tables.files), announced(tables.lines))
+    incoming = dated_bars_per_delivery(ingest_bars(batch), batch.deliveries)
+    replace_partitions(incoming, stored_path, by="drop_id")
 
 
 def upsert_delivery(spark: SparkSession, stored_path: str, tables: Deliveries, drop_id: int) -> DataFrame:
-    """Upsert one delivery into stored consolidated bars and return the table after it."""
-    upsert_deliveries(spark, tables, tables.deliveries.where(tables.deliveries.drop_id == drop_id), stored_path)
+    """Upsert one delivery into a stored table and return the current bars after it."""
+    upsert_deliveries(spark, tables, spark.createDataFrame([(drop_id,)], "drop_id bigint"), stored_path)
     return read_consolidated(spark, stored_path)
 
 

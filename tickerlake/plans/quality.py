@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.running import running_total
 from ..schema import PRICE_COLUMNS
-from ..sources.bars import parse_lines
+from ..sources.bars import fail_on_bad_text, parse_lines
 from ..sources.headers import file_headers
 from ..sources.tables import Deliveries
 
@@ -22,10 +22,11 @@ def file_quality_report(tables: Deliveries) -> DataFrame:
     keyed on (file, line number) pairs every line with the date on the line
     just before it, without a self-join. The key is unique per line, so no
     key is hot however large a file is. The per-line rows are then grouped
-    by line text (repeats) and by file.
+    by line text (repeats) and by file. Field text that cannot be typed
+    raises, as in the ingest.
     """
     headers = file_headers(tables)
-    parsed = parse_lines(tables, headers).where(F.col("reason").isNull() | (F.col("reason") == "value"))
+    parsed = fail_on_bad_text(parse_lines(tables, headers.where("ok")))
 
     all_prices_null = F.lit(True)
     for c in PRICE_COLUMNS:

@@ -106,8 +106,11 @@ def require_ingestable(tables: Deliveries, headers: DataFrame | None = None) ->
     raise_problems(problems, "price file check failed")
 
 
-def _fail_on_bad_text(parsed: DataFrame) -> DataFrame:
-    """Turn a quarantine reason into a task error that names the file and line."""
+def fail_on_bad_text(parsed: DataFrame) -> DataFrame:
+    """Turn a quarantine reason into a task error that names the file and line.
+
+    The check is a row filter, so it runs whichever columns are read later.
+    """
     message = F.concat(
         F.lit("unparsable field text in price file "),
         F.col("file_name"),
@@ -118,8 +121,7 @@ def _fail_on_bad_text(parsed: DataFrame) -> DataFrame:
         F.lit(": "),
         F.col("line"),
     )
-    guarded = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("date"))
-    return parsed.withColumn("date", guarded.cast("date"))
+    return parsed.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
 
 
 def checked_headers(tables: Deliveries) -> DataFrame:
@@ -147,7 +149,7 @@ def ingest_bars(tables: Deliveries, validate: bool = True, headers: DataFrame |
     if headers is None:
         headers = checked_headers(tables) if validate else file_headers(tables)
     parsed = parse_lines(tables, headers)
-    return _fail_on_bad_text(parsed).select(*INGEST_COLUMNS)
+    return fail_on_bad_text(parsed).select(*INGEST_COLUMNS)
 
 
 def quarantine_lines(tables: Deliveries) -> DataFrame:

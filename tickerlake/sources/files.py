@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import is_price_file, symbol_from_file_name
-from ..session import broadcast_if_bounded, broadcast_limit_bytes
+from ..session import broadcast_if_bounded, broadcast_limit_bytes, new_scratch_dir
 from .tables import Deliveries
 
 # Largest number of offending names quoted in one error message.
@@ -42,16 +42,20 @@ def folders_without_price_files(tables: Deliveries) -> DataFrame:
 def raise_problems(problems: DataFrame, what: str) -> None:
     """Raise one error quoting up to MAX_NAMES_IN_ERROR problem rows, if there are any.
 
-    Only the quoted rows reach the driver; when there are more, the error
-    gives their total.
+    Only the quoted rows reach the driver. When there are more, all of them
+    are written as text to the shared scratch folder, and the error gives
+    their number and that path.
     """
     bad = [r.problem for r in problems.orderBy("problem").limit(MAX_NAMES_IN_ERROR + 1).collect()]
     if not bad:
         return
     if len(bad) > MAX_NAMES_IN_ERROR:
-        total = problems.count()
+        spark = problems.sparkSession
+        path = new_scratch_dir(spark, "problems")
+        problems.write.text(path)
         raise RuntimeError(
-            f"{what}: {total} problems, the first {MAX_NAMES_IN_ERROR}: " + " | ".join(bad[:MAX_NAMES_IN_ERROR])
+            f"{what}: {spark.read.text(path).count()} problems, all listed in {path}, "
+            f"the first {MAX_NAMES_IN_ERROR}: " + " | ".join(bad[:MAX_NAMES_IN_ERROR])
         )
     raise RuntimeError(f"{what}: " + " | ".join(bad))
 

@@ -108,5 +108,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
 
 
 def read_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings table: one row per line of the listings file, all text."""
-    return read_table(spark, folder, "listings")
+    """The listings table: one row per line of the listings file, all text.
+
+    Read with the columns it really has, so that a missing one is noticed.
+    """
+    return spark.read.parquet(f"{folder.rstrip('/')}/listings.parquet")

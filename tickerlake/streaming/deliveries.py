@@ -4,20 +4,21 @@ A delivery is announced by a manifest file (one row per delivery, shaped
 like the `deliveries` table) landing in a folder. A Structured Streaming
 query reads the manifests with the file source and, in `foreachBatch`,
 ingests the announced deliveries' price files from the delivery tables and
-upserts their bars into a symbol-partitioned Parquet table.
-
-Exactly-once result from an at-least-once sink: the upsert keeps, for each
-(symbol, date), the bar of the latest (drop_date, drop_id). That rule is
-idempotent and order-independent, so a micro-batch that is replayed after
-a stop -- whether it failed before, during or after its write -- leaves the
-table exactly as one application would, and a delivery that arrives late
-never overwrites bars of a newer one. The stream's checkpoint (in the
-shared scratch folder) records which manifests were applied, so a restart
+stores their bars.
+
+Exactly-once result from an at-least-once sink: each delivery's bars lie in
+a folder of their own and are merged when the table is read, the latest
+(drop_date, drop_id) winning. A micro-batch that is replayed after a stop
+builds the same folders again from the raw files, whatever the stop left of
+them, and a delivery that arrives late never hides bars of a newer one. The
+stream's checkpoint records which manifests were applied, so a restart
 resumes after the last applied delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,14 +35,14 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def apply_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFrame, table_path: str) -> None:
-    """Upsert the bars of some deliveries into the table, rewriting only touched tickers."""
+    """Store the bars of some deliveries; a delivery that `tables` do not hold is an error."""
     upsert_deliveries(spark, tables, drop_ids, table_path)
 
 
 def start_delivery_stream(
     spark: SparkSession,
     manifests_path: str,
-    tables: Deliveries,
+    open_tables: Callable[[], Deliveries],
     table_path: str,
     checkpoint_path: str,
     manifests_per_batch: int = 1,
@@ -49,9 +50,12 @@ def start_delivery_stream(
 ) -> StreamingQuery:
     """Start the stream that applies arriving delivery manifests to the table.
 
-    With `available_now` the query applies every manifest present and then
-    stops; otherwise it keeps polling the folder. Manifests are taken in
-    file arrival order, `manifests_per_batch` at a time.
+    `open_tables` is called for every micro-batch, so that files which landed
+    after the start are seen. A manifest whose delivery is not there yet stops
+    the stream; the next start takes that manifest again. With `available_now`
+    the query applies every manifest present and then stops; otherwise it
+    keeps polling the folder. Manifests are taken in file arrival order,
+    `manifests_per_batch` at a time.
     """
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
@@ -60,7 +64,7 @@ def start_delivery_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, tables, batch.select(F.col("drop_id")), table_path)
+        apply_deliveries(spark, open_tables(), batch.select(F.col("drop_id")), table_path)
 
     writer = manifests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -70,13 +74,13 @@ def start_delivery_stream(
 def run_delivery_stream(
     spark: SparkSession,
     manifests_path: str,
-    tables: Deliveries,
+    open_tables: Callable[[], Deliveries],
     table_path: str,
     checkpoint_path: str,
     manifests_per_batch: int = 1,
 ) -> DataFrame:
     """Apply every manifest present, wait for the stream to finish and return the table."""
-    query = start_delivery_stream(spark, manifests_path, tables, table_path, checkpoint_path, manifests_per_batch)
+    query = start_delivery_stream(spark, manifests_path, open_tables, table_path, checkpoint_path, manifests_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"delivery stream failed: {query.exception()}")
