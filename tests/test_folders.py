@@ -66,7 +66,7 @@ def test_several_folders_merge(spark, scratch):
     write_folder(a, {"AAA.csv": [STANDARD_HEADER, "2020-01-02,1,1,1,1,1,1", "2020-01-03,2,2,2,2,2,2"]})
     write_folder(b, {"aaa.csv": [STANDARD_HEADER, "2020-01-03,3,3,3,3,3,3"]})
     t = sources.read_delivery_folders(spark, [(a, 1, D(2020, 1, 5)), (b, 2, D(2020, 1, 6))])
-    got = {(r.date, r.close) for r in consolidate_bars(sources.ingest_bars(t), t.deliveries).collect()}
+    got = {(r.date, r.close) for r in consolidate_bars(sources.ingest_bars(t), t).collect()}
     assert got == {(D(2020, 1, 2), 1.0), (D(2020, 1, 3), 3.0)}
 
 
@@ -92,7 +92,7 @@ def test_file_uri_round_trip(spark, scratch):
     folder = os.path.join(scratch, "uri")
     write_folder(folder, FILES)
     t = sources.read_delivery_folder(spark, "file://" + folder, 3, D(2020, 1, 10))
-    bars = with_indicators(consolidate_bars(sources.ingest_bars(t), t.deliveries)).drop("drop_id")
+    bars = with_indicators(consolidate_bars(sources.ingest_bars(t), t)).drop("drop_id")
     out = "file://" + os.path.join(scratch, "out")
     sinks.write_partitioned(bars, out)
     schema = bars.schema

@@ -140,13 +140,15 @@ def test_quarantine_sets_aside_bad_lines(spark):
 
 
 def test_consolidation_latest_delivery_wins(tables):
-    bars = consolidate_bars(sources.ingest_bars(tables), tables.deliveries)
+    bars = consolidate_bars(sources.ingest_bars(tables), tables)
     got = {(r.symbol, r.date): (r.close, r.drop_id) for r in bars.collect()}
     assert got[("AAA", D(2020, 1, 2))] == (1.5, 1)
     assert got[("AAA", D(2020, 1, 3))] == (2.4, 2)
     assert got[("AAA", D(2020, 1, 6))] == (3.0, 2)
     assert got[("CC+", D(2020, 1, 3))] == (6.0, 1)
     assert len(got) == 6
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
 def test_late_delivery_does_not_overwrite_newer_bars(spark):
@@ -157,7 +159,7 @@ def test_late_delivery_does_not_overwrite_newer_bars(spark):
         (2, "AAA.csv"): [STANDARD_HEADER, "2020-01-03,2,2,2,2,2,2"],
     }
     t = deliveries(spark, folders, files)
-    assert [r.close for r in consolidate_bars(sources.ingest_bars(t), t.deliveries).collect()] == [2.0]
+    assert [r.close for r in consolidate_bars(sources.ingest_bars(t), t).collect()] == [2.0]
     late = late_deliveries(t.deliveries).collect()
     assert [(r.drop_id, r.overtaken_by) for r in late] == [(1, 1)]
 

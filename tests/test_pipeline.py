@@ -118,7 +118,7 @@ def test_partition_refresh_equals_full_run(spark, tables, raw_listings, scratch)
 
 
 def test_upsert_laws(spark, tables, scratch):
-    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    full = consolidate_bars(sources.ingest_bars(tables), tables).collect()
     for order in ([1, 2, 3], [2, 3, 1], [3, 1, 2]):
         path = os.path.join(scratch, "bars-" + "".join(map(str, order)))
         for d in order:
@@ -129,7 +129,7 @@ def test_upsert_laws(spark, tables, scratch):
 
 def test_append_indicators(spark, tables, scratch):
     path = os.path.join(scratch, "ind")
-    bars = consolidate_bars(sources.ingest_bars(tables), tables.deliveries)
+    bars = consolidate_bars(sources.ingest_bars(tables), tables)
     cut = D(2020, 2, 20)
     sinks.write_partitioned(with_indicators(bars.where(F.col("date") < cut)), path)
     before = plans.read_indicators(spark, path).collect()
@@ -139,11 +139,13 @@ def test_append_indicators(spark, tables, scratch):
     assert not diff_rows(added, full)
     after = plans.read_indicators(spark, path).collect()
     assert not diff_rows(after, before + added)
+    with pytest.raises(RuntimeError, match="AAA .* is not newer than"):
+        plans.append_indicators(spark, path, new)
 
 
 def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
     root = scratch
-    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    full = consolidate_bars(sources.ingest_bars(tables), tables).collect()
     order = [1, 3, 2]
 
     def land(i, drop_id):
@@ -152,7 +154,7 @@ def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
     land(0, order[0])
     q = start_delivery_stream(spark, f"{root}/manifests/*", lambda: tables, f"{root}/table", f"{root}/ckpt")
     q.awaitTermination()
-    first_only = consolidate_bars(sources.ingest_bars(tables.only([order[0]])), tables.deliveries).collect()
+    first_only = consolidate_bars(sources.ingest_bars(tables.only([order[0]])), tables).collect()
     assert not diff_rows(read_stream_table(spark, f"{root}/table").collect(), first_only)
     land(1, order[1])
     land(2, order[2])
@@ -167,7 +169,7 @@ def test_delivery_stream_resumes_after_stop(spark, tables, scratch):
 
 def test_replay_restores_a_delivery_lost_in_a_stop(spark, tables, scratch):
     path = os.path.join(scratch, "bars")
-    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    full = consolidate_bars(sources.ingest_bars(tables), tables).collect()
     plans.upsert_deliveries(spark, tables, tables.deliveries, path)
     # A stop after the old folder was removed and before the new one was moved in.
     os.rename(os.path.join(path, "drop_id=2"), os.path.join(scratch, "gone"))
@@ -176,7 +178,7 @@ def test_replay_restores_a_delivery_lost_in_a_stop(spark, tables, scratch):
 
 def test_stored_bars_outlive_their_delivery_row(spark, tables, scratch):
     path = os.path.join(scratch, "bars")
-    full = consolidate_bars(sources.ingest_bars(tables), tables.deliveries).collect()
+    full = consolidate_bars(sources.ingest_bars(tables), tables).collect()
     plans.upsert_deliveries(spark, tables, tables.without([3]).deliveries, path)
     assert not diff_rows(plans.upsert_delivery(spark, path, tables.only([3]), 3).collect(), full)
 

@@ -42,7 +42,7 @@ def _listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return consolidate_bars(sources.ingest_bars(t), t.deliveries)
+    return consolidate_bars(sources.ingest_bars(t), t)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,7 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and distinct-ticker counts after ingest and after the listing join."""
     t = _tables(spark, folder)
     bars = sources.ingest_bars(t)
-    return plans.dataset_profile(bars, enrich_bars(consolidate_bars(bars, t.deliveries), _listings(spark, folder)))
+    return plans.dataset_profile(bars, enrich_bars(consolidate_bars(bars, t), _listings(spark, folder)))
 
 
 def symbol_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,20 +6,22 @@ All of these collapse on the key (symbol, date): the bar of the latest
 delivery wins -- latest `drop_date`, then higher `drop_id` -- and inside a
 delivery the greatest file name, then the greatest line number.
 
-The merge is an aggregate on (symbol, date), hash-partitioned on that key,
-with a partial aggregate before the shuffle (sort-based, since the winner is
-picked with `max_by` over a struct), so a ticker re-sent in every delivery
-is reduced to one row per date and map task before any data moves, and no
-ticker's raw history ever lands in a single task.
+The merge is a hash aggregate on (symbol, date) with a partial aggregate
+before the shuffle, so a ticker re-sent in every delivery is reduced to one
+row per date and map task before any data moves, and no ticker's raw history
+ever lands in a single task. To allow hashing, the order of the bars is one
+number: the place of the file among its ticker's files, then the line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import is_price_file, symbol_from_file_name
 from ..schema import BAR_VALUE_COLUMNS, CONSOLIDATED_COLUMNS
 from ..session import broadcast_if_bounded, broadcast_limit_bytes
+from ..sources.tables import Deliveries
 
 VALUE_COLUMNS = tuple(c for c in BAR_VALUE_COLUMNS if c != "date")
 
@@ -32,22 +34,32 @@ def _delivery_dates(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     return bars.join(side, "drop_id")
 
 
-def consolidate_bars(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _file_places(tables: Deliveries) -> DataFrame:
+    """(drop_id, file_name, file_place): each price file's place among its ticker's files, oldest delivery first."""
+    oldest_first = Window.partitionBy("symbol").orderBy("drop_date", "drop_id", "file_name")
+    dates = tables.deliveries.groupBy("drop_id").agg(F.max("drop_date").alias("drop_date"))
+    files = tables.files.where(is_price_file("file_name")).select("drop_id", "file_name").distinct()
+    return (
+        files.withColumn("symbol", symbol_from_file_name("file_name"))
+        .join(dates, "drop_id")
+        .select("drop_id", "file_name", F.row_number().over(oldest_first).cast("bigint").alias("file_place"))
+    )
+
+
+def consolidate_bars(bars: DataFrame, tables: Deliveries) -> DataFrame:
     """One row per (symbol, date) from the latest delivery holding it.
 
     `bars` has the ingest columns (drop_id, file_name, line_no, symbol, date,
-    prices, volume); the result keeps the bar columns and the `drop_id` it
-    was taken from. A NULL date is one date.
+    prices, volume) and comes from files of `tables`; the result keeps the bar
+    columns and the `drop_id` it was taken from. A NULL date is one date.
     """
-    ordered = _delivery_dates(bars, deliveries)
-    win = F.max_by(
-        F.struct(*VALUE_COLUMNS, "drop_id"),
-        F.struct("drop_date", "drop_id", "file_name", "line_no"),
-    )
+    places = broadcast_if_bounded(_file_places(tables), tables.files.count(), 96, broadcast_limit_bytes(bars.sparkSession))
+    age = F.shiftleft("file_place", 32) + F.col("line_no")
     return (
-        ordered.groupBy("symbol", "date")
-        .agg(win.alias("_w"))
-        .select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_w.drop_id").alias("drop_id"))
+        bars.join(places, ["drop_id", "file_name"])
+        .withColumn("age", age)
+        .groupBy("symbol", "date")
+        .agg(*[F.max_by(c, "age").alias(c) for c in (*VALUE_COLUMNS, "drop_id")])
         .select(*CONSOLIDATED_COLUMNS)
     )
 

@@ -95,7 +95,7 @@ def enriched_result(
     headers: DataFrame | None = None,
 ) -> DataFrame:
     """Consolidated bars with indicators, joined to the ingested listings (lazy)."""
-    bars = consolidate_bars(ingest_bars(tables, validate=validate, headers=headers), tables.deliveries)
+    bars = consolidate_bars(ingest_bars(tables, validate=validate, headers=headers), tables)
     return enrich_bars(bars, listings, ma_windows, vol_window)
 
 
@@ -186,7 +186,7 @@ def refresh_partitions(
     _, bad = count_ingest(part, headers)
     if bad:
         raise RuntimeError(f"{bad} price lines of the touched tickers hold unparsable field text")
-    bars = consolidate_bars(ingest_bars(part, headers=headers), tables.deliveries)
+    bars = consolidate_bars(ingest_bars(part, headers=headers), part)
     enriched = enrich_bars(bars, listings, ma_windows, vol_window)
     replace_partitions(enriched, output_path)
     return read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
@@ -255,14 +255,20 @@ def append_indicators(
 ) -> DataFrame:
     """Compute indicators for bars newer than each ticker's stored rows and append them.
 
-    Only the stored tail each window needs is read back; stored rows are
-    neither recomputed nor rewritten. The new rows are written to the
+    A bar that is not newer is an error, so repeating a call adds nothing
+    twice. Only the stored tail each window needs is read back; stored rows
+    are neither recomputed nor rewritten. The new rows are written to the
     shared scratch folder before the append, so the returned rows do not
     depend on re-reading the table they were appended to.
     """
     ma_windows = tuple(ma_windows)
     schema = _indicator_schema(ma_windows, vol_window)
     stored = read_indicators(spark, stored_path, ma_windows, vol_window)
+    last = stored.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    old = new_bars.join(last, "symbol").where(F.col("date").isNull() | (F.col("date") <= F.col("last_date")))
+    day = F.coalesce(F.col("date").cast("string"), F.lit("without a date"))
+    problem = F.concat_ws(" ", "symbol", day, F.lit("is not newer than"), F.coalesce(F.col("last_date").cast("string"), F.lit("the stored rows")))
+    raise_problems(old.select(problem.alias("problem")), "bars cannot be appended")
     fresh = extend_indicators(stored, new_bars.select(*CONSOLIDATED_COLUMNS), ma_windows, vol_window)
     fresh = cut_lineage(fresh.select(*schema.fieldNames()), "appended")
     fresh.write.mode("append").partitionBy("symbol").parquet(stored_path)
