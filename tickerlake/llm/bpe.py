@@ -220,15 +220,16 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
 
 def _with_column(rows: DataFrame, name: str, kind: T.DataType, source: str, compute) -> DataFrame:
     """The rows with a column computed from `source`, one Arrow batch at a time; a column of that name is replaced."""
-    kept = [F.col(f"`{column}`") for column in rows.columns if column.lower() != name.lower()]
-    given = rows.select(*kept, F.col(f"`{source}`").alias("computed from"))
-    schema = T.StructType([*given.schema.fields[:-1], T.StructField(name, kind)])
+    kept = [column for column in rows.columns if column.lower() != name.lower()]
+    sent = kept if source in kept else [*kept, source]
+    given = rows.select(*(F.col(f"`{column}`") for column in sent))
+    schema = T.StructType([*given.schema.fields[: len(kept)], T.StructField(name, kind)])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for values, at in compute(part.column(part.num_columns - 1)):
+            for values, at in compute(part.column(sent.index(source))):
                 piece = part.slice(at, len(values))
-                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], values], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*piece.columns[: len(kept)], values], names=schema.names)
 
     return given.mapInArrow(batches, schema)
 

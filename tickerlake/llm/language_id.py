@@ -10,7 +10,6 @@ log-probability over its windows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,14 +151,10 @@ def identify_languages(rows: DataFrame, text: str, network: ByteNetwork) -> Data
     A null text, or one without any letter, is `und` with score 0.
     """
     kept = [F.col(f"`{name}`") for name in rows.columns if name.lower() not in ("lang_pred", "score")]
-    given = rows.select(*kept, F.col(f"`{text}`").alias("text to name"))
     model = rows.sparkSession.sparkContext.broadcast(network)
 
-    def compute(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            found = [model.value.predict(value) for value in part["text to name"]]
-            names, scores = zip(*found, strict=True) if found else ((), ())
-            yield part.iloc[:, :-1].assign(lang_pred=list(names), score=np.array(scores, float))
+    @F.pandas_udf("lang_pred string, score double")
+    def name_texts(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([model.value.predict(value) for value in texts], columns=["lang_pred", "score"])
 
-    schema = given.drop("text to name").schema.add("lang_pred", "string").add("score", "double")
-    return given.mapInPandas(compute, schema)
+    return rows.select(*kept, name_texts(f"`{text}`").alias("text named")).select(*kept, "`text named`.*")

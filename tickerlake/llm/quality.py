@@ -9,7 +9,6 @@ probability, whose temperature is set on rows that the training did not see.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -149,14 +148,12 @@ def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
     A null text scores as an empty one. Columns of the added names are replaced.
     """
     kept = [F.col(f"`{name}`") for name in rows.columns if name.lower() not in ("score", "predicted")]
-    given = rows.select(*kept, F.col(f"`{text}`").alias("text to score"))
     sent = rows.sparkSession.sparkContext.broadcast(model)
 
-    def compute(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for at in range(0, len(part), PART_TEXTS):
-                piece = part.iloc[at : at + PART_TEXTS]
-                score = sent.value.score(piece["text to score"]).astype(float)
-                yield piece.iloc[:, :-1].assign(score=score, predicted=(score >= 0.5).astype(np.int32))
+    @F.pandas_udf("score double, predicted int")
+    def score_texts(texts: pd.Series) -> pd.DataFrame:
+        parts = [sent.value.score(texts.iloc[at : at + PART_TEXTS]) for at in range(0, len(texts), PART_TEXTS)]
+        score = np.concatenate(parts or [np.zeros(0)]).astype(float)
+        return pd.DataFrame({"score": score, "predicted": (score >= 0.5).astype(np.int32)})
 
-    return given.mapInPandas(compute, given.drop("text to score").schema.add("score", "double").add("predicted", "integer"))
+    return rows.select(*kept, score_texts(f"`{text}`").alias("text scored")).select(*kept, "`text scored`.*")
