@@ -87,6 +87,17 @@ def test_base_likelihood_is_the_smoothed_share_of_each_word(spark):
     assert found[2].n_tokens == 1 and found[1].score < 0
 
 
+def test_rare_pairs_of_rare_words_raise_the_likelihood(spark):
+    filler = [(n, " ".join(f"w{(n * 7 + i * i) % 500}" for i in range(1000)), True) for n in range(250)]
+    rare = [(1000, "red owl", True), (1001, "red owl", True), (1002, "blue elk", True), (1003, "blue elk", True)]
+    asked = [(2000, "red owl", False), (2001, "red elk", False), (None, "red owl", False)]
+    rows = spark.createDataFrame(filler + rare + asked, "id long, text string, use boolean")
+    found = {r.id: r for r in score_texts(rows, "id", "text", "use").where("id IS NULL OR id >= 2000").collect()}
+    assert found[2000].base_score == pytest.approx(found[2001].base_score)
+    assert found[2000].score > found[2001].score + 1
+    assert found[None].score == pytest.approx(found[2000].score)
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [("a/LICENSE", mit), ("a/b/x.txt", "plain text"), ("a/b/c/LICENSE", apache), ("a/b/c/d/y", None), ("z/q", "text"), (None, "")]
