@@ -41,9 +41,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order all documents so that every source has its equal share, in bytes, at any point."""
-    sized = docs.select("doc_id", "source", F.octet_length("text").alias("size"))
-    places = mix_sources(sized, source="source", key="doc_id", size="size", block_size=1 << 16)
-    placed = docs.join(places.select("doc_id", "slot", "place"), "doc_id")
+    sized = docs.withColumn("size", F.octet_length("text"))
+    placed = mix_sources(sized, source="source", key="doc_id", size="size", block_size=1 << 16)
     return placed.orderBy("slot", "place").select(docs.columns)
 
 
