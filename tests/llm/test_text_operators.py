@@ -58,6 +58,13 @@ def test_edits_take_the_next_smaller_key_and_wrap_round(texts):
     assert rows[0].n_chars == 0 and rows[0].fingerprint == ""
 
 
+def test_short_texts_stay_alike_when_their_second_half_changes(spark):
+    draw = np.random.default_rng(3)
+    rows = [(n, "".join(draw.choice(list("abcdefgh "), 70 + n))) for n in range(100)]
+    found = compare_edits(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
+    assert len(found) == 100 and min(row.near_edited for row in found) > 0
+
+
 def test_languages_of_made_up_alphabets(spark):
     words = {"aa": "anna ala maja ", "bb": "böß zürn köln "}
     samples = [(language, word * 20) for language, word in words.items() for _ in range(80)]

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from tickerlake.llm.words import mix
 
-GRAM, WINDOW = 16, 64
+# With these, any shared passage of 31 characters leaves a common entry, so short texts can be compared too.
+GRAM, WINDOW = 16, 16
 BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
 LOW = np.uint64(0xFFFFFFFF)
 
