@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.embedding_dedup import near_embeddings
-from tickerlake.llm.mixing import cycle_places, mix_sources
+from tickerlake.llm.mixing import cycle_places, mix_sources, schedule
 from tickerlake.llm.sharding import assign_shards, jump_hash
 from tickerlake.llm.shingle_join import near_duplicates
 
@@ -60,6 +60,16 @@ def test_every_source_stays_within_one_block_of_its_share():
         assert all(abs(sent[s] - u * (slot + 1) / 100) < 1 for s, u in enumerate(units))
 
 
+def test_shares_do_not_drift_in_long_mixes():
+    for weights in ({"a": 2, "b": 1}, {"a": 0.9999, "b": 0.0001}, {"a": 2 / 3, "b": 1 / 3}):
+        blocks = {"a": 60_000, "b": 60_000}
+        first = {row[0]: row for row in schedule(blocks, weights)[0] if row[1] == 0}
+        sent = {source: row[3] - row[2] for source, row in first.items()}
+        slots, whole = sum(sent.values()), sum(weights.values())
+        assert slots >= 60_000
+        assert all(abs(sent[s] - slots * weights[s] / whole) < 1 for s in weights)
+
+
 def test_mix_keeps_all_rows_and_their_windows(spark):
     rows = [(n, None if n % 7 == 0 else f"s{n % 3}", None if n == 5 else n % 11) for n in range(400)]
     mixed = mix_sources(spark.createDataFrame(rows, "id long, source string, size long"), "source", "id", "size", {"s0": 3, "s1": 1}, 20)

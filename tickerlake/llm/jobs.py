@@ -23,12 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+# Target shares of the mix: 1, 2 or 3 parts for each source. Sources that are not named follow at the end.
+SOURCE_WEIGHTS = {f"src{number}": 1 + number % 3 for number in range(20)}
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in an equal mix of all sources, measured in bytes of text."""
+    """Place of every document in a mix of the sources by SOURCE_WEIGHTS, measured in bytes of text."""
     documents = read_table(spark, folder, "documents").select(
         "doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
     )
-    return mix_sources(documents, source="source", key="doc_id", size="size", block_size=1 << 16)
+    return mix_sources(documents, "source", "doc_id", "size", SOURCE_WEIGHTS, block_size=1 << 16)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,19 @@ by ceil((k + 1) / w); one block goes out per time slot, always the one with the
 earliest deadline among those released. Every source then stays less than one
 block away from its share at every point of the mix.
 
-Shares are whole units of a cycle, so one cycle's schedule repeats for ever and
-a block's slot follows from its number alone: no task or driver walks through
-the blocks. When a source runs out, a new phase divides the mix among the rest.
+Shares are exact: whole units of a cycle whose schedule repeats for ever, so a
+block's slot follows from its number alone. Weights such as 2 to 1 have short
+cycles. The driver plans one cycle, or, if the cycle is longer than the mix, as
+many slots as there are blocks. When a source runs out, a new phase divides the
+mix among the rest.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +26,30 @@ from pyspark.sql import functions as F
 from tickerlake.llm.columns import pack, unpack
 from tickerlake.llm.numbering import running_totals
 
-SCHEDULE = (
-    "scheduled string, phase int, first_block long, end_block long, start long, units long, cycle long, "
-    "places array<long>"
-)
+PHASES = "scheduled string, phase int, first_block long, end_block long, start long, units long, cycle long"
+PLACES = "placed_source string, placed_phase int, number long, released long, due long, place_in_cycle long"
+# Larger numbers of slots than any mix has count as this many.
+ENDLESS = 1 << 61
+BROADCAST_PLACES = 200_000
 
 
-def cycle_places(units: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one cycle of sum(units) slots."""
+def whole_units(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """The smallest whole numbers in exactly the proportions of the weights as they are written (0.1 is a tenth)."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    units = {source: int(weight * scale) for source, weight in exact.items()}
+    common = math.gcd(*units.values())
+    return {source: number // common for source, number in units.items()}
+
+
+def cycle_places(units: list[int], slots: int | None = None) -> list[list[int]]:
+    """For each source, the slots of its blocks in one cycle of sum(units) slots, or in the first `slots` of it."""
     cycle = sum(units)
     waiting = [(0, source, 0) for source in range(len(units))]
     heapq.heapify(waiting)
     ready: list[tuple[int, int, int]] = []
     places: list[list[int]] = [[] for _ in units]
-    for slot in range(cycle):
+    for slot in range(cycle if slots is None else min(cycle, slots)):
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(block + 1) * cycle // units[source]), source, block))
@@ -46,35 +60,38 @@ def cycle_places(units: list[int]) -> list[list[int]]:
     return places
 
 
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], resolution: int) -> list[tuple]:
-    """Phases of each source (see SCHEDULE) that send out all its blocks.
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> tuple[list[tuple], list[tuple]]:
+    """Phases of each source (see PHASES) that send out all its blocks, and the places in their cycles (see PLACES).
 
     Sources without a positive weight share the mix equally once all others have run out.
     """
     done = dict.fromkeys(blocks, 0)
-    rows, start, phase = [], 0, 0
+    phases, planned, start, phase = [], [], 0, 0
     while left := sorted((s for s in blocks if done[s] < blocks[s]), key=lambda s: (s is not None, s)):
         active = [s for s in left if weights.get(s, 0) > 0]
-        share = {s: weights[s] for s in active} if active else dict.fromkeys(left, 1.0)
-        whole = sum(share.values())
-        units = {s: max(1, round(resolution * w / whole)) for s, w in share.items()}
+        units = whole_units({s: weights[s] for s in active} if active else dict.fromkeys(left, 1))
         cycle = sum(units.values())
-        places = dict(zip(units, cycle_places(list(units.values())), strict=True))
+        # By then a source has run out, as its last block is due.
+        slots = min(-(-(blocks[s] - done[s]) * cycle // number) for s, number in units.items())
+        places = dict(zip(units, cycle_places(list(units.values()), slots), strict=True))
 
-        def ends(source: str | None) -> int:
+        def ends(source: str | None) -> float:
             rounds, rest = divmod(blocks[source] - done[source] - 1, units[source])
-            return rounds * cycle + places[source][rest] + 1
+            return rounds * cycle + places[source][rest] + 1 if rest < len(places[source]) else math.inf
 
         length = min(ends(source) for source in units)
         rounds, rest = divmod(length, cycle)
-        for source in units:
-            sent = rounds * units[source] + sum(place < rest for place in places[source])
+        for source, number in units.items():
+            sent = rounds * number + sum(place < rest for place in places[source])
             if sent:
                 upto = done[source] + sent
-                rows.append((source, phase, done[source], upto, start, units[source], cycle, places[source]))
+                phases.append((source, phase, done[source], upto, start, min(number, ENDLESS), min(cycle, ENDLESS)))
+                for block, place in enumerate(places[source][:sent]):
+                    due = min(-(-(block + 1) * cycle // number), ENDLESS)
+                    planned.append((source, phase, block, block * cycle // number, due, place))
                 done[source] = upto
         start, phase = start + length, phase + 1
-    return rows
+    return phases, planned
 
 
 def mix_sources(
@@ -84,7 +101,6 @@ def mix_sources(
     size: str,
     weights: Mapping[str | None, float] | None = None,
     block_size: int = 1 << 20,
-    resolution: int = 1000,
     max_sources: int = 1000,
 ) -> DataFrame:
     """Add the place of every row in the mix: `slot`, then `place`, order it.
@@ -109,7 +125,11 @@ def mix_sources(
         raise ValueError(f"more than {max_sources} sources")
     blocks = {row.source: row.total // block_size + 1 for row in totals}
     wanted = dict.fromkeys(blocks, 1.0) if weights is None else weights
-    phases = rows.sparkSession.createDataFrame(schedule(blocks, wanted, resolution), SCHEDULE)
+    phases, planned = schedule(blocks, wanted)
+    places = rows.sparkSession.createDataFrame(planned, PLACES)
+    if len(planned) <= BROADCAST_PLACES:
+        places = F.broadcast(places)
+    phases = rows.sparkSession.createDataFrame(phases, PHASES)
     placed = running_totals(sized, "source", "key", "size", "place").withColumn(
         "block", F.floor(F.col("place") / F.lit(block_size)).cast("long")
     )
@@ -118,14 +138,18 @@ def mix_sources(
         & (F.col("block") >= F.col("first_block"))
         & (F.col("block") < F.col("end_block"))
     )
-    number = F.col("block") - F.col("first_block")
-    whole_cycles = F.expr("(block - first_block) div units") * F.col("cycle")
-    slots = placed.join(F.broadcast(phases), in_phase).select(
+    in_cycle = (
+        F.col("source").eqNullSafe(F.col("placed_source"))
+        & (F.col("phase") == F.col("placed_phase"))
+        & ((F.col("block") - F.col("first_block")) % F.col("units") == F.col("number"))
+    )
+    begin = F.col("start") + F.expr("(block - first_block) div units") * F.col("cycle")
+    slots = placed.join(F.broadcast(phases), in_phase).join(places, in_cycle).select(
         "row",
         "block",
         "place",
-        (F.col("start") + F.expr("(block - first_block) * cycle div units")).alias("release"),
-        (F.col("start") + F.expr("((block - first_block + 1) * cycle + units - 1) div units")).alias("deadline"),
-        (F.col("start") + whole_cycles + F.get("places", (number % F.col("units")).cast("int"))).alias("slot"),
+        (begin + F.col("released")).alias("release"),
+        (begin + F.col("due")).alias("deadline"),
+        (begin + F.col("place_in_cycle")).alias("slot"),
     )
     return unpack(slots, "block", "release", "deadline", "slot", "place")
