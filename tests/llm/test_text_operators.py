@@ -14,7 +14,7 @@ from tickerlake.llm.fingerprints import compare_edits, winnow
 from tickerlake.llm.language_id import identify_languages, train_network, cut_windows
 from tickerlake.llm.language_model import score_texts
 from tickerlake.llm.licenses import scan_licenses
-from tickerlake.llm.quality import score_quality, train_quality
+from tickerlake.llm.quality import learn_quality, score_quality, train_quality
 
 # Made-up texts: nulls, blanks, repeats, special tokens, combining marks and a long word.
 TEXTS = [None, "", "  ", "Hello  world!! it's", "a<|endoftext|>b", "é́x İ-­<", "aaaa" * 500, "x. y. x. y.", "x. y. x. y."]
@@ -84,6 +84,15 @@ def test_quality_learns_marks_and_scores_empty_texts(spark):
     assert scored[2].score == scored[3].score and 0 <= scored[2].score <= 1
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    start = "the cat sat on the mat and slept " * 700
+    ends = {1: "then it woke and ate its supper " * 300, 0: "WIN!! NOW!! $$$ *** " * 500}
+    rows = spark.createDataFrame([(n, start + ends[n % 2], n % 2) for n in range(80)], "id long, text string, good int")
+    scored = score_quality(rows, "text", learn_quality(rows, "text", "good", "id")).collect()
+    assert all(row.predicted == row.good for row in scored)
+    assert learn_quality(rows.limit(0), "text", "good", "id").score([""]).shape == (1,)
+
+
 def test_base_likelihood_is_the_smoothed_share_of_each_word(spark):
     rows = [(1, "a b A", True), (2, None, True), (3, "a zz", False)]
     found = {r.id: r for r in score_texts(spark.createDataFrame(rows, "id long, text string, use boolean"), "id", "text", "use").collect()}

@@ -9,6 +9,7 @@ probability, whose temperature is set on rows that the training did not see.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.storage import saved
 from tickerlake.llm.words import hash_words, mix
 
 WORD_BITS, DIMENSIONS = 16, 48
 PART_TEXTS = 100
+# The sample's texts are read in so many tasks, and the word table is summed in so many parts.
+SAMPLE_TASKS, TABLE_PARTS = 16, 64
 
 
 def _words(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -34,8 +38,8 @@ def index_vectors(seed: int = 11) -> np.ndarray:
     return ((cells == 0).astype(np.float32) - (cells == 1)).reshape(-1, DIMENSIONS)
 
 
-def word_vectors(texts, reach: int = 2) -> np.ndarray:
-    """Unit vectors of all word rows, from the company they keep in the texts."""
+def company(texts, reach: int = 2) -> np.ndarray:
+    """For each word row, the sum of the index vectors of the words that it stands beside in the texts."""
     words, bounds = _words(texts)
     index = index_vectors()
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -46,9 +50,14 @@ def word_vectors(texts, reach: int = 2) -> np.ndarray:
         for axis in range(DIMENSIONS):
             vectors[:, axis] += np.bincount(left, index[right, axis], len(index))
             vectors[:, axis] += np.bincount(right, index[left, axis], len(index))
-    for part in (vectors, index):
-        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-6)
-    vectors += index
+    return vectors
+
+
+def word_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors of all word rows, from the company they keep."""
+    index = index_vectors()
+    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    vectors += index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-6)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
@@ -82,11 +91,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(pool(texts, self.vectors)), -30, 30)))
 
 
-def train_quality(texts, labels: np.ndarray, hidden: int = 32, epochs: int = 40, seed: int = 7) -> QualityModel:
-    """Fit on texts and 0/1 labels; every fifth row only sets the temperature."""
+def train_quality(texts, labels: np.ndarray) -> QualityModel:
+    """Fit on texts and 0/1 labels."""
+    vectors = word_vectors(company(texts))
+    return fit_network(vectors, pool(texts, vectors), labels)
+
+
+def fit_network(
+    vectors: np.ndarray, pooled: np.ndarray, labels: np.ndarray, hidden: int = 32, epochs: int = 40, seed: int = 7
+) -> QualityModel:
+    """Fit on pooled texts and 0/1 labels; every fifth row only sets the temperature."""
     random = np.random.default_rng(seed)
-    vectors = word_vectors(texts)
-    pooled, labels = pool(texts, vectors), np.asarray(labels, np.float32)
+    labels = np.asarray(labels, np.float32)
     fitting = np.arange(len(labels)) % 5 != 4
     spread = pooled.std(axis=0) + 1e-3
     layers = [
@@ -122,24 +138,51 @@ def train_quality(texts, labels: np.ndarray, hidden: int = 32, epochs: int = 40,
     return model
 
 
-def learn_quality(
-    labelled: DataFrame, text: str, label: str, key: str, sample_rows: int = 6000, sample_chars: int = 20_000
-) -> QualityModel:
-    """Train on a random sample, fixed by a hash of the key, of at most sample_rows labelled texts.
+def learn_quality(labelled: DataFrame, text: str, label: str, key: str, sample_rows: int = 6000) -> QualityModel:
+    """Train on a random sample, fixed by a hash of the key, of about sample_rows labelled texts.
 
-    Only the sample comes to the driver, with at most sample_chars characters of
-    each text. Rows with a null text or label are left out; with none left, every text scores one half.
+    The texts are read whole, in Spark tasks; only the word table and one row of
+    numbers for each text come to the driver. Rows with a null text or label are
+    left out; with none left, every text scores one half.
     """
     rows = labelled.select(
         F.xxhash64(F.lit("sample"), f"`{key}`").alias("place"),
-        F.substring(f"`{text}`", 1, sample_chars).alias("text"),
+        F.col(f"`{text}`").alias("text"),
         F.col(f"`{label}`").cast("int").alias("label"),
     ).dropna()
     share = F.pmod("place", F.lit(1_000_000)) < 1e6 * sample_rows / max(1, labelled.select(label).dropna().count())
-    sample = rows.where(share).limit(sample_rows).toPandas().sort_values(["place", "text"])
-    if sample.empty:
-        sample = pd.DataFrame({"text": ["", ""], "label": [0, 1]})
-    return train_quality(sample["text"].tolist(), sample["label"].to_numpy())
+    sample = saved(rows.where(share).repartition(SAMPLE_TASKS, "place"))
+
+    def sum_company(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((1 << WORD_BITS, DIMENSIONS), np.float32)
+        for frame in frames:
+            for at in range(0, len(frame), PART_TEXTS):
+                sums += company(frame["text"].iloc[at : at + PART_TEXTS])
+        yield pd.DataFrame({"part": range(TABLE_PARTS), "sums": [part.tobytes() for part in np.split(sums, TABLE_PARTS)]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part, np.float32) for part in rows["sums"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "sums": [total.tobytes()]})
+
+    table = "part long, sums binary"
+    sums = sample.select("text").mapInPandas(sum_company, table).groupBy("part").applyInPandas(add_up, table).toPandas()
+    if sums.empty:
+        return train_quality(["", ""], np.array([0, 1]))
+    vectors = word_vectors(np.frombuffer(b"".join(sums.sort_values("part")["sums"]), np.float32).reshape(-1, DIMENSIONS))
+    sent = labelled.sparkSession.sparkContext.broadcast(vectors)
+
+    def pool_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), PART_TEXTS):
+                part = frame.iloc[at : at + PART_TEXTS]
+                yield part[["place", "label"]].assign(pooled=[row.tobytes() for row in pool(part["text"], sent.value)])
+
+    found = sample.mapInPandas(pool_texts, "place long, label int, pooled binary").toPandas()
+    if found.empty:
+        return train_quality(["", ""], np.array([0, 1]))
+    found = found.sort_values(["place", "label", "pooled"])
+    pooled = np.frombuffer(b"".join(found["pooled"]), np.float32).reshape(len(found), -1)
+    return fit_network(vectors, pooled, found["label"].to_numpy())
 
 
 def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
