@@ -117,6 +117,16 @@ def test_embeddings_find_nearly_all_links(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903))
 
 
+def test_embeddings_of_every_length_are_searched(spark):
+    draw = np.random.default_rng(6)
+    vectors = [draw.normal(size=size).tolist() for size in [16] * 520 + [24] * 510 + [3]]
+    near = [[x * (1 + 1e-3 * (-1) ** place) for place, x in enumerate(v)] for v in vectors]
+    rows = spark.createDataFrame([(n, v, 1) for n, v in enumerate(vectors + near)], "id long, v array<double>, label int")
+    found = {r.id: r for r in near_embeddings(rows, "id", "v", "label").collect()}
+    assert len(found) == 2 * len(vectors)
+    assert all(found[n].n_links == 1 and found[n + len(vectors)].component_id == n for n in range(len(vectors)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     roots = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())

@@ -116,10 +116,11 @@ def near_embeddings(
     precision, is at least `least`. n_links counts the other vectors linked to a
     row, component_id is the smallest key that a chain of links reaches, and kept
     marks the row that stands for its component. Rows whose label or vector is
-    null, or whose vector is zero, holds a null or non-finite value or has
-    another length than most, link with nothing. Keys are unique bigints.
-    The rotation is learned on a sample of at most sample_rows vectors; all rows
-    are indexed and searched. Columns of the added names are replaced.
+    null, or whose vector is zero or holds a null or non-finite value, link with
+    nothing, and vectors of different lengths do not link. Keys are unique bigints.
+    Each length has a rotation of its own; all are learned on a sample of about
+    sample_rows vectors together, and all rows are indexed and searched. Up to
+    BLOCK vectors of a length are all compared with each other. Columns of the added names are replaced.
     """
     spark = rows.sparkSession
     given = rows.select(
@@ -129,11 +130,10 @@ def near_embeddings(
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = given.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
+    lengths = dict(usable.groupBy(F.size("vector").alias("length")).count().collect())
+    if not lengths:
         alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col(f"`{key}`").cast("long"), "kept": F.lit(True)}
         return unpack(pack(rows, **alone), *alone)
-    usable = usable.where(F.size("vector") == lengths.length)
 
     # Equal vectors are one vector with a number of copies.
     same = [F.xxhash64("label", "vector").alias("same"), F.xxhash64("vector", "label").alias("check")]
@@ -142,23 +142,37 @@ def near_embeddings(
     copies = marked.join(first, ["same", "check"]).select("id", "first", "copies")
     distinct = usable.join(first.select(F.col("first").alias("id"), "copies"), "id")
 
-    share = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < 1e6 * sample_rows / lengths["count"]
-    sample = distinct.where(share).select("vector").limit(sample_rows).toPandas()["vector"]
-    sample = np.stack(sample.to_numpy()) if len(sample) else np.eye(lengths.length)
-    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    model = spark.sparkContext.broadcast(learn_rotations(sample, CHUNK_BITS * TABLES))
+    each = sample_rows / len(lengths)
+    shares = spark.createDataFrame([(length, 1e6 * each / count) for length, count in lengths.items()], "length int, share double")
+    sample = (
+        distinct.join(F.broadcast(shares), F.size("vector") == F.col("length"))
+        .where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < F.col("share"))
+        .select("length", "vector")
+        .toPandas()
+    )
+    sampled = dict(list(sample.groupby("length")["vector"]))
+    rotations = {}
+    for length, count in lengths.items():
+        if count <= BLOCK:  # equal codes for all
+            rotations[length] = np.zeros(length), np.zeros((length, CHUNK_BITS * TABLES))
+            continue
+        vectors = np.stack(sampled[length].to_numpy()) if length in sampled else np.eye(length)
+        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        rotations[length] = learn_rotations(vectors, CHUNK_BITS * TABLES)
+    model = spark.sparkContext.broadcast(rotations)
 
     def index(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            if len(part):
-                vectors = np.stack(part["vector"].to_numpy())
+            for length, alike in part.groupby("length"):
+                vectors = np.stack(alike["vector"].to_numpy())
                 vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                yield part.assign(chunks=list(hamming_chunks(vectors, *model.value)))
+                yield alike.assign(chunks=list(hamming_chunks(vectors, *model.value[length])))
 
-    labelled = distinct.select("id", "vector", F.xxhash64("label").alias("label"), "copies")
-    coded = saved(labelled.mapInPandas(index, "id long, vector array<double>, label long, copies long, chunks array<long>"))
+    labelled = distinct.select("id", F.size("vector").alias("length"), "vector", F.xxhash64("label").alias("label"), "copies")
+    columns = "id long, length int, vector array<double>, label long, copies long, chunks array<long>"
+    coded = saved(labelled.mapInPandas(index, columns))
     entries = coded.select("*", F.posexplode("chunks").alias("table", "chunk")).withColumn(
-        "bucket", F.xxhash64("label", "table", "chunk")
+        "bucket", F.xxhash64("label", "length", "table", "chunk")
     )
     sizes = saved(
         entries.groupBy("bucket").count().where("count > 1").withColumn("blocks", F.expr(f"(count - 1) div {BLOCK} + 1"))
@@ -171,9 +185,9 @@ def near_embeddings(
         .withColumn("block_a", F.least("block", "other"))
         .withColumn("block_b", F.greatest("block", "other"))
         .withColumn("task", F.pmod(F.xxhash64("bucket", "block_a", "block_b"), F.lit(tasks)))
-        .select("task", "bucket", "table", "block", "block_a", "block_b", "id", "copies", "chunks", "vector")
+        .select("task", "length", "bucket", "table", "block", "block_a", "block_b", "id", "copies", "chunks", "vector")
     )
-    found = saved(dealt.groupBy("task").applyInPandas(_search(least), "id long, links long, root long"))
+    found = saved(dealt.groupBy("task", "length").applyInPandas(_search(least), "id long, links long, root long"))
 
     links = found.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root").union(copies.select("id", "first")), "id", "root")
