@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.bpe import encode_texts
-from tickerlake.llm.jobs import read_table, word_vocabulary
+from tickerlake.llm.jobs import held_out, read_table, word_vocabulary
 from tickerlake.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.quality import learn_quality, score_quality
 from tickerlake.llm.shingle_join import near_duplicates
 from tickerlake.llm.storage import saved
 
+CLEAN_SHARE = 0.999
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the labelled ones teach; texts without letters go."""
-    network = learn_languages(docs, "text", "lang", "doc_id")
-    return identify_languages(docs, "text", network).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Keep documents written in a language that the labelled ones teach.
+
+    Texts without letters go, and those that the network is less sure of than of
+    nearly all clean documents (CLEAN_SHARE) that it has not learned from.
+    """
+    apart = F.coalesce(held_out("doc_id", 10, 3), F.lit(False))
+    network = learn_languages(docs.where(~apart), "text", "lang", "doc_id")
+    clean = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+    unseen = docs.where(apart & F.col("lang").isNotNull()).join(clean, "doc_id", "left_semi")
+    sure = identify_languages(unseen, "text", network).where("lang_pred = lang")
+    least = sure.agg(F.percentile_approx("score", 1 - CLEAN_SHARE, 10_000)).first()[0] or 0.0
+    named = identify_languages(docs, "text", network)
+    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,3 +11,14 @@ def test_the_mix_keeps_rows_without_an_id_and_repeated_ones(spark):
     rows = [(None, "no id", "a"), (None, "no id", None), (1, "one", "a"), (1, "one", "a"), (1, "other", "b"), (2, None, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert Counter(map(tuple, corpus_pipeline.mixed(spark, docs, "").collect())) == Counter(rows)
+
+
+def test_texts_in_a_language_that_was_not_learned_go(spark, scratch):
+    words = {"aa": "anna ala maja lana ", "bb": "böß zürn köln grün "}
+    rows = [(n, words[lang] * (8 + n % 9), lang) for n, lang in enumerate(["aa", "bb"] * 200)]
+    spark.createDataFrame([(n, 1) for n, *_ in rows], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    strange = [(1000, "漢字仮名交文 " * 20, None), (1001, "12 34 !? x 56 -- 78 " * 9, None), (1002, "123", None)]
+    docs = spark.createDataFrame(rows + strange, "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.known_languages(spark, docs, scratch).collect()}
+    assert len(kept & set(range(400))) >= 396
+    assert not kept & {1000, 1001, 1002}
