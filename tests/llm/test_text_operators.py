@@ -13,7 +13,7 @@ from tickerlake.llm.bpe import decode_tokens, encode_texts
 from tickerlake.llm.fingerprints import compare_edits, winnow
 from tickerlake.llm.language_id import identify_languages, train_network, cut_windows
 from tickerlake.llm.language_model import score_texts
-from tickerlake.llm.licenses import scan_licenses
+from tickerlake.llm.licenses import TEMPLATES, scan_licenses
 from tickerlake.llm.quality import learn_quality, score_quality, train_quality
 
 # Made-up texts: nulls, blanks, repeats, special tokens, combining marks and a long word.
@@ -121,3 +121,20 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     found = {r.path: (r.license, r.origin) for r in scan_licenses(spark.createDataFrame(files + filler, "path string, text string"), "path", "text").collect()}
     assert found["a/LICENSE"] == ("MIT", "text") and found["a/b/x.txt"] == ("MIT", "directory")
     assert found["a/b/c/d/y"] == ("Apache-2.0", "directory") and found["z/q"] == found[None] == (None, None)
+
+
+def test_licence_texts_and_wrapped_headers_are_recognised(spark):
+    def template(name):
+        return (TEMPLATES / f"{name}.txt").read_text("utf-8")
+
+    files, want = [("none/x.c", "int main() { return 0; }\n// no licence here")], {"none/x.c": None}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "GPL-2.0", "Apache-2.0", "LGPL-3.0"):
+        files += [(f"{name}/LICENSE", "Copyright (c) 2020 Some Author\n\n" + template(f"{name}.text")), (f"{name}/src/x.c", "int x;")]
+        want |= {f"{name}/LICENSE": name, f"{name}/src/x.c": name}
+    for name in ("Apache-2.0", "GPL-3.0", "GPL-2.0", "AGPL-3.0", "LGPL-3.0", "CC-BY-SA-4.0"):
+        words = template(f"{name}.header").split()
+        lines = [" * " + " ".join(words[at : at + 5]) for at in range(0, len(words), 5)]
+        files.append((f"headers/{name}.c", "/*\n" + "\n".join(lines) + "\n */\nint x;"))
+        want[f"headers/{name}.c"] = name
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"), "path", "text").collect()
+    assert {row.path: row.license for row in found} == want

@@ -3,8 +3,11 @@
 Each line of a text is compared with the notices of known licences by the cosine
 of their TF-IDF vectors. Word frequencies come from all lines of all files. A
 line can only reach the threshold if it holds one of a notice's weighty words,
-so nearly all lines drop out before any vector is built. Everything is built
-from Spark's own functions.
+so nearly all lines drop out before any vector is built.
+
+Whole licence texts and standard file headers are found by their runs of three
+words, wherever they stand in a file and however they are wrapped or commented.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,10 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "MIT": "Released under the MIT License.",
 }
+# Licence texts, their opening passages and file headers, named <license>.<kind>.txt.
+TEMPLATES = Path(__file__).with_name("license_texts")
+# Every template has one of these words several times.
+LEGAL = r"(?i)licen[sc]e|redistribution"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 
@@ -33,13 +41,58 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])"), lambda word: word != "")
 
 
+def _runs(text: Column) -> Column:
+    """The distinct runs of three words of a text."""
+
+    def runs(words: Column) -> Column:
+        found = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2)))
+        return F.slice(found, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+
+    # As the element of an array, the words are split once and not again for every run.
+    return F.array_distinct(F.flatten(F.transform(F.array(_words(text)), runs)))
+
+
+def find_templates(texts: DataFrame, least: float) -> DataFrame:
+    """(file, license, share) of the files (file, text) that hold at least this share of a template's runs of words.
+
+    Of templates that are about as complete, the one with the most runs counts:
+    a licence with a further clause also holds the shorter one.
+    """
+    spark = texts.sparkSession
+    known = [(path.name, path.name.rsplit(".", 2)[0], path.read_text("utf-8")) for path in sorted(TEMPLATES.glob("*.txt"))]
+    templates = spark.createDataFrame(known, "template string, license string, text string")
+    runs = templates.select("template", "license", F.explode(_runs(F.col("text"))).alias("run"))
+    sizes = templates.select(F.col("template").alias("sized"), F.size(_runs(F.col("text"))).alias("size"))
+    return (
+        texts.where(F.col("text").rlike(LEGAL))
+        .select("file", F.explode(_runs(F.col("text"))).alias("run"))
+        .distinct()
+        .join(F.broadcast(runs), "run")
+        .groupBy("file", "template", "license")
+        .agg(F.count("*").alias("met"))
+        .join(F.broadcast(sizes), F.col("template") == F.col("sized"))
+        .withColumn("share", F.round(F.col("met") / F.col("size"), 9))
+        .where(F.col("share") >= least)
+        .groupBy("file")
+        .agg(F.min(F.struct(-F.round("share", 1), -F.col("met"), "license", "share")).alias("best"))
+        .select("file", F.col("best.license").alias("license"), F.col("best.share").alias("share"))
+    )
+
+
 def scan_licenses(
-    files: DataFrame, path: str, text: str, notices: Mapping[str, str] = NOTICES, least: float = 0.8
+    files: DataFrame,
+    path: str,
+    text: str,
+    notices: Mapping[str, str] = NOTICES,
+    least: float = 0.8,
+    least_share: float = 0.9,
 ) -> DataFrame:
     """(path, license, cosine, origin) of every file, one row per row of `files`.
 
-    origin is `text` when a line of the file itself is alike enough to a notice
-    (the best one; on ties the first name), `directory` when the licence comes
+    origin is `text` when the file itself holds a licence text or header, or else
+    a line that is alike enough to a notice (the best one; on ties the first
+    name). cosine is then the line's, or the share of the licence text or header
+    that was found. origin is `directory` when the licence comes
     from the licence file (LICENSE, COPYING, NOTICE) of the nearest directory
     above, and null when there is neither. Paths are separated by `/`. Null or
     empty texts hold no notice, and a null path inherits nothing.
@@ -98,7 +151,14 @@ def scan_licenses(
     named = given.select(
         "path", F.xxhash64("path").alias("file_id"), F.regexp_replace("path", "/?[^/]*$", "").alias("directory")
     )
-    own = named.join(stated, F.col("file_id") == F.col("file"), "left")
+    whole = find_templates(given.select(F.xxhash64("path").alias("file"), "text"), least_share)
+    held = whole.select(F.col("file").alias("holder"), F.col("license").alias("held"), "share")
+    own = (
+        named.join(stated, F.col("file_id") == F.col("file"), "left")
+        .join(held, F.col("file_id") == F.col("holder"), "left")
+        .withColumn("stated", F.coalesce("held", "stated"))
+        .withColumn("cosine", F.coalesce("share", "cosine"))
+    )
     granted = (
         own.where(F.col("path").rlike(LICENCE_FILE) & F.col("stated").isNotNull())
         .groupBy(F.col("directory").alias("above"))
