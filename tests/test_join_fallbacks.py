@@ -23,9 +23,10 @@ def test_results_do_not_depend_on_the_broadcast_limit(spark, data_dir):
         shuffled = jobs.enriched_bars(spark, folder)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
-        # The bars are shuffled by ticker once (for the windows); the join only shuffles the listings.
+        # By ticker alone, the bars are shuffled once (for the windows), the listings once (for the join)
+        # and the short list of price files once (to rank them).
         by_symbol = re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)
-        assert len(by_symbol) == 2
+        assert len(by_symbol) == 3
         assert not diff_rows(shuffled.collect(), expected)
     finally:
         spark.conf.unset(BROADCAST_LIMIT_CONF)

@@ -9,6 +9,7 @@ import pytest
 
 from tickerlake import jobs
 from tickerlake import reference_sql as R
+from tickerlake.analysis import reference_sql as A
 
 from .compare import diff_rows
 
@@ -48,6 +49,12 @@ CASES = {
     "ordered_sample": R.ORDERED_SAMPLE_SQL,
     "price_jump_report": R.PRICE_JUMPS_SQL,
     "enriched_parquet_write": R.PARTITION_ROWS_SQL,
+    "correlated_peers": A.CORRELATED_PEERS_SQL,
+    "bars_version_history": A.BAR_VERSIONS_SQL,
+    "ma_crossover_backtest": A.CROSSOVER_TRADES_SQL,
+    "ticker_risk_report": A.RISK_REPORT_SQL,
+    "exchange_daily_index": A.EXCHANGE_INDEX_SQL,
+    "monthly_bars": A.MONTHLY_BARS_SQL,
 }
 
 

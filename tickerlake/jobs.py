@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import plans, sinks, sources
+from . import analysis, plans, sinks, sources
 from .operators import (
     attach_listings as _attach,
     consolidate_bars,
@@ -131,6 +131,12 @@ def restated_history_diff(spark: SparkSession, folder: str) -> DataFrame:
     return restated_bars(sources.ingest_bars(t), t.deliveries)
 
 
+def bars_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every bar with the deliveries that started and replaced it, stored and read back."""
+    history = plans.write_history(spark, _tables(spark, folder), new_scratch_dir(spark, "history"))
+    return history.select(*plans.VERSION_COLUMNS)
+
+
 def duplicate_bar_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker-dates held by several lines of one delivery, and whether those lines disagree."""
     return duplicate_bars(sources.ingest_bars(_tables(spark, folder)))
@@ -182,6 +188,34 @@ def gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return plans.gap_report(_consolidated(spark, folder))
 
 
+# -- market analysis --------------------------------------------------------
+
+
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged bars rolled up by calendar month."""
+    return analysis.period_bars(_consolidated(spark, folder))
+
+
+def ma_crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade of holding a ticker while its 20-row average is above its 50-row average."""
+    return analysis.crossover_trades(_consolidated(spark, folder))
+
+
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's five peers with the most similar daily returns."""
+    return analysis.correlated_peers(with_return(_consolidated(spark, folder), "adj_close"))
+
+
+def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Total return, greatest drawdown and beta of every ticker."""
+    return analysis.risk_report(with_return(_consolidated(spark, folder), "adj_close"))
+
+
+def exchange_daily_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily equal-weight index and breadth of each listing exchange."""
+    return analysis.exchange_index(with_return(_consolidated(spark, folder), "adj_close"), _listings(spark, folder))
+
+
 # -- listings join and reports ----------------------------------------------
 
 

@@ -1,6 +1,7 @@
 """DataFrame operators: consolidation, indicators and the listing join."""
 
 from .consolidate import (
+    bar_versions,
     bars_per_delivery,
     consolidate_bars,
     dated_bars_per_delivery,
@@ -21,6 +22,7 @@ from .indicators import (
 
 __all__ = [
     "attach_listings",
+    "bar_versions",
     "bars_per_delivery",
     "consolidate_bars",
     "dated_bars_per_delivery",

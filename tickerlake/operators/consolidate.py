@@ -46,6 +46,13 @@ def _file_places(tables: Deliveries) -> DataFrame:
     )
 
 
+def _with_age(bars: DataFrame, tables: Deliveries) -> DataFrame:
+    """Add `age`, one number that grows with delivery, file name and line among the bars of a ticker."""
+    places = broadcast_if_bounded(_file_places(tables), tables.files.count(), 96, broadcast_limit_bytes(bars.sparkSession))
+    age = F.shiftleft("file_place", 32) + F.col("line_no")
+    return bars.join(places, ["drop_id", "file_name"]).withColumn("age", age)
+
+
 def consolidate_bars(bars: DataFrame, tables: Deliveries) -> DataFrame:
     """One row per (symbol, date) from the latest delivery holding it.
 
@@ -53,11 +60,8 @@ def consolidate_bars(bars: DataFrame, tables: Deliveries) -> DataFrame:
     prices, volume) and comes from files of `tables`; the result keeps the bar
     columns and the `drop_id` it was taken from. A NULL date is one date.
     """
-    places = broadcast_if_bounded(_file_places(tables), tables.files.count(), 96, broadcast_limit_bytes(bars.sparkSession))
-    age = F.shiftleft("file_place", 32) + F.col("line_no")
     return (
-        bars.join(places, ["drop_id", "file_name"])
-        .withColumn("age", age)
+        _with_age(bars, tables)
         .groupBy("symbol", "date")
         .agg(*[F.max_by(c, "age").alias(c) for c in (*VALUE_COLUMNS, "drop_id")])
         .select(*CONSOLIDATED_COLUMNS)
@@ -135,3 +139,29 @@ def latest_bars(dated: DataFrame) -> DataFrame:
         .select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_w.drop_id").alias("drop_id"))
         .select(*CONSOLIDATED_COLUMNS)
     )
+
+
+def bar_versions(bars: DataFrame, tables: Deliveries) -> DataFrame:
+    """Every version of every (symbol, date), numbered from 1 in delivery order.
+
+    A delivery starts a version when it is the first to hold the bar or when any
+    value differs from the version before (NULL equals NULL), also if an earlier
+    value returns. `from_drop_id` starts the version, `to_drop_id` the next one;
+    it is NULL for the current version. A NULL date is one date.
+
+    Each delivery's own bar is chosen by a hash aggregate; the window then holds
+    one row per delivery of a single bar.
+    """
+    delivered = (
+        _with_age(bars, tables)
+        .groupBy("symbol", "date", "drop_id")
+        .agg(*[F.max_by(c, "age").alias(c) for c in VALUE_COLUMNS], F.max("age").alias("age"))
+    )
+    in_order = Window.partitionBy("symbol", "date").orderBy("age")
+    values = F.struct(*VALUE_COLUMNS)
+    return (
+        delivered.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        .where("changed")
+        .withColumns({"version": F.row_number().over(in_order), "to_drop_id": F.lead("drop_id").over(in_order)})
+        .select("symbol", "date", "version", *VALUE_COLUMNS, F.col("drop_id").alias("from_drop_id"), "to_drop_id")
+    )

@@ -1,5 +1,6 @@
 """Reports, SQL and the batch jobs built from the sources and operators."""
 
+from .history import VERSION_COLUMNS, bars_as_of, extend_history, read_history, write_history
 from .pipeline import (
     DailyRun,
     append_indicators,
@@ -30,6 +31,7 @@ from .reports import (
     volatility_top_k,
 )
 from .sql import ORDERED_SAMPLE_SQL, SYMBOL_SUMMARY_SQL, VIEW_NAME, SqlReports, register_view, sql_reports
+from .withdrawal import withdraw_delivery
 
 __all__ = [
     "DailyRun",
@@ -39,11 +41,14 @@ __all__ = [
     "ORDERED_SAMPLE_SQL",
     "SYMBOL_SUMMARY_SQL",
     "SqlReports",
+    "VERSION_COLUMNS",
     "VIEW_NAME",
     "approx_symbol_count",
+    "bars_as_of",
     "dataset_profile",
     "duplicate_listings",
     "enriched_result",
+    "extend_history",
     "file_quality_report",
     "gap_report",
     "late_deliveries",
@@ -52,6 +57,7 @@ __all__ = [
     "listings_without_bars",
     "ordered_sample",
     "price_jumps",
+    "read_history",
     "refresh_partitions",
     "register_view",
     "run_daily_job",
@@ -64,4 +70,6 @@ __all__ = [
     "upsert_delivery",
     "validate_run_inputs",
     "volatility_top_k",
+    "withdraw_delivery",
+    "write_history",
 ]

@@ -5,20 +5,21 @@ them, merges deliveries into one series per ticker, adds indicators,
 attaches listings, publishes the result partitioned by ticker and reports
 from what was published.
 
-Order of work, chosen so that a failed check never touches earlier output:
+Order of work, chosen so that a failure never touches earlier output:
 
 1. listings check (symbol column, at least one row) -- one small job;
 2. every delivery holds a price file and every header is usable -- jobs
    over the file listing and the header lines only;
-3. one pass over the price lines counts data rows and untypeable lines;
-   any untypeable line, or no row at all, stops the run here;
-4. the single write job: merge, indicators, listing join, partitioned write;
+3. a count of the data lines, which reads no text; without any the run stops;
+4. the single write job: typing, merge, indicators, listing join, partitioned
+   write. Text that cannot be typed fails it. Spark puts the new partitions in
+   place only after every task has succeeded, and then the tickers that are gone
+   are moved aside;
 5. reports and counts are read back from the written output, so the
    price lines are not scanned again.
 
-A run stopped during step 4 leaves partial output; running it again
-replaces everything under the path, so the output is always that of one
-clean run.
+A run stopped while the partitions are put in place leaves whole old and whole
+new ones; running it again finishes the switch.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,9 +45,9 @@ from ..schema import (
     indicator_columns,
 )
 from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
-from ..sinks.parquet import read_partitioned, read_table, replace_partitions, save_table, write_partitioned
+from ..sinks.parquet import publish_partitioned, read_partitioned, read_table, replace_partitions, save_table
 from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
-from ..sources.files import price_files, raise_problems, require_price_files
+from ..sources.files import data_lines, price_files, raise_problems, require_price_files
 from ..sources.headers import file_headers, require_valid_headers
 from ..sources.listings import ingest_listings
 from ..sources.tables import Deliveries
@@ -66,6 +67,24 @@ class DailyRun:
     ingested_rows: int
 
 
+def require_typed_lines(tables: Deliveries, headers: DataFrame) -> None:
+    """Stop with an error that names some of the price lines with unusable field text, if there are any."""
+    _, bad = count_ingest(tables, headers)
+    if bad:
+        shown = "; ".join(
+            f"{r.file_name} (delivery {r.drop_id}) line {r.line_no}: {r.line}" for r in first_bad_lines(tables, headers)
+        )
+        raise RuntimeError(f"{bad} price lines hold unparsable field text, for example {shown}")
+
+
+def require_data_lines(tables: Deliveries) -> int:
+    """How many bars the price files hold, one a data line; none at all is an error."""
+    rows = data_lines(tables).count()
+    if rows == 0:
+        raise RuntimeError("the enriched result has no rows; nothing is written")
+    return rows
+
+
 def validate_run_inputs(tables: Deliveries, raw_listings: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """All checks that must pass before anything is written.
 
@@ -75,15 +94,8 @@ def validate_run_inputs(tables: Deliveries, raw_listings: DataFrame) -> tuple[Da
     """
     listings = ingest_listings(raw_listings)
     headers = checked_headers(tables)
-    rows, bad = count_ingest(tables, headers)
-    if bad:
-        shown = "; ".join(
-            f"{r.file_name} (delivery {r.drop_id}) line {r.line_no}: {r.line}" for r in first_bad_lines(tables, headers)
-        )
-        raise RuntimeError(f"{bad} price lines hold unparsable field text, for example {shown}")
-    if rows == 0:
-        raise RuntimeError("the enriched result has no rows; nothing is written")
-    return listings, headers, rows
+    require_typed_lines(tables, headers)
+    return listings, headers, require_data_lines(tables)
 
 
 def enriched_result(
@@ -107,12 +119,22 @@ def run_daily_job(
     ma_windows: Iterable[int] = DEFAULT_MA_WINDOWS,
     vol_window: int = DEFAULT_VOL_WINDOW,
 ) -> DailyRun:
-    """Validate, compute and overwrite the symbol-partitioned Parquet output, then report from it."""
+    """Check, compute and replace the symbol-partitioned Parquet output, then report from it.
+
+    The earlier output stays readable until the new one is written, and for good if that fails.
+    """
     ma_windows = tuple(ma_windows)
-    listings, headers, rows = validate_run_inputs(tables, raw_listings)
+    listings = ingest_listings(raw_listings)
+    headers = checked_headers(tables)
+    rows = require_data_lines(tables)
     enriched = enriched_result(tables, listings, ma_windows, vol_window, headers=headers)
-    write_partitioned(enriched, output_path)
-    output = read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
+    try:
+        publish_partitioned(enriched, output_path)
+    except Exception:
+        # If unusable text failed the job, its lines make the better message.
+        require_typed_lines(tables, headers)
+        raise
+    output = read_partitioned(spark, output_path, output_schema(listings, ma_windows, vol_window))
     return DailyRun(output, sql_reports(output, ma_windows, vol_window), rows)
 
 
@@ -134,7 +156,7 @@ def run_daily_table_job(
     return DailyRun(output, sql_reports(output, ma_windows, vol_window), rows)
 
 
-def _output_schema(listings: DataFrame, ma_windows, vol_window) -> T.StructType:
+def output_schema(listings: DataFrame, ma_windows, vol_window) -> T.StructType:
     """The enriched schema, without listing columns the listings do not carry."""
     full = enriched_schema(ma_windows, vol_window)
     absent = set(LISTING_ATTRIBUTE_COLUMNS) - set(listings.columns)
@@ -158,6 +180,31 @@ def _restrict_to_symbols(tables: Deliveries, symbols: DataFrame, bound: int) ->
     return Deliveries(tables.deliveries, files, lines)
 
 
+def delivery_named(deliveries: DataFrame, drop_id: int) -> Row:
+    """The row of one delivery; an unknown one is an error."""
+    found = deliveries.where(F.col("drop_id") == drop_id).first()
+    if found is None:
+        raise RuntimeError(f"the tables hold no delivery {drop_id}")
+    return found
+
+
+def ingest_touched(tables: Deliveries, drop_id: int, source: Deliveries) -> tuple[DataFrame, Deliveries]:
+    """Bars that `source` holds of the tickers that a delivery of `tables` has price files for.
+
+    Also returns the part of `source` they come from. Headers and field texts
+    are checked first, so that an unusable file stops the caller before it writes.
+    """
+    delivery_named(tables.deliveries, drop_id)
+    files = price_files(tables.only([drop_id]).files)
+    part = _restrict_to_symbols(source, files.select("symbol").distinct(), files.count())
+    headers = cut_lineage(file_headers(part), "headers")
+    require_valid_headers(headers)
+    _, bad = count_ingest(part, headers)
+    if bad:
+        raise RuntimeError(f"{bad} price lines of the touched tickers hold unparsable field text")
+    return ingest_bars(part, headers=headers), part
+
+
 def refresh_partitions(
     spark: SparkSession,
     tables: Deliveries,
@@ -176,20 +223,12 @@ def refresh_partitions(
     """
     ma_windows = tuple(ma_windows)
     listings = ingest_listings(raw_listings)
-    new = tables.only([drop_id])
-    require_price_files(new)
-    new_files = price_files(new.files)
-    touched = new_files.select("symbol").distinct()
-    part = _restrict_to_symbols(tables, touched, new_files.count())
-    headers = cut_lineage(file_headers(part), "headers")
-    require_valid_headers(headers)
-    _, bad = count_ingest(part, headers)
-    if bad:
-        raise RuntimeError(f"{bad} price lines of the touched tickers hold unparsable field text")
-    bars = consolidate_bars(ingest_bars(part, headers=headers), part)
+    require_price_files(tables.only([drop_id]))
+    touched, part = ingest_touched(tables, drop_id, tables)
+    bars = consolidate_bars(touched, part)
     enriched = enrich_bars(bars, listings, ma_windows, vol_window)
     replace_partitions(enriched, output_path)
-    return read_partitioned(spark, output_path, _output_schema(listings, ma_windows, vol_window))
+    return read_partitioned(spark, output_path, output_schema(listings, ma_windows, vol_window))
 
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ pos AS (
 )"""
 
 # Every data line typed by its file's header.
-_INGEST = f"""{_FILE_POSITIONS},
+TYPED_BARS = f"""{_FILE_POSITIONS},
 ingest AS (
   SELECT l.drop_id, l.file_name, l.line_no, p.symbol,
          CAST(nullif(string_split(l.line, ',')[p.p_date], '') AS DATE) AS date,
@@ -48,7 +48,7 @@ ingest AS (
 )"""
 
 # One bar per (symbol, date) from the latest delivery, then file name, then line.
-_CONSOLIDATED = f"""{_INGEST},
+CONSOLIDATED_BARS = f"""{TYPED_BARS},
 ranked AS (
   SELECT i.*, row_number() OVER (
            PARTITION BY i.symbol, i.date
@@ -67,7 +67,7 @@ lst AS (
   FROM listings
 )"""
 
-_INDICATORS = f"""{_CONSOLIDATED},
+_INDICATORS = f"""{CONSOLIDATED_BARS},
 ret AS (
   SELECT b.*, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST), 0) - 1 AS return_1d
   FROM bars b
@@ -87,9 +87,9 @@ enriched AS (
   FROM ind i LEFT JOIN lst l ON l.symbol = i.symbol
 )"""
 
-INGESTED_BARS_SQL = f"WITH {_INGEST} SELECT * FROM ingest"
+INGESTED_BARS_SQL = f"WITH {TYPED_BARS} SELECT * FROM ingest"
 
-CONSOLIDATED_BARS_SQL = f"WITH {_CONSOLIDATED} SELECT * FROM bars"
+CONSOLIDATED_BARS_SQL = f"WITH {CONSOLIDATED_BARS} SELECT * FROM bars"
 
 INGESTED_LISTINGS_SQL = f"WITH {_LISTINGS} SELECT * FROM lst"
 
@@ -99,7 +99,7 @@ DAILY_RETURN_SQL = f"WITH {_INDICATORS} SELECT symbol, date, close, return_1d FR
 
 ENRICHED_BARS_SQL = f"WITH {_INDICATORS} SELECT * FROM enriched"
 
-ATTACHED_LISTINGS_SQL = f"""WITH {_CONSOLIDATED},{_LISTINGS}
+ATTACHED_LISTINGS_SQL = f"""WITH {CONSOLIDATED_BARS},{_LISTINGS}
 SELECT b.symbol, b.date, b.open, b.high, b.low, b.close, b.adj_close, b.volume,
        l.security_name, l.listing_exchange, l.market_category, l.is_etf, l.round_lot_size,
        l.test_issue, l.financial_status, l.cqs_symbol, l.nasdaq_symbol, l.nextshares
@@ -148,12 +148,12 @@ FROM deliveries a JOIN deliveries b
 WHERE a.arrived_at IS NOT NULL
 GROUP BY a.drop_id, a.drop_date, a.arrived_at"""
 
-UNLISTED_SYMBOLS_SQL = f"""WITH {_CONSOLIDATED},{_LISTINGS}
+UNLISTED_SYMBOLS_SQL = f"""WITH {CONSOLIDATED_BARS},{_LISTINGS}
 SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
 FROM bars WHERE symbol NOT IN (SELECT symbol FROM lst WHERE symbol IS NOT NULL)
 GROUP BY symbol"""
 
-LISTINGS_WITHOUT_BARS_SQL = f"""WITH {_CONSOLIDATED},{_LISTINGS}
+LISTINGS_WITHOUT_BARS_SQL = f"""WITH {CONSOLIDATED_BARS},{_LISTINGS}
 SELECT symbol, count(*) AS listing_rows FROM lst
 WHERE symbol NOT IN (SELECT symbol FROM bars)
 GROUP BY symbol"""
@@ -162,7 +162,7 @@ DUPLICATE_LISTINGS_SQL = f"""WITH {_LISTINGS},
 g AS (SELECT *, count(*) AS n FROM lst GROUP BY ALL)
 SELECT symbol, sum(n) AS listing_rows, count(*) AS versions FROM g GROUP BY symbol HAVING sum(n) >= 2"""
 
-GAP_REPORT_SQL = f"""WITH {_CONSOLIDATED},
+GAP_REPORT_SQL = f"""WITH {CONSOLIDATED_BARS},
 g AS (
   SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date, date
   FROM bars WHERE date IS NOT NULL
@@ -170,13 +170,13 @@ g AS (
 SELECT symbol, prev_date, date, CAST(date - prev_date AS INTEGER) AS gap_days
 FROM g WHERE date - prev_date > 5"""
 
-DUPLICATE_BAR_REPORT_SQL = f"""WITH {_INGEST}
+DUPLICATE_BAR_REPORT_SQL = f"""WITH {TYPED_BARS}
 SELECT drop_id, symbol, date, count(*) AS lines,
        count(DISTINCT (open, high, low, close, adj_close, volume)) AS versions,
        count(DISTINCT file_name) AS files
 FROM ingest GROUP BY drop_id, symbol, date HAVING count(*) >= 2"""
 
-RESTATED_HISTORY_SQL = f"""WITH {_INGEST},
+RESTATED_HISTORY_SQL = f"""WITH {TYPED_BARS},
 per AS (
   SELECT i.*, d.drop_date, row_number() OVER (
            PARTITION BY i.drop_id, i.symbol, i.date ORDER BY i.file_name DESC, i.line_no DESC) AS k
@@ -223,7 +223,7 @@ SELECT header, any_value(m) AS mapped,
 FROM h LEFT JOIN n USING (drop_id, file_name)
 GROUP BY header"""
 
-FILE_QUALITY_SQL = f"""WITH {_INGEST},
+FILE_QUALITY_SQL = f"""WITH {TYPED_BARS},
 ok AS (SELECT * FROM pos WHERE p_date > 0 AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0 AND p_adj > 0 AND p_vol > 0),
 t AS (
   SELECT i.*, l.line FROM ingest i JOIN price_lines l USING (drop_id, file_name, line_no)
@@ -256,7 +256,7 @@ SELECT 'ingested' AS stage, count(*) AS rows, count(DISTINCT symbol) + max(CASE
 UNION ALL
 SELECT 'enriched', count(*), count(DISTINCT symbol) + max(CASE WHEN symbol IS NULL THEN 1 ELSE 0 END) FROM enriched"""
 
-LISTING_WHITESPACE_SQL = f"""WITH {_CONSOLIDATED}
+LISTING_WHITESPACE_SQL = f"""WITH {CONSOLIDATED_BARS}
 SELECT DISTINCT l.symbol, upper(regexp_replace(l.symbol, '^[ \\t]+|[ \\t]+$', '', 'g')) AS trimmed,
        upper(regexp_replace(l.symbol, '^[ \\t]+|[ \\t]+$', '', 'g')) IN (SELECT symbol FROM bars) AS has_bars
 FROM listings l
@@ -285,7 +285,7 @@ ORDERED_SAMPLE_SQL = f"""WITH {_INDICATORS}
 SELECT symbol, date, close, ma_20, ma_50, vol_20d AS daily_volatility
 FROM enriched ORDER BY symbol, date NULLS FIRST LIMIT 5"""
 
-PRICE_JUMPS_SQL = f"""WITH {_CONSOLIDATED},
+PRICE_JUMPS_SQL = f"""WITH {CONSOLIDATED_BARS},
 p AS (
   SELECT symbol, date, close, adj_close,
          lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close, lag(adj_close) OVER w AS prev_adj

@@ -2,20 +2,24 @@
 
 from .parquet import (
     partition_row_counts,
+    publish_partitioned,
     read_partitioned,
     read_symbol,
     read_table,
     replace_partitions,
+    retire_partitions,
     save_table,
     write_partitioned,
 )
 
 __all__ = [
     "partition_row_counts",
+    "publish_partitioned",
     "read_partitioned",
     "read_symbol",
     "read_table",
     "replace_partitions",
+    "retire_partitions",
     "save_table",
     "write_partitioned",
 ]

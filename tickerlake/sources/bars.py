@@ -57,18 +57,22 @@ def parse_lines(tables: Deliveries, headers: DataFrame | None = None) -> DataFra
     )
     joined = data.join(side, ["drop_id", "file_name"])
 
-    # Stage 1: each field's text is extracted once, so the checks and casts
-    # below reference a column instead of repeating the extraction.
-    fields = F.split("line", ",", -1)
-    texts = joined.select(
-        "drop_id",
-        "file_name",
-        "line_no",
-        "line",
-        "symbol",
-        "ok",
-        F.struct(*[field_at(fields, F.col(f"pos_{c}")).alias(c) for c in BAR_VALUE_COLUMNS]).alias("_t"),
-    ).select("drop_id", "file_name", "line_no", "line", "symbol", "ok", "_t.*")
+    # Stage 1: each line is split once. The generator keeps the extracted texts apart from
+    # what is computed of them: Spark moves no filter below it, so a check that stops the
+    # job reads a column instead of splitting the line again for every field it looks at.
+    texts = (
+        joined.withColumn("_f", F.split("line", ",", -1))
+        .select(
+            "drop_id",
+            "file_name",
+            "line_no",
+            "line",
+            "symbol",
+            "ok",
+            F.struct(*[field_at("_f", F.col(f"pos_{c}")).alias(c) for c in BAR_VALUE_COLUMNS]).alias("_t"),
+        )
+        .select("drop_id", "file_name", "line_no", "line", "symbol", "ok", F.inline(F.array("_t")))
+    )
 
     # Stage 2: validity and typed values from the extracted texts.
     valid = date_valid(F.col("date"))

@@ -24,6 +24,12 @@ def price_files(files: DataFrame) -> DataFrame:
     )
 
 
+def data_lines(tables: Deliveries) -> DataFrame:
+    """(drop_id, file_name) of every line after the header of a listed price file; each is one bar. Reads no text."""
+    lines = tables.lines.where((F.col("line_no") > 1) & is_price_file("file_name")).select("drop_id", "file_name")
+    return lines.join(tables.files.select("drop_id", "file_name"), ["drop_id", "file_name"], "left_semi")
+
+
 def deliveries_side(tables: Deliveries) -> DataFrame:
     """The deliveries table as a join side, broadcast when its counted size allows."""
     d = tables.deliveries
