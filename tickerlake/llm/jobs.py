@@ -14,9 +14,11 @@ from tickerlake.llm.language_id import identify_languages, learn_languages
 from tickerlake.llm.language_model import score_texts
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.quality import learn_quality, score_quality
+from tickerlake.llm.secret_scan import scan_secrets
 from tickerlake.llm.sharding import assign_shards
 from tickerlake.llm.shingle_join import near_duplicates
 from tickerlake.llm.storage import saved
+from tickerlake.llm.whitening import grid_vector, learn_whitening, whiten, whitening_facts
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +112,46 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out("doc_id", 5, 1)).alias("learn"))
     scores = score_texts(documents, "doc_id", "text", "learn")
     return scores.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), *scores.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one a row, and what the whitening rests on."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", grid_vector("embedding").alias("x"))
+    embeddings = embeddings.where("x IS NOT NULL")
+    learned = learn_whitening(embeddings, "x", components=32)
+    facts = F.broadcast(whitening_facts(spark, learned))
+    distances = F.zip_with("x", "sums", lambda x, total: F.col("n") * x - total)
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    return (
+        whiten(embeddings, "x", learned)
+        .join(facts, F.size("x") == F.col("length"))
+        .select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("place", "value"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            "n",
+            "deviation",
+            F.col("value").alias("whitened"),
+            F.col("explained")[F.col("place")].alias("explained"),
+            "identity_error",
+        )
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each pattern, a digest of their places, and the places of all."""
+    scanned = scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"), "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    patterns = ("assign", "access", "hex")
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterns],
+        F.sha2(places(of_kinds(*patterns)).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
