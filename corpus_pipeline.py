@@ -2,7 +2,7 @@
 
 Every stage is a function of (spark, docs, sf_dir): docs is what the stage before
 kept, sf_dir the folder of tables. All stages but the last return the columns of
-`documents`.
+`documents`; the mix adds the two that hold its order.
 """
 
 from __future__ import annotations
@@ -52,15 +52,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order all documents so that every source has its equal share, in bytes, at any point."""
+    """Give every document its place in a mix in which every source has its equal share, in bytes, at any point.
+
+    `slot` and then `place` order the mix. They stay with the documents, since files are not read in the order in
+    which they were written.
+    """
     sized = docs.withColumn("size", F.octet_length("text"))
     placed = mix_sources(sized, source="source", key="doc_id", size="size", block_size=1 << 16)
-    return placed.orderBy("slot", "place").select(docs.columns)
+    return placed.select(*docs.columns, "slot", "place")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
-    return encode_texts(docs.select("doc_id", "source", "text"), "text", word_vocabulary()).drop("text")
+    """Token ids of every document; `slot` and then `place` order the training data."""
+    placed = docs.select("doc_id", "source", "slot", "place", "text")
+    return encode_texts(placed, "text", word_vocabulary()).drop("text")
 
 
 STAGES = [
@@ -77,4 +82,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    return docs.orderBy("slot", "place")

@@ -10,7 +10,20 @@ import corpus_pipeline
 def test_the_mix_keeps_rows_without_an_id_and_repeated_ones(spark):
     rows = [(None, "no id", "a"), (None, "no id", None), (1, "one", "a"), (1, "one", "a"), (1, "other", "b"), (2, None, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert Counter(map(tuple, corpus_pipeline.mixed(spark, docs, "").collect())) == Counter(rows)
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "slot", "place"]
+    assert Counter(tuple(row)[:3] for row in mixed.collect()) == Counter(rows)
+
+
+def test_the_order_of_the_mix_outlives_writing(spark, scratch):
+    rows = [(n, "some words " * (200 + 37 * n % 500), f"s{n % 3}") for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    expected = [row.doc_id for row in mixed.orderBy("slot", "place").collect()]
+    mixed.repartition(5).write.parquet(f"{scratch}/mixed")
+    tokens = corpus_pipeline.encoded(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    assert [row.doc_id for row in tokens.orderBy("slot", "place").collect()] == expected
+    assert expected != sorted(expected)
 
 
 def test_texts_in_a_language_that_was_not_learned_go(spark, scratch):

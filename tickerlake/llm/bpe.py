@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ PART = re.compile(
 )
 SLICE_CHARS = 1 << 21
 KEPT_WORDS = 300_000
+# The splitter needs much more memory than its result, so it gets this many words at a time.
+SPLIT_WORDS = 5000
 
 
 class PairMerger:
@@ -100,6 +103,14 @@ class PairMerger:
         return symbols[alive], np.concatenate(([0], np.cumsum(alive)))[ends]
 
 
+class WordNumbers(dict):
+    """Numbers of words, in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of words, as the tokenizers library gives them; words met before are looked up."""
 
@@ -125,7 +136,9 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = WordNumbers()
+        # Word number n has the ids of form forms[n], which end at ends[forms[n] + 1].
+        self.forms = np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _pieces(self, word: str) -> list[str | int]:
@@ -140,14 +153,17 @@ class WordEncoder:
         return found
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words not met before."""
+        """Encode words not met before, which have the next numbers."""
         odd = [w for w in words if not w.isprintable() or (self.special and self.any_special.search(w))]
         unusual = set(odd)
         plain = [word for word in words if word not in unusual]
         # Plain words hold no white space of any kind, so one call can take them all, with spaces between.
         normal = self.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
         forms = {form: number for number, form in enumerate(dict.fromkeys(normal))}
-        flat: list[str | int] = [piece for piece, _ in self.splitter.pre_tokenize_str(" ".join(forms))]
+        flat: list[str | int] = []
+        rest_of_forms = iter(forms)
+        while part := " ".join(islice(rest_of_forms, SPLIT_WORDS)):
+            flat += [piece for piece, _ in self.splitter.pre_tokenize_str(part)]
         # A piece has one letter for every byte of its word.
         letters_upto = np.cumsum([len(piece) for piece in flat], dtype=np.int64)
         pieces_upto = np.searchsorted(letters_upto, np.cumsum([len(form.encode()) for form in forms]), "right")
@@ -158,8 +174,9 @@ class WordEncoder:
         known = len(self.ends) - 1
         self.ends = np.concatenate((self.ends, len(self.ids) + np.concatenate(([0], token_ends))[upto]))
         self.ids = np.concatenate((self.ids, tokens))
-        self.numbers.update(zip(plain, (known + forms[form] for form in normal), strict=True))
-        self.numbers.update(zip(odd, range(known + len(forms), known + len(forms) + len(odd)), strict=True))
+        places = dict(zip(plain, map(forms.__getitem__, normal), strict=True))
+        places.update(zip(odd, range(len(forms), len(forms) + len(odd)), strict=True))
+        self.forms = np.concatenate((self.forms, known + np.fromiter(map(places.__getitem__, words), np.int64, len(words))))
 
     def _encode_pieces(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces one after another, and where each piece's ids end."""
@@ -175,19 +192,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
-        split = [
-            (WORD if self.special and self.any_special.search(text) else PART).findall(text) for text in texts
-        ]
-        words = [word for found in split for word in found]
         if len(self.numbers) > KEPT_WORDS:
             self.forget()
-        if new := [word for word in dict.fromkeys(words) if word not in self.numbers]:
-            self._learn(new)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        known, found = len(self.numbers), [np.zeros(0, np.int32)]
+        for text in texts:
+            # Words are numbered at once, so that only new ones are kept as strings.
+            words = (WORD if self.special and self.any_special.search(text) else PART).findall(text)
+            found.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        forms = self.forms[np.concatenate(found)]
+        starts, lengths = self.ends[forms], self.ends[forms + 1] - self.ends[forms]
         upto = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(starts - upto[:-1], lengths) + np.arange(upto[-1])]
-        return ids, np.diff(upto[np.cumsum([0, *map(len, split)])])
+        return ids, np.diff(upto[np.cumsum([len(words) for words in found])])
 
 
 @lru_cache(maxsize=1)
@@ -230,6 +248,8 @@ def _with_column(rows: DataFrame, name: str, kind: T.DataType, source: str, comp
             for values, at in compute(part.column(sent.index(source))):
                 piece = part.slice(at, len(values))
                 yield pa.RecordBatch.from_arrays([*piece.columns[: len(kept)], values], names=schema.names)
+            # Arrow keeps what it has freed for itself otherwise, beside all that the texts need.
+            pa.default_memory_pool().release_unused()
 
     return given.mapInArrow(batches, schema)
 
