@@ -117,7 +117,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 leading whitened components of every embedding, one a row, and what the whitening rests on."""
     embeddings = read_table(spark, folder, "embeddings").select("vec_id", grid_vector("embedding").alias("x"))
-    embeddings = embeddings.where("x IS NOT NULL")
+    embeddings = saved(embeddings.where("x IS NOT NULL"))
     learned = learn_whitening(embeddings, "x", components=32)
     facts = F.broadcast(whitening_facts(spark, learned))
     distances = F.zip_with("x", "sums", lambda x, total: F.col("n") * x - total)
@@ -125,7 +125,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return (
         whiten(embeddings, "x", learned)
         .join(facts, F.size("x") == F.col("length"))
-        .select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("place", "value"))
+        .withColumn("deviation", deviation)
+        # The outer form keeps Spark from computing the components a second time to filter empty ones.
+        .select("*", F.posexplode_outer("whitened").alias("place", "value"))
+        .where("place IS NOT NULL")
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
