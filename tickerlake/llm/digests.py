@@ -13,18 +13,27 @@ def line_digests(rows: DataFrame, key: str, order: list[str], line: str) -> Data
     """(key, sha256) of each key's lines in the given order, joined by newlines, in UTF-8.
 
     The lines of a key are sorted by Spark and hashed as they stream by, so they
-    need not fit in memory together. Keys without rows have no digest.
+    need not fit in memory together. Null keys and keys without rows have no digest.
     """
 
-    def digest(group: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, begun = hashlib.sha256(), False
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key_now, total = None, None
         for batch in batches:
-            for text in batch["line"]:
-                total.update(("\n" if begun else "").encode() + text.encode("utf-8", "surrogatepass"))
-                begun = True
-        yield pd.DataFrame({"key": [group[0]], "sha256": [total.hexdigest()]})
+            done = []
+            for key_next, text in zip(batch["key"], batch["line"], strict=True):
+                if total is not None and key_next == key_now:
+                    total.update(b"\n")
+                else:
+                    if total is not None:
+                        done.append((key_now, total.hexdigest()))
+                    key_now, total = key_next, hashlib.sha256()
+                total.update(text.encode("utf-8", "surrogatepass"))
+            yield pd.DataFrame(done, columns=["key", "sha256"])
+        if total is not None:
+            yield pd.DataFrame([(key_now, total.hexdigest())], columns=["key", "sha256"])
 
     wanted = rows.selectExpr(f"`{key}` AS key", *[f"`{name}`" for name in order], f"`{line}` AS line")
-    ordered = wanted.repartition("key").sortWithinPartitions("key", *order)
+    # A key's lines are neighbours in one partition, so a digest is done when the next key begins.
+    ordered = wanted.where("key IS NOT NULL").repartition("key").sortWithinPartitions("key", *order)
     kind = wanted.schema["key"].dataType.simpleString()
-    return ordered.groupBy("key").applyInPandas(digest, f"key {kind}, sha256 string").withColumnRenamed("key", key)
+    return ordered.mapInPandas(digest, f"key {kind}, sha256 string").withColumnRenamed("key", key)
