@@ -45,6 +45,8 @@ def test_folder_reads_like_tables(spark, scratch):
         got.files.select("drop_id", "file_name", "byte_size").collect(),
         want.files.select("drop_id", "file_name", "byte_size").collect(),
     )
+    # Blank lines of a file are skipped; the others keep their numbers.
+    want = sources.Deliveries(want.deliveries, want.files, want.lines.where("line != ''"))
     price_lines = want.lines.where(~want.lines.file_name.isin("README.txt"))
     assert not diff_rows(got.lines.collect(), price_lines.collect())
     bars = sources.ingest_bars(got).collect()
@@ -147,6 +149,14 @@ def test_byte_order_mark_is_not_part_of_the_header(spark, scratch):
     assert [r.close for r in sources.ingest_bars(t).collect()] == [1.0]
 
 
+def test_blank_lines_add_no_bars(spark, scratch):
+    folder = os.path.join(scratch, "d")
+    bars = ["2020-01-02,1,1,1,1,1,1", "", " \r", "2020-01-03,1,1,1,2,2,1"]
+    write_folder(folder, {"AAA.csv": ["", "\r", STANDARD_HEADER, *bars, "", ""]})
+    got = sources.ingest_bars(sources.read_delivery_folder(spark, folder, 1, D(2020, 1, 10))).collect()
+    assert sorted((row.date, row.close) for row in got) == [(D(2020, 1, 2), 1.0), (D(2020, 1, 3), 2.0)]
+
+
 def test_price_file_with_an_unreadable_name_is_an_error(spark, tmp_path):
     for name in ("AA.csv", "_BB.csv"):
         (tmp_path / name).write_text("Date,Open,High,Low,Close,Adj Close,Volume\n")

@@ -65,9 +65,9 @@ def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
     text = spark.read.text([p for p, _, _ in price_paths], wholetext=True).select(
         _decoded(F.col("_metadata.file_path")).alias("path"), "value"
     )
-    # A leading byte-order mark is encoding, not text; a final line break ends
-    # the last line instead of starting an empty one.
-    body = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), r"\n\z", "")
+    # A leading byte-order mark is encoding, not text. Blank lines are no lines of
+    # the file: those before the header are cut off, so that the header has number 1.
+    body = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), r"\A(?:[ \t\r]*\n)+", "")
     exploded = text.join(owners, "path").select(
         "drop_id", "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
@@ -76,7 +76,7 @@ def _lines(spark: SparkSession, price_paths: list[tuple]) -> DataFrame:
         "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("line", r"\r\z", "").alias("line"),
-    )
+    ).where(F.trim("line") != "")
 
 
 def read_delivery_folders(spark: SparkSession, folders: Iterable[tuple]) -> Deliveries:
