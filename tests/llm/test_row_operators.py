@@ -127,6 +127,32 @@ def test_embeddings_of_every_length_are_searched(spark):
     assert all(found[n].n_links == 1 and found[n + len(vectors)].component_id == n for n in range(len(vectors)))
 
 
+def test_a_repeated_vector_is_one_more_link_and_no_more_rows(spark):
+    a, b, far = [1.0, 0.0, 0.2], [1.0, 0.01, 0.2], [0.0, 1.0, -1.0]
+    rows = [(7, a, 1), (7, a, 1), (8, b, 1), (9, far, 1), (9, b, 1), (None, a, 1), (3, far, 1)]
+    found = near_embeddings(spark.createDataFrame(rows, "id long, v array<double>, label int"), "id", "v", "label").collect()
+    counted = sorted(((r.id, r.v, r.n_links, r.component_id) for r in found), key=str)
+    # Key 9 has a vector of each kind, so it joins both of them in one component.
+    want = [(7, a, 3, 3), (7, a, 3, 3), (8, b, 3, 3), (9, far, 1, 3), (9, b, 3, 3), (None, a, 0, None), (3, far, 1, 3)]
+    assert counted == sorted(want, key=str)
+    empty = near_embeddings(spark.createDataFrame([], "id long, v array<double>, label int"), "id", "v", "label")
+    assert empty.count() == 0
+
+
+def test_codes_find_links_near_the_threshold_among_many_vectors(spark):
+    draw = np.random.default_rng(8)
+    one = draw.normal(size=(1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    other = 0.981 * one + np.sqrt(1 - 0.981**2) * aside
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(np.concatenate((one, other)))]
+    found = near_embeddings(spark.createDataFrame(rows, "id long, v array<double>, label int"), "id", "v", "label").collect()
+    assert len(found) == 3000 and sum(r.n_links == 1 for r in found) >= 0.97 * 3000
+    assert all(r.component_id % 1500 == r.id % 1500 for r in found)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     roots = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerlake.llm.bpe import decode_tokens, encode_texts
-from tickerlake.llm.fingerprints import compare_edits, winnow
-from tickerlake.llm.language_id import identify_languages, train_network, cut_windows
+from tickerlake.llm.fingerprints import compare_edits, fingerprint_texts, in_hex, likeness, winnow
+from tickerlake.llm.language_id import cut_windows, identify_languages, learn_languages, train_network
 from tickerlake.llm.language_model import score_texts
 from tickerlake.llm.licenses import TEMPLATES, scan_licenses
 from tickerlake.llm.quality import learn_quality, score_quality, train_quality
@@ -58,6 +59,33 @@ def test_edits_take_the_next_smaller_key_and_wrap_round(texts):
     assert rows[0].n_chars == 0 and rows[0].fingerprint == ""
 
 
+def test_fingerprints_of_edits_equal_plain_python(spark):
+    # Made-up rows with repeated and missing keys; small ranges put neighbours into different parts.
+    draw = np.random.default_rng(4)
+    rows = [(int(n), "".join(draw.choice(list("abcdé𝄞 "), draw.integers(0, 90)))) for n in draw.integers(-40, 40, 120)]
+    rows += [(None, "no key"), (None, None), (2**62 + 1, "large key"), (-(2**63), "smallest key")]
+    order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1] or ""))
+    want = []
+    for (key, text), (_, after) in zip(order, order[1:] + order[:1], strict=True):
+        text, after = text or "", after or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        places, marks = winnow(text)
+        near = [likeness(marks, winnow(other)[1]) for other in (edited, after)]
+        want.append((key, len(text), hashlib.sha256(edited.encode()).hexdigest(), in_hex(marks), *near, places.tolist()))
+    found = compare_edits(spark.createDataFrame(rows, "id long, text string").repartition(5), "id", "text")
+    names = ("id", "n_chars", "edited_sha256", "fingerprint", "near_edited", "near_next", "positions")
+    assert sorted((tuple(row[name] for name in names) for row in found.collect()), key=str) == sorted(want, key=str)
+
+
+def test_a_shared_passage_leaves_a_common_entry_at_its_place(spark):
+    passage = "every run of this passage has a hash"
+    rows = spark.createDataFrame([(1, "before it " + passage), (2, passage + " and after"), (3, None)], "id long, text string")
+    one, two, none = ({e.hash: e.position for e in r.fingerprint} for r in fingerprint_texts(rows, "text").orderBy("id").collect())
+    shared = one.keys() & two.keys()
+    assert shared and all(one[value] - two[value] == len("before it ") for value in shared) and none == {}
+
+
 def test_short_texts_stay_alike_when_their_second_half_changes(spark):
     draw = np.random.default_rng(3)
     rows = [(n, "".join(draw.choice(list("abcdefgh "), 70 + n))) for n in range(100)]
@@ -75,6 +103,19 @@ def test_languages_of_made_up_alphabets(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_languages_are_learned_from_every_part_of_a_text(spark):
+    # Made-up texts that start alike; only their later parts tell the languages apart.
+    ends = {"aa": "anna ala maja ", "bb": "böß zürn köln "}
+    rows = [(n, "x y z " * 60 + ends[lang] * 120, lang) for n, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(None, None, "aa"), (None, "12", "bb"), (100, "anna", None)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    network = learn_languages(labelled, "text", "lang", "id")
+    assert network.languages == ["aa", "bb"]
+    assert [network.predict(end * 9)[0] for end in ends.values()] == ["aa", "bb"]
+    nothing = learn_languages(labelled.limit(0), "text", "lang", "id")
+    assert {(r.lang_pred, r.score) for r in identify_languages(labelled, "text", nothing).collect()} == {("und", 0.0)}
+
+
 def test_quality_learns_marks_and_scores_empty_texts(spark):
     good, bad = ["the cat sat on the mat and slept"] * 60, ["WIN!! NOW!! $$$ *** WIN!!"] * 60
     model = train_quality(good + bad, np.array([1] * 60 + [0] * 60))

@@ -115,49 +115,55 @@ def near_embeddings(
     Two vectors link when their labels are equal and their cosine, in double
     precision, is at least `least`. n_links counts the other vectors linked to a
     row, component_id is the smallest key that a chain of links reaches, and kept
-    marks the row that stands for its component. Rows whose label or vector is
-    null, or whose vector is zero or holds a null or non-finite value, link with
-    nothing, and vectors of different lengths do not link. Keys are unique bigints.
-    Each length has a rotation of its own; all are learned on a sample of about
-    sample_rows vectors together, and all rows are indexed and searched. Up to
-    BLOCK vectors of a length are all compared with each other. Columns of the added names are replaced.
+    marks the row that stands for its component. Rows whose key, label or vector
+    is null, or whose vector is zero or holds a null or non-finite value, link
+    with nothing, and vectors of different lengths do not link. Keys are bigints.
+    Rows that repeat a key are vectors of their own, each with its own links, and
+    belong to one component. Each length has a rotation of its own; all are
+    learned on a sample of about sample_rows vectors together, and all rows are
+    indexed and searched. Columns of the added names are replaced.
     """
     spark = rows.sparkSession
-    given = rows.select(
-        F.col(f"`{key}`").cast("long").alias("id"),
-        F.col(f"`{vector}`").cast("array<double>").alias("vector"),
-        F.col(f"`{label}`").alias("label"),
-    )
+    values, named = F.col(f"`{vector}`").cast("array<double>"), F.col(f"`{label}`")
+    own = {
+        "id": F.col(f"`{key}`").cast("long"),
+        "same": F.xxhash64(named, values),
+        "check": F.xxhash64(values, named),
+    }
+    given = rows.select(*(value.alias(name) for name, value in own.items()), values.alias("vector"), named.alias("label"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = given.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    lengths = dict(usable.groupBy(F.size("vector").alias("length")).count().collect())
+    known = F.col("id").isNotNull() & F.col("label").isNotNull()
+    usable = given.where(known & finite & F.exists("vector", lambda x: x != 0))
+
+    # Equal vectors are one vector with a number of copies.
+    groups = usable.groupBy("same", "check").agg(
+        F.min("id").alias("first"),
+        F.count("*").alias("copies"),
+        F.any_value("vector").alias("vector"),
+        F.xxhash64(F.any_value("label")).alias("label"),
+    )
+    distinct = saved(groups.select("*", F.monotonically_increasing_id().alias("id"), F.size("vector").alias("length")))
+    lengths = dict(distinct.groupBy("length").count().collect())
     if not lengths:
         alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col(f"`{key}`").cast("long"), "kept": F.lit(True)}
         return unpack(pack(rows, **alone), *alone)
-
-    # Equal vectors are one vector with a number of copies.
-    same = [F.xxhash64("label", "vector").alias("same"), F.xxhash64("vector", "label").alias("check")]
-    marked = usable.select("id", *same)
-    first = saved(marked.groupBy("same", "check").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    copies = marked.join(first, ["same", "check"]).select("id", "first", "copies")
-    distinct = usable.join(first.select(F.col("first").alias("id"), "copies"), "id")
+    firsts = distinct.select("same", "check", "first", "copies", F.col("id").alias("vector_id"))
+    copies = usable.select(*own).distinct().join(firsts, ["same", "check"])
 
     each = sample_rows / len(lengths)
     shares = spark.createDataFrame([(length, 1e6 * each / count) for length, count in lengths.items()], "length int, share double")
     sample = (
-        distinct.join(F.broadcast(shares), F.size("vector") == F.col("length"))
-        .where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < F.col("share"))
+        distinct.join(F.broadcast(shares.withColumnRenamed("length", "sampled")), F.col("length") == F.col("sampled"))
+        .where(F.pmod(F.xxhash64(F.lit("sample"), "same"), F.lit(1_000_000)) < F.col("share"))
         .select("length", "vector")
         .toPandas()
     )
     sampled = dict(list(sample.groupby("length")["vector"]))
     rotations = {}
-    for length, count in lengths.items():
-        if count <= BLOCK:  # equal codes for all
-            rotations[length] = np.zeros(length), np.zeros((length, CHUNK_BITS * TABLES))
-            continue
-        vectors = np.stack(sampled[length].to_numpy()) if length in sampled else np.eye(length)
-        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for length in lengths:
+        # Both directions of every axis join the sample: codes learned from a few like vectors alone would tell only those apart.
+        vectors = np.stack([*sampled.get(length, []), *np.eye(length), *-np.eye(length)])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         rotations[length] = learn_rotations(vectors, CHUNK_BITS * TABLES)
     model = spark.sparkContext.broadcast(rotations)
 
@@ -168,7 +174,7 @@ def near_embeddings(
                 vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 yield alike.assign(chunks=list(hamming_chunks(vectors, *model.value[length])))
 
-    labelled = distinct.select("id", F.size("vector").alias("length"), "vector", F.xxhash64("label").alias("label"), "copies")
+    labelled = distinct.select("id", "length", "vector", "label", "copies")
     columns = "id long, length int, vector array<double>, label long, copies long, chunks array<long>"
     coded = saved(labelled.mapInPandas(index, columns))
     entries = coded.select("*", F.posexplode("chunks").alias("table", "chunk")).withColumn(
@@ -190,13 +196,15 @@ def near_embeddings(
     found = saved(dealt.groupBy("task", "length").applyInPandas(_search(least), "id long, links long, root long"))
 
     links = found.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("id", "root").union(copies.select("id", "first")), "id", "root")
-    counted = copies.join(links, F.col("first") == F.col("linked"), "left").select(
-        F.col("id").alias("counted"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    one, other = (firsts.select(F.col("vector_id").alias(name), F.col("first").alias(f"first_{name}")) for name in ("id", "root"))
+    reached = found.where("id != root").join(one, "id").join(other, "root").select("first_id", "first_root")
+    roots = connected_components(reached.union(copies.select("id", "first")), "first_id", "first_root")
+    counted = copies.join(links, F.col("vector_id") == F.col("linked"), "left").select(
+        *own, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     placed = (
-        pack(rows, id=F.col(f"`{key}`").cast("long"))
-        .join(counted, F.col("id") == F.col("counted"), "left")
+        pack(rows, **own)
+        .join(counted, [*own], "left")
         .join(roots, F.col("id") == F.col("node"), "left")
         .select("row", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("component_id"), "id")
         .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

@@ -90,18 +90,23 @@ def fingerprint_texts(rows: DataFrame, text: str, gram: int = GRAM, window: int
 
 
 def beside_next(rows: DataFrame, key: str, text: str, run_length: int = 5000) -> DataFrame:
-    """(part, last, key, text): the rows dealt so that each one meets the row with the next smaller key.
+    """(part, last, key, known, text): the rows dealt so that each one meets the row that follows in descending order of keys.
 
     A part holds a range of keys, in descending order, and ends with a copy
     (`last`) of the row that follows: the first row of the next part, or, after
-    the smallest key, the row with the largest. Keys are bigints without nulls
-    or repeats; null texts are empty. The ranges' borders, at most a million
-    (8 MB), come from a pass over the keys alone, so every text travels once.
+    the smallest key, the row with the largest. Rows without a key (not `known`)
+    follow the smallest key, and rows of equal keys are in the order of their
+    texts; null texts are empty. The ranges' borders, at most a million (8 MB),
+    come from a pass over the keys alone, so every text travels once.
     """
-    texts = rows.select(F.col(f"`{key}`").cast("long").alias("key"), F.coalesce(f"`{text}`", F.lit("")).alias("text"))
+    texts = rows.select(
+        F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(2**63))).alias("key"),
+        F.col(f"`{key}`").isNotNull().alias("known"),
+        F.coalesce(f"`{text}`", F.lit("")).alias("text"),
+    )
     ranges = min(1_000_000, texts.count() // run_length + 1)
     dealt = texts.select("key").repartitionByRange(ranges, "key").groupBy(F.spark_partition_id()).agg(F.max("key").alias("top"))
-    tops = rows.sparkSession.sparkContext.broadcast(np.sort(dealt.toPandas()["top"].to_numpy(np.int64)))
+    tops = rows.sparkSession.sparkContext.broadcast(np.unique(dealt.toPandas()["top"].to_numpy(np.int64)))
 
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in parts:
@@ -111,8 +116,8 @@ def beside_next(rows: DataFrame, key: str, text: str, run_length: int = 5000) ->
             yield rows
             yield borders.assign(part=(borders["part"] + 1) % max(1, len(tops.value)), last=True)
 
-    parted = texts.mapInPandas(deal, "key long, text string, part long, last boolean")
-    return parted.repartition("part").sortWithinPartitions("part", "last", F.desc("key"))
+    parted = texts.mapInPandas(deal, "key long, known boolean, text string, part long, last boolean")
+    return parted.repartition("part").sortWithinPartitions("part", "last", F.desc("key"), F.desc("known"), "text")
 
 
 def compare_edits(rows: DataFrame, key: str, text: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -120,34 +125,38 @@ def compare_edits(rows: DataFrame, key: str, text: str, gram: int = GRAM, window
 
     In the edited text the last half of the characters is replaced by the first
     as many (or all) of the next row's text, in descending order of keys and
-    round from the smallest to the largest. Returns for every row its key,
-    n_chars, edited_sha256, the fingerprints of both texts (their hashes in hex,
-    in order) and their likeness: near_edited, and near_next for the next row's.
+    round from the smallest to the largest. Rows of equal keys are in the order
+    of their texts, and rows with a null key come after the smallest. Returns for
+    every row its key, n_chars, edited_sha256, the fingerprints of both texts
+    (their hashes in hex, in order), their likeness (near_edited, and near_next
+    for the next row's), and positions: where in the text each hash of its
+    fingerprint begins, in characters from 0.
     """
+    names = ["key", "known", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
 
     def compute(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
         held = None
         for rows in parts:
             found = []
-            for part, number, value in zip(rows["part"], rows["key"], rows["text"], strict=True):
-                own = winnow(value, gram, window)[1]
-                if held and held[0] == part:
-                    _, before, first, marks = held
+            for part, last, *name, value in zip(*(rows[c] for c in ("part", "last", "key", "known", "text")), strict=True):
+                places, own = winnow(value, gram, window)
+                if held and held[:2] == (part, False):
+                    *_, before, first, positions, marks = held
                     half = len(first) // 2
                     edited = first[: len(first) - half] + value[:half]
                     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
                     changed = winnow(edited, gram, window)[1]
                     near = likeness(marks, changed), likeness(marks, own)
-                    found.append((before, len(first), digest, in_hex(marks), in_hex(changed), *near))
-                held = part, number, value, own
+                    found.append((*before, len(first), digest, in_hex(marks), in_hex(changed), *near, positions))
+                held = part, last, name, value, places, own
             yield pd.DataFrame(found, columns=names)
 
     schema = (
-        "key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
+        "key long, known boolean, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double, positions array<long>"
     )
-    return beside_next(rows, key, text).mapInPandas(compute, schema).withColumnRenamed("key", key)
+    compared = beside_next(rows, key, text).mapInPandas(compute, schema)
+    return compared.select(F.when(F.col("known"), F.col("key")).alias(key), *names[2:])
 
 
 def in_hex(hashes: np.ndarray) -> str:

@@ -51,8 +51,8 @@ class ByteNetwork:
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language of a whole text and its probability; `und` and 0 for a text without letters."""
-        if not text or not LETTER.search(text):
+        """Language of a whole text and its probability; `und` and 0 for a text without letters, or if none was learned."""
+        if not self.languages or not text or not LETTER.search(text):
             return UNKNOWN, 0.0
         windows, total = cut_windows(text, self.window), 0.0
         for at in range(0, len(windows), BATCH_WINDOWS):
@@ -120,35 +120,42 @@ def train_network(
 def learn_languages(
     labelled: DataFrame, text: str, language: str, key: str, per_language: int = 1000, window: int = 256
 ) -> ByteNetwork:
-    """Train on up to about per_language texts of each language, one window from the middle of each.
+    """Train on up to about per_language windows of each language, drawn from all windows of all its texts.
 
     The sample is the only thing that comes to the driver: a random share of each
-    language's rows, fixed by a hash of the key. Rows without a language or
-    letters are left out. At least one labelled row is needed.
+    language's windows, fixed by a hash of the key and the window's place. Every
+    language is learned, so languages, each an output of the network, have to be
+    few enough for memory. Rows without a language or letters are left out;
+    without any other row the network knows no language and names none.
     """
-    rows = labelled.select(
-        F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy("language").count()
-    share = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < F.lit(1e6 * per_language) / F.col("count")
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - window / 4).cast("int"))
+    known = F.col(f"`{language}`").isNotNull() & F.col(f"`{text}`").rlike(r"\p{L}")
+    rows = labelled.where(known).select(
+        F.col(f"`{key}`").alias("key"),
+        F.col(f"`{language}`").alias("language"),
+        F.col(f"`{text}`").cast("binary").alias("bytes"),
+        F.ceil(F.octet_length(f"`{text}`") / window).alias("windows"),
+    )
+    counts = rows.groupBy("language").agg(F.sum("windows").alias("all_windows"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "key", "place"), F.lit(1_000_000))
     sample = (
-        rows.join(F.broadcast(counts.orderBy(F.desc("count")).limit(1000)), "language")
-        .where(share)
-        .select("key", "language", F.substring("text", middle, F.lit(window)).alias("part"))
+        rows.join(F.broadcast(counts), "language")
+        .withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)))
+        .where(draw < F.lit(1e6 * per_language) / F.col("all_windows"))
+        .select("key", "language", "place", F.substring("bytes", F.col("place").cast("int") * window + 1, F.lit(window)).alias("part"))
         .toPandas()
-        .sort_values(["key", "language"])
+        .sort_values(["key", "language", "place", "part"])
     )
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
-    windows = np.concatenate([cut_windows(part, window)[:1] for part in sample["part"]])
-    return train_network(windows, sample["language"].tolist())
+        return ByteNetwork([], [], np.zeros((0, 0)), np.zeros(0), window)
+    windows = np.frombuffer(b"".join(bytes(part).ljust(window) for part in sample["part"]), np.uint8)
+    return train_network(windows.reshape(-1, window), sample["language"].tolist())
 
 
 def identify_languages(rows: DataFrame, text: str, network: ByteNetwork) -> DataFrame:
     """Add `lang_pred` and `score` (0 to 1) from every whole text; columns of these names are replaced.
 
-    A null text, or one without any letter, is `und` with score 0.
+    A null text, or one without any letter, is `und` with score 0, and so is
+    every text if the network has learned no language.
     """
     kept = [F.col(f"`{name}`") for name in rows.columns if name.lower() not in ("lang_pred", "score")]
     model = rows.sparkSession.sparkContext.broadcast(network)
