@@ -172,6 +172,8 @@ def test_licence_texts_and_wrapped_headers_are_recognised(spark):
     for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "GPL-2.0", "Apache-2.0", "LGPL-3.0"):
         files += [(f"{name}/LICENSE", "Copyright (c) 2020 Some Author\n\n" + template(f"{name}.text")), (f"{name}/src/x.c", "int x;")]
         want |= {f"{name}/LICENSE": name, f"{name}/src/x.c": name}
+    files += [("two/LICENSE-MIT", template("MIT.text")), ("two/y.c", None), ("many/LICENSE", "\n".join(["licence"] * 3000))]
+    want |= {"two/LICENSE-MIT": "MIT", "two/y.c": "MIT", "many/LICENSE": None}
     for name in ("Apache-2.0", "GPL-3.0", "GPL-2.0", "AGPL-3.0", "LGPL-3.0", "CC-BY-SA-4.0"):
         words = template(f"{name}.header").split()
         lines = [" * " + " ".join(words[at : at + 5]) for at in range(0, len(words), 5)]

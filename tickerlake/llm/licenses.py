@@ -1,12 +1,12 @@
 """Licence of every file: from a notice in its text, else from the nearest directory above that has a licence file.
 
-Each line of a text is compared with the notices of known licences by the cosine
-of their TF-IDF vectors. Word frequencies come from all lines of all files. A
-line can only reach the threshold if it holds one of a notice's weighty words,
-so nearly all lines drop out before any vector is built.
+Texts are compared with the templates of known licences by the cosine of their
+TF-IDF vectors: every line with short notices, and the whole text and the comment
+that it opens with, with licence texts and standard file headers. So it does not
+matter how a licence is wrapped or commented. Word frequencies come from all lines
+of all files. A line can only reach the threshold if it holds one of a notice's
+weighty words, so nearly all lines drop out before any vector is built.
 
-Whole licence texts and standard file headers are found by their runs of three
-words, wherever they stand in a file and however they are wrapped or commented.
 Everything is built from Spark's own functions.
 """
 
@@ -34,130 +34,134 @@ NOTICES = {
 TEMPLATES = Path(__file__).with_name("license_texts")
 # Every template has one of these words several times.
 LEGAL = r"(?i)licen[sc]e|redistribution"
-LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
+LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([-_.][^/]*)?$"
+COMMENT = r"^\s*($|#|//|/?\*|--|;|%|<!--)"
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])"), lambda word: word != "")
 
 
-def _runs(text: Column) -> Column:
-    """The distinct runs of three words of a text."""
+def _opening_comment(text: Column) -> Column:
+    """The lines of a text before the first one that is neither blank nor a comment."""
+    lines = F.split(text, "\n")
+    end = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT)), F.lit(False))
+    return F.array_join(F.slice(lines, F.lit(1), F.when(end > 0, end - 1).otherwise(F.size(lines)).cast("int")), "\n")
 
-    def runs(words: Column) -> Column:
-        found = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2)))
-        return F.slice(found, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
-    # As the element of an array, the words are split once and not again for every run.
-    return F.array_distinct(F.flatten(F.transform(F.array(_words(text)), runs)))
+def word_rarity(lines: DataFrame, known: DataFrame) -> tuple[dict[str, float], float]:
+    """Inverse document frequency of every known word, a line being a document, and that of a word met once.
+
+    lines has an array `words`, known a column `word`; the dictionary has an entry for each known word, whatever
+    the number of lines.
+    """
+    total = lines.count()
+    met = lines.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    counts = dict(met.join(F.broadcast(known), "word").collect())
+    rarity = {row.word: math.log((total + 2) / (counts.get(row.word, 0) + 1)) for row in known.collect()}
+    return rarity, math.log((total + 2) / 2)
 
 
-def find_templates(texts: DataFrame, least: float) -> DataFrame:
-    """(file, license, share) of the files (file, text) that hold at least this share of a template's runs of words.
+def template_vectors(templates: list[tuple[str, list[str]]], rarity: Mapping[str, float]) -> list[dict[str, float]]:
+    """The TF-IDF vector of every template (license, words), at length 1."""
+    vectors = []
+    for _, words in templates:
+        weights = {word: number * rarity[word] for word, number in Counter(words).items()}
+        norm = math.sqrt(sum(weight * weight for weight in weights.values()))
+        vectors.append({word: weight / norm for word, weight in weights.items()})
+    return vectors
+
+
+def weighty_words(vectors: list[dict[str, float]], least: float) -> list[str]:
+    """Words of which a text needs at least one to reach a cosine of `least` with any of the vectors."""
+    weighty = set()
+    for vector in vectors:
+        rest = 1.0
+        for word in sorted(vector, key=vector.get, reverse=True):
+            if rest < least**2:
+                break
+            weighty.add(word)
+            rest -= vector[word] ** 2
+    return sorted(weighty)
 
-    Of templates that are about as complete, the one with the most runs counts:
-    a licence with a further clause also holds the shorter one.
+
+def best_templates(
+    texts: DataFrame, templates: list[tuple[str, list[str]]], rarity: Mapping[str, float], other: float, least: float
+) -> DataFrame:
+    """(file, license, cosine) of every file that has a text alike enough to a template; on ties the first licence.
+
+    texts has the columns file and words, and any number of texts for each file. other is the rarity of words that no
+    template has.
     """
     spark = texts.sparkSession
-    known = [(path.name, path.name.rsplit(".", 2)[0], path.read_text("utf-8")) for path in sorted(TEMPLATES.glob("*.txt"))]
-    templates = spark.createDataFrame(known, "template string, license string, text string")
-    runs = templates.select("template", "license", F.explode(_runs(F.col("text"))).alias("run"))
-    sizes = templates.select(F.col("template").alias("sized"), F.size(_runs(F.col("text"))).alias("size"))
+    vectors = template_vectors(templates, rarity)
+    entries = [(at, templates[at][0], word, weight) for at, vector in enumerate(vectors) for word, weight in vector.items()]
+    weights = F.broadcast(spark.createDataFrame(entries, "template int, license string, word string, weight double"))
+    rarities = F.broadcast(spark.createDataFrame(list(rarity.items()), "word string, rarity double"))
+    counted = (
+        texts.select("file", F.xxhash64("words").alias("part"), "words")
+        .dropDuplicates(["file", "part"])
+        .select("file", "part", F.explode("words").alias("word"))
+        .groupBy("file", "part", "word")
+        .agg(F.count("*").alias("times"))
+        .join(rarities, "word", "left")
+        .select("file", "part", "word", (F.col("times") * F.coalesce("rarity", F.lit(other))).alias("value"))
+    )
+    lengths = counted.groupBy("file", "part").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
+    products = counted.join(weights, "word").groupBy("file", "part", "template", "license").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("product")
+    )
     return (
-        texts.where(F.col("text").rlike(LEGAL))
-        .select("file", F.explode(_runs(F.col("text"))).alias("run"))
-        .distinct()
-        .join(F.broadcast(runs), "run")
-        .groupBy("file", "template", "license")
-        .agg(F.count("*").alias("met"))
-        .join(F.broadcast(sizes), F.col("template") == F.col("sized"))
-        .withColumn("share", F.round(F.col("met") / F.col("size"), 9))
-        .where(F.col("share") >= least)
+        products.join(lengths, ["file", "part"])
+        .withColumn("cosine", F.round(F.col("product") / F.col("length"), 9))
+        .where(F.col("cosine") >= least)
         .groupBy("file")
-        .agg(F.min(F.struct(-F.round("share", 1), -F.col("met"), "license", "share")).alias("best"))
-        .select("file", F.col("best.license").alias("license"), F.col("best.share").alias("share"))
+        .agg(F.min(F.struct((-F.col("cosine")).alias("distance"), "license")).alias("best"))
+        .select("file", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("cosine"))
     )
 
 
 def scan_licenses(
-    files: DataFrame,
-    path: str,
-    text: str,
-    notices: Mapping[str, str] = NOTICES,
-    least: float = 0.8,
-    least_share: float = 0.9,
+    files: DataFrame, path: str, text: str, notices: Mapping[str, str] = NOTICES, least: float = 0.8
 ) -> DataFrame:
     """(path, license, cosine, origin) of every file, one row per row of `files`.
 
-    origin is `text` when the file itself holds a licence text or header, or else
-    a line that is alike enough to a notice (the best one; on ties the first
-    name). cosine is then the line's, or the share of the licence text or header
-    that was found. origin is `directory` when the licence comes
-    from the licence file (LICENSE, COPYING, NOTICE) of the nearest directory
-    above, and null when there is neither. Paths are separated by `/`. Null or
-    empty texts hold no notice, and a null path inherits nothing.
+    origin is `text` when the file's whole text or opening comment is alike enough
+    to a licence text or header, or else one of its lines to a notice (the best
+    one; on ties the first name); cosine says how alike. origin is `directory`
+    when the licence comes from the licence file (LICENSE, LICENSE-MIT, COPYING,
+    NOTICE) of the nearest directory above, and null when there is neither. Paths
+    are separated by `/`. Null or empty texts hold no licence, and a null path
+    inherits nothing.
     """
     spark = files.sparkSession
     given = files.select(F.col(f"`{path}`").alias("path"), F.col(f"`{text}`").alias("text"))
-    lines = given.select(F.xxhash64("path").alias("file"), F.explode(F.split("text", "\n")).alias("line")).select(
-        "file", _words(F.col("line")).alias("words")
-    )
-    notice_words = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    terms = {row.license: row.words for row in notice_words.select("license", _words(F.col("notice")).alias("words")).collect()}
-    known = sorted({word for words in terms.values() for word in words})
-
-    # One row per word of the notices, whatever the number of files.
-    found = F.array_intersect("words", F.array(*map(F.lit, known)))
-    counts = dict(lines.select(F.explode(found).alias("word")).groupBy("word").count().collect())
-    total = lines.count()
-    rarity = {word: math.log((total + 2) / (counts.get(word, 0) + 1)) for word in known}
-    other = math.log((total + 2) / 2)
-
-    entries, weighty = [], set()
-    for name, words in terms.items():
-        weights = {word: number * rarity[word] for word, number in Counter(words).items()}
-        norm = math.sqrt(sum(weight * weight for weight in weights.values()))
-        entries += [(name, word, weight / norm) for word, weight in weights.items()]
-        rest = norm * norm
-        for word in sorted(weights, key=weights.get, reverse=True):
-            if rest < (least * norm) ** 2:
-                break
-            weighty.add(word)
-            rest -= weights[word] ** 2
-    vectors = F.broadcast(spark.createDataFrame(entries, "license string, word string, weight double"))
+    texts = given.select(F.xxhash64("path").alias("file"), "text")
+    lines = texts.select("file", F.explode(F.split("text", "\n")).alias("line")).select("file", _words(F.col("line")).alias("words"))
 
-    rarities = F.create_map(*(F.lit(item) for pair in rarity.items() for item in pair))
-    candidates = (
-        lines.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(weighty)))))
-        .distinct()
-        .withColumn("line", F.xxhash64("words"))
-        .select("file", "line", F.explode("words").alias("word"))
-        .groupBy("file", "line", "word")
-        .agg(F.count("*").alias("times"))
-        .withColumn("value", F.col("times") * F.coalesce(F.try_element_at(rarities, F.col("word")), F.lit(other)))
-    )
-    lengths = candidates.groupBy("file", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
-    products = candidates.join(vectors, "word").groupBy("file", "line", "license").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("product")
-    )
-    alike = products.join(lengths, ["file", "line"]).withColumn("cosine", F.round(F.col("product") / F.col("length"), 9))
-    stated = (
-        alike.where(F.col("cosine") >= least)
-        .groupBy("file")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("distance"), "license")).alias("best"))
-        .select("file", F.col("best.license").alias("stated"), (-F.col("best.distance")).alias("cosine"))
+    named_texts = [(path.name.rsplit(".", 2)[0], path.read_text("utf-8"), False) for path in sorted(TEMPLATES.glob("*.txt"))]
+    named_texts += [(name, notice, True) for name, notice in notices.items()]
+    templates = spark.createDataFrame(named_texts, "license string, text string, short boolean").select(
+        "license", "short", _words(F.col("text")).alias("words")
     )
+    rarity, other = word_rarity(lines, templates.select(F.explode("words").alias("word")).distinct())
+    short, long = ([(row.license, row.words) for row in templates.collect() if row.short == kind] for kind in (True, False))
+
+    weighty = F.array(*map(F.lit, weighty_words(template_vectors(short, rarity), least)))
+    stated = best_templates(lines.where(F.arrays_overlap("words", weighty)), short, rarity, other, least)
+    legal = texts.where(F.col("text").rlike(LEGAL))
+    blocks = legal.select("file", F.explode(F.array("text", _opening_comment(F.col("text")))).alias("block"))
+    held = best_templates(blocks.select("file", _words(F.col("block")).alias("words")), long, rarity, other, least)
 
     named = given.select(
         "path", F.xxhash64("path").alias("file_id"), F.regexp_replace("path", "/?[^/]*$", "").alias("directory")
     )
-    whole = find_templates(given.select(F.xxhash64("path").alias("file"), "text"), least_share)
-    held = whole.select(F.col("file").alias("holder"), F.col("license").alias("held"), "share")
+    stated = stated.select(F.col("file").alias("stating"), F.col("license").alias("noted"), F.col("cosine").alias("line_cosine"))
     own = (
-        named.join(stated, F.col("file_id") == F.col("file"), "left")
-        .join(held, F.col("file_id") == F.col("holder"), "left")
-        .withColumn("stated", F.coalesce("held", "stated"))
-        .withColumn("cosine", F.coalesce("share", "cosine"))
+        named.join(held, F.col("file_id") == F.col("file"), "left")
+        .join(stated, F.col("file_id") == F.col("stating"), "left")
+        .withColumn("stated", F.coalesce("license", "noted"))
+        .withColumn("cosine", F.coalesce("cosine", "line_cosine"))
     )
     granted = (
         own.where(F.col("path").rlike(LICENCE_FILE) & F.col("stated").isNotNull())
@@ -174,7 +178,7 @@ def scan_licenses(
         .groupBy("below")
         .agg(F.max_by("granted", F.length("above")).alias("inherited"))
     )
-    return own.join(inherited, F.col("directory") == F.col("below"), "left").select(
+    return own.drop("license").join(inherited, F.col("directory") == F.col("below"), "left").select(
         "path",
         F.coalesce("stated", "inherited").alias("license"),
         "cosine",
