@@ -56,7 +56,8 @@ def word_rarity(lines: DataFrame, known: DataFrame) -> tuple[dict[str, float], f
     the number of lines.
     """
     total = lines.count()
-    met = lines.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    # The outer form keeps Spark from splitting every line a second time to filter empty ones; so do those below.
+    met = lines.select(F.explode_outer(F.array_distinct("words")).alias("word")).groupBy("word").count()
     counts = dict(met.join(F.broadcast(known), "word").collect())
     rarity = {row.word: math.log((total + 2) / (counts.get(row.word, 0) + 1)) for row in known.collect()}
     return rarity, math.log((total + 2) / 2)
@@ -101,7 +102,7 @@ def best_templates(
     counted = (
         texts.select("file", F.xxhash64("words").alias("part"), "words")
         .dropDuplicates(["file", "part"])
-        .select("file", "part", F.explode("words").alias("word"))
+        .select("file", "part", F.explode_outer("words").alias("word"))
         .groupBy("file", "part", "word")
         .agg(F.count("*").alias("times"))
         .join(rarities, "word", "left")
@@ -137,7 +138,7 @@ def scan_licenses(
     spark = files.sparkSession
     given = files.select(F.col(f"`{path}`").alias("path"), F.col(f"`{text}`").alias("text"))
     texts = given.select(F.xxhash64("path").alias("file"), "text")
-    lines = texts.select("file", F.explode(F.split("text", "\n")).alias("line")).select("file", _words(F.col("line")).alias("words"))
+    lines = texts.select("file", F.explode_outer(F.split("text", "\n")).alias("line")).select("file", _words(F.col("line")).alias("words"))
 
     named_texts = [(path.name.rsplit(".", 2)[0], path.read_text("utf-8"), False) for path in sorted(TEMPLATES.glob("*.txt"))]
     named_texts += [(name, notice, True) for name, notice in notices.items()]
@@ -150,7 +151,7 @@ def scan_licenses(
     weighty = F.array(*map(F.lit, weighty_words(template_vectors(short, rarity), least)))
     stated = best_templates(lines.where(F.arrays_overlap("words", weighty)), short, rarity, other, least)
     legal = texts.where(F.col("text").rlike(LEGAL))
-    blocks = legal.select("file", F.explode(F.array("text", _opening_comment(F.col("text")))).alias("block"))
+    blocks = legal.select("file", F.explode_outer(F.array("text", _opening_comment(F.col("text")))).alias("block"))
     held = best_templates(blocks.select("file", _words(F.col("block")).alias("words")), long, rarity, other, least)
 
     named = given.select(
