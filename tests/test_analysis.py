@@ -182,6 +182,13 @@ def test_peers_equal_brute_force(spark, monkeypatch, block):
     assert not diff_rows(analysis.correlated_peers(returns_of(spark, series), 3, 20).collect(), expected)
 
 
+def test_peers_shuffle_no_series_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(peers_module, "BLOCK_TICKERS", 2)
+    series = {f"T{n}": [0.01 * ((n * i) % 7) for i in range(30)] for n in range(9)}
+    plan = analysis.correlated_peers(returns_of(spark, series), 3, 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan
+
+
 def test_analysis_of_no_bars(spark):
     bars = bars_of(spark, {})
     indicators = with_return(bars, "adj_close")
