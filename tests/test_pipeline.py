@@ -199,6 +199,19 @@ def test_stream_sees_deliveries_that_land_after_its_start(spark, tables, scratch
     assert {r.drop_id for r in read_stream_table(spark, f"{scratch}/table").collect()} == {1, 2}
 
 
+def test_stream_takes_a_backlog_at_once(spark, tables, scratch):
+    opened = []
+    for drop_id in (1, 2, 3):
+        tables.deliveries.where(F.col("drop_id") == drop_id).coalesce(1).write.parquet(f"{scratch}/manifests/{drop_id}")
+    query = start_delivery_stream(
+        spark, f"{scratch}/manifests/*", lambda: opened.append(1) or tables, f"{scratch}/table", f"{scratch}/checkpoint"
+    )
+    query.awaitTermination()
+    assert len(opened) == 1
+    full = consolidate_bars(sources.ingest_bars(tables), tables).collect()
+    assert not diff_rows(read_stream_table(spark, f"{scratch}/table").collect(), full)
+
+
 def test_bad_text_stops_jobs_that_read_no_values(spark):
     bad = deliveries(spark, FOLDERS[:1], {(1, "X.csv"): [STANDARD_HEADER, "2020-01-02,1,1,1,abc,1,1"]})
     for job in (

@@ -45,7 +45,7 @@ from ..schema import (
     indicator_columns,
 )
 from ..session import broadcast_if_bounded, broadcast_limit_bytes, cut_lineage
-from ..sinks.parquet import publish_partitioned, read_partitioned, read_table, replace_partitions, save_table
+from ..sinks.parquet import gathered, publish_partitioned, read_partitioned, read_table, replace_partitions, save_table
 from ..sources.bars import checked_headers, count_ingest, first_bad_lines, ingest_bars
 from ..sources.files import data_lines, price_files, raise_problems, require_price_files
 from ..sources.headers import file_headers, require_valid_headers
@@ -264,7 +264,7 @@ def upsert_deliveries(spark: SparkSession, tables: Deliveries, drop_ids: DataFra
 
     batch = Deliveries(announced(tables.deliveries), announced(tables.files), announced(tables.lines))
     incoming = dated_bars_per_delivery(ingest_bars(batch), batch.deliveries)
-    replace_partitions(incoming, stored_path, by="drop_id")
+    replace_partitions(gathered(incoming, "drop_id"), stored_path, by="drop_id")
 
 
 def upsert_delivery(spark: SparkSession, stored_path: str, tables: Deliveries, drop_id: int) -> DataFrame:

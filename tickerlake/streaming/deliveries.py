@@ -20,13 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.pipeline import read_consolidated, upsert_deliveries
 from ..sources.tables import Deliveries
 
 MANIFEST_SCHEMA = "drop_id bigint, drop_date date, folder string, arrived_at timestamp"
+# Every batch reads the price lines once, so a backlog is taken in few batches.
+MANIFESTS_PER_BATCH = 256
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -45,17 +46,18 @@ def start_delivery_stream(
     open_tables: Callable[[], Deliveries],
     table_path: str,
     checkpoint_path: str,
-    manifests_per_batch: int = 1,
+    manifests_per_batch: int = MANIFESTS_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that applies arriving delivery manifests to the table.
 
     `open_tables` is called for every micro-batch, so that files which landed
-    after the start are seen. A manifest whose delivery is not there yet stops
-    the stream; the next start takes that manifest again. With `available_now`
+    after the start are seen, and again while that brings more deliveries of the
+    batch. A manifest whose delivery is still not there stops the stream; the
+    next start takes the manifests of its batch again. With `available_now`
     the query applies every manifest present and then stops; otherwise it
-    keeps polling the folder. Manifests are taken in file arrival order,
-    `manifests_per_batch` at a time.
+    keeps polling the folder. Manifests are taken in file arrival order, those
+    that have arrived together, up to `manifests_per_batch` at a time.
     """
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
@@ -64,7 +66,13 @@ def start_delivery_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, open_tables(), batch.select(F.col("drop_id")), table_path)
+        waiting = batch.select("drop_id")
+        while not waiting.isEmpty():
+            tables = open_tables()
+            landed = waiting.join(tables.deliveries, "drop_id", "left_semi")
+            # If none has landed, all that wait are named in the error.
+            apply_deliveries(spark, tables, waiting if landed.isEmpty() else landed, table_path)
+            waiting = waiting.join(tables.deliveries, "drop_id", "left_anti")
 
     writer = manifests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -77,7 +85,7 @@ def run_delivery_stream(
     open_tables: Callable[[], Deliveries],
     table_path: str,
     checkpoint_path: str,
-    manifests_per_batch: int = 1,
+    manifests_per_batch: int = MANIFESTS_PER_BATCH,
 ) -> DataFrame:
     """Apply every manifest present, wait for the stream to finish and return the table."""
     query = start_delivery_stream(spark, manifests_path, open_tables, table_path, checkpoint_path, manifests_per_batch)
