@@ -212,6 +212,15 @@ def test_stream_takes_a_backlog_at_once(spark, tables, scratch):
     assert not diff_rows(read_stream_table(spark, f"{scratch}/table").collect(), full)
 
 
+def test_history_has_one_file_for_each_ticker(spark, tables, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history = plans.write_history(spark, tables, os.path.join(scratch, "history"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(history.inputFiles()) == history.select("symbol").distinct().count()
+
+
 def test_bad_text_stops_jobs_that_read_no_values(spark):
     bad = deliveries(spark, FOLDERS[:1], {(1, "X.csv"): [STANDARD_HEADER, "2020-01-02,1,1,1,abc,1,1"]})
     for job in (
