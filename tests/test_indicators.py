@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.operators import extend_indicators, with_indicators, with_moving_averages, with_return
+from tickerlake.operators.indicators import stored_tail
 from tickerlake.plans import symbol_summary
 from tickerlake.schema import BAR_SCHEMA
 
@@ -182,6 +183,15 @@ def test_extend_matches_full_computation(spark):
         assert all(approx(getattr(r, c), getattr(e, c)) for c in ("return_1d", "vol_20d", "ma_20", "ma_50")), r
 
 
+def test_extend_needs_only_the_last_stored_rows(spark):
+    rows = [(name, D(2023, 1, 1) + dt.timedelta(days=i), float(50 + (i * 13) % 17)) for name in "XYZ" for i in range(30)]
+    stored = with_indicators(bars(spark, [r for r in rows if r[1] < D(2023, 1, 21)]), (2, 5), 4)
+    new = bars(spark, [r for r in rows if r[1] >= D(2023, 1, 21) and r[0] != "Z"])
+    tail = stored_tail(stored, new, (2, 5), 4)
+    assert {(r.symbol, r.date.day) for r in tail.collect()} == {(name, day) for name in "XY" for day in range(17, 21)}
+    assert sorted(extend_indicators(tail, new, (2, 5), 4).collect()) == sorted(extend_indicators(stored, new, (2, 5), 4).collect())
+
+
 def test_price_jumps(spark):
     from tickerlake.plans import price_jumps
 

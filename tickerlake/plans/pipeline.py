@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from ..operators.consolidate import consolidate_bars, dated_bars_per_delivery, latest_bars
 from ..operators.enrich import enrich_bars
-from ..operators.indicators import extend_indicators
+from ..operators.indicators import extend_indicators, stored_tail
 from ..functions import is_price_file, symbol_from_file_name
 from ..schema import (
     CONSOLIDATED_COLUMNS,
@@ -303,12 +303,14 @@ def append_indicators(
     ma_windows = tuple(ma_windows)
     schema = _indicator_schema(ma_windows, vol_window)
     stored = read_indicators(spark, stored_path, ma_windows, vol_window)
-    last = stored.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    # Read once from the many files of the stored table: the check and the windows both need only the last rows.
+    tail = cut_lineage(stored_tail(stored, new_bars, ma_windows, vol_window), "tail")
+    last = tail.groupBy("symbol").agg(F.max("date").alias("last_date"))
     old = new_bars.join(last, "symbol").where(F.col("date").isNull() | (F.col("date") <= F.col("last_date")))
     day = F.coalesce(F.col("date").cast("string"), F.lit("without a date"))
     problem = F.concat_ws(" ", "symbol", day, F.lit("is not newer than"), F.coalesce(F.col("last_date").cast("string"), F.lit("the stored rows")))
     raise_problems(old.select(problem.alias("problem")), "bars cannot be appended")
-    fresh = extend_indicators(stored, new_bars.select(*CONSOLIDATED_COLUMNS), ma_windows, vol_window)
+    fresh = extend_indicators(tail, new_bars.select(*CONSOLIDATED_COLUMNS), ma_windows, vol_window)
     fresh = cut_lineage(fresh.select(*schema.fieldNames()), "appended")
     fresh.write.mode("append").partitionBy("symbol").parquet(stored_path)
     return fresh
