@@ -155,6 +155,14 @@ def test_rare_pairs_of_rare_words_raise_the_likelihood(spark):
     assert found[None].score == pytest.approx(found[2000].score)
 
 
+def test_likelihoods_do_not_depend_on_the_number_of_batches(spark):
+    # Most texts repeat a few pairs of words; a few long ones hold words in no order.
+    texts = [" ".join(f"w{(i * i * n) % 97}" for i in range(400)) if n % 25 == 0 else f"a{n % 7} b{n % 7} c" for n in range(400)]
+    rows = spark.createDataFrame([(n, text, True) for n, text in enumerate(texts)], "id long, text string, use boolean")
+    one, many = ({r.id: r.score for r in score_texts(rows.repartition(n, "id"), "id", "text", "use").collect()} for n in (1, 100))
+    assert many == pytest.approx(one, rel=1e-6)
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [("a/LICENSE", mit), ("a/b/x.txt", "plain text"), ("a/b/c/LICENSE", apache), ("a/b/c/d/y", None), ("z/q", "text"), (None, "")]

@@ -9,7 +9,8 @@ own counts are taken out of the estimates.
 Every word and every pair of words counts, however rare. No machine holds all
 counts: texts are read in batches, the distinct words and pairs of a batch are
 dealt by their hash to parts that add up their own share of the corpus, and the
-sums travel back to the batches that asked for them.
+sums travel back to the batches that asked for them. The weights are learned from
+every batch in the query that scores the texts, so both share the sums' shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +29,28 @@ from tickerlake.llm.storage import saved
 from tickerlake.llm.words import hash_words, mix
 
 END = np.uint64(1)
-# Characters of text in a batch; a longer text is a batch of its own.
-BATCH_CHARS = 1 << 22
+# Bytes of text in a batch; a longer text is a batch of its own.
+BATCH_BYTES = 1 << 22
 # Bytes of text whose words and pairs one part adds up.
 PART_BYTES = 1 << 23
 BUCKETS = 64
 PAIR_MARK = np.uint64(1)
-# The weights are learned on one batch in ten, and on all if there are few.
-LEARNED_SHARE, LEARNED_BATCHES = 0.1, 20
+# More than the sizes of shares that are told apart when learning the weights.
+CELL_SIZES = 1 << 10
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 as their lowest bytes, then their second, up to the last that any needs: small ones compress well."""
+    places = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return places[: max(1, np.count_nonzero(np.bitwise_or.accumulate(places.any(axis=1)[::-1])))].tobytes()
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    """The `size` numbers that were packed."""
+    given = np.frombuffer(data, np.uint8).reshape(-1, size)
+    places = np.zeros((size, 8), np.uint8)
+    places[:, : len(given)] = given.T
+    return places.view("<u8")[:, 0]
 
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -42,27 +59,34 @@ def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def number_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+BATCH_SCHEMA = pa.schema(
+    [("batch", pa.int64()), ("keys", pa.list_(pa.string())), ("learn", pa.binary()), ("lengths", pa.binary())]
+    + [("distinct_words", pa.int64()), ("words", pa.binary()), ("places", pa.binary())]
+)
+
+
+def number_words(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch of texts: its distinct words, and which of them each token is."""
     task, done = TaskContext.get().partitionId(), 0
     for frame in frames:
-        upto = frame["text"].str.len().fillna(0).cumsum().to_numpy()
+        upto = np.cumsum(pc.fill_null(pc.binary_length(frame["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
-        while at < len(frame):
+        while at < len(upto):
             before = upto[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(upto, before + BATCH_CHARS, "right")))
-            part, at = frame.iloc[at:end], end
-            tokens, bounds = _tokens(part["text"])
+            end = max(at + 1, int(np.searchsorted(upto, before + BATCH_BYTES, "right")))
+            part, at = frame.slice(at, end - at), end
+            tokens, bounds = _tokens(part["text"].to_pylist())
             words, places = np.unique(tokens, return_inverse=True)
             row = {
                 "batch": task << 32 | done,
-                "keys": part["key"].tolist(),
-                "learn": part["learn"].to_numpy(bool).tobytes(),
+                "keys": part["key"].to_pylist(),
+                "learn": part["learn"].to_numpy(zero_copy_only=False).astype(bool).tobytes(),
                 "lengths": np.diff(bounds).astype(np.int64).tobytes(),
-                "words": words.tobytes(),
-                "places": places.astype(np.int32).tobytes(),
+                "distinct_words": len(words),
+                "words": pack(words),
+                "places": pack(places),
             }
-            yield pd.DataFrame([row])
+            yield pa.RecordBatch.from_pylist([row], BATCH_SCHEMA)
             done += 1
 
 
@@ -70,52 +94,56 @@ class Batch:
     """A batch's tokens as places among its entries, which are its distinct words, then its distinct pairs."""
 
     def __init__(self, row, parts: int):
-        words = np.frombuffer(row.words, np.uint64)
+        words = unpack(row.words, row.distinct_words)
         self.lengths = np.frombuffer(row.lengths, np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.learn = np.repeat(np.frombuffer(row.learn, bool), self.lengths)
-        self.word = np.frombuffer(row.places, np.int32).astype(np.int64)
+        self.word = unpack(row.places, self.lengths.sum()).astype(np.int64)
         self.before = np.roll(self.word, 1)
         self.before[self.starts] = np.searchsorted(words, END)
         pairs, places = np.unique(self.before * len(words) + self.word, return_inverse=True)
         self.pair = places + len(words)
         joint = mix(mix(words[pairs // len(words)]) + words[pairs % len(words)])
         self.entries = np.concatenate((words & ~PAIR_MARK, joint | PAIR_MARK))
-        self.part = ((self.entries >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        self.order = np.argsort(self.part, kind="stable")
+        # In the order of their hashes, which is also that of the parts.
+        self.order = np.argsort(self.entries)
+        self.parts = parts
 
-    def asked(self) -> Iterator[tuple[int, bytes, bytes]]:
-        """Each part's entries, and how often they occur here in texts to learn from."""
+    def asked(self) -> Iterator[tuple[int, int, bytes, bytes]]:
+        """Each part's number of entries, the entries, and how often they occur here in texts to learn from."""
         size = len(self.entries)
         times = np.bincount(self.word[self.learn], minlength=size) + np.bincount(self.pair[self.learn], minlength=size)
-        entries, times, part = self.entries[self.order], times[self.order].astype(np.int32), self.part[self.order]
+        entries, times = self.entries[self.order], times[self.order]
+        part = (entries >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), size]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            yield int(part[begin]), entries[begin:end].tobytes(), times[begin:end].tobytes()
+            yield int(part[begin]), end - begin, pack(entries[begin:end]), pack(times[begin:end])
 
     def counts(self, sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token, the corpus counts of its pair, of itself and of the token before it."""
+        sums = sums.sort_values("part")
         totals = np.empty(len(self.entries), np.int64)
-        totals[self.order] = np.frombuffer(b"".join(sums.sort_values("part")["sums"]), np.int64)
+        totals[self.order] = np.concatenate([*map(unpack, sums["sums"], sums["size"])])
         return totals[self.pair], totals[self.word], totals[self.before]
 
-    def own_counts(self) -> list[np.ndarray]:
-        """The same counts within the token's own text."""
-        text = np.repeat(np.arange(len(self.lengths)), self.lengths) * len(self.entries)
-        own = (np.unique(text + v, return_inverse=True, return_counts=True) for v in (self.pair, self.word, self.before))
-        return [number[place] for _, place, number in own]
+    def left_out(self, counts: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
+        """The same counts for the tokens to learn from, without those of the token's own text."""
+        text = (np.repeat(np.arange(len(self.lengths)), self.lengths) * len(self.entries))[self.learn]
+        for count, entry in zip(counts, (self.pair, self.word, self.before), strict=True):
+            _, place, own = np.unique(text + entry[self.learn], return_inverse=True, return_counts=True)
+            yield count[self.learn] - own[place]
 
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of a part's entries, for each batch that asked; `distinct` is the part's number of learned words."""
-    entries = np.frombuffer(b"".join(rows["entries"]), np.uint64)
+    entries = np.concatenate([*map(unpack, rows["entries"], rows["size"])])
+    times = np.concatenate([*map(unpack, rows["times"], rows["size"])])
     found, places = np.unique(entries, return_inverse=True)
-    totals = np.bincount(places, np.frombuffer(b"".join(rows["times"]), np.int32), len(found)).astype(np.int64)
-    cuts = np.cumsum([len(value) // 8 for value in rows["entries"]])[:-1]
+    totals = np.bincount(places, times, len(found)).astype(np.int64)
     distinct = np.zeros(len(rows), np.int64)
     distinct[0] = ((totals > 0) & (found & PAIR_MARK == 0)).sum()
-    sums = [part.tobytes() for part in np.split(totals[places], cuts)]
-    return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "sums": sums, "distinct": distinct})
+    sums = [pack(part) for part in np.split(totals[places], np.cumsum(rows["size"])[:-1])]
+    return rows[["batch", "part", "size"]].assign(sums=sums, distinct=distinct)
 
 
 def estimates(pair: np.ndarray, word: np.ndarray, before: np.ndarray, total: int) -> tuple[np.ndarray, ...]:
@@ -155,17 +183,17 @@ def score_texts(rows: DataFrame, key: str, text: str, training: str) -> DataFram
         F.coalesce(F.col(f"`{training}`"), F.lit(False)).alias("learn"),
     )
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    schema = "batch long, keys array<string>, learn binary, lengths binary, words binary, places binary"
-    batches = saved(texts.mapInPandas(number_words, schema))
+    schema = "batch long, keys array<string>, learn binary, lengths binary, distinct_words long, words binary, places binary"
+    batches = saved(texts.mapInArrow(number_words, schema))
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                asked = pd.DataFrame(Batch(row, parts).asked(), columns=["part", "entries", "times"])
+                asked = pd.DataFrame(Batch(row, parts).asked(), columns=["part", "size", "entries", "times"])
                 yield asked.assign(batch=row.batch)
 
-    asked = batches.mapInPandas(ask, "part long, entries binary, times binary, batch long")
-    sums = saved(asked.groupBy("part").applyInPandas(add_up, "batch long, part long, sums binary, distinct long"))
+    asked = batches.mapInPandas(ask, "part long, size long, entries binary, times binary, batch long")
+    sums = asked.groupBy("part").applyInPandas(add_up, "batch long, part long, size long, sums binary, distinct long")
 
     def count_learned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -173,49 +201,68 @@ def score_texts(rows: DataFrame, key: str, text: str, training: str) -> DataFram
                 tokens = np.frombuffer(lengths, np.int64)[np.frombuffer(learn, bool)].sum()
                 yield pd.DataFrame({"tokens": [tokens]})
 
-    learned = batches.select("learn", "lengths").mapInPandas(count_learned, "tokens long")
-    total, number = learned.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count("*")).first()
-    distinct = sums.agg(F.sum("distinct")).first()[0] or 0
+    total = batches.select("learn", "lengths").mapInPandas(count_learned, "tokens long").agg(F.sum("tokens")).first()[0] or 0
 
     def hold_out(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         batch = Batch(next(rows.itertuples()), parts)
-        left = [(c - own)[batch.learn] for c, own in zip(batch.counts(sums), batch.own_counts(), strict=True)]
-        bucket, pair_share, word_share = estimates(*left, total)
-        seen = pd.DataFrame({"bucket": bucket, "n": 1, "pair_share": pair_share, "word_share": word_share})
+        bucket, *shares = estimates(*batch.left_out(batch.counts(sums)), total)
         # Tokens count as alike if both shares are, to an eighth of a power of two.
-        alike = [np.round(8 * np.log2(np.maximum(share, 2.0**-60))).astype(int) for share in (pair_share, word_share)]
-        return seen.assign(pair_size=alike[0], word_size=alike[1]).groupby(["bucket", "pair_size", "word_size"], as_index=False).sum()
-
-    share = 1e6 * max(LEARNED_SHARE, LEARNED_BATCHES / max(1, number))
-    chosen = F.pmod(F.xxhash64(F.lit("weights"), "batch"), F.lit(1_000_000)) < share
-    cells = "bucket long, pair_size long, word_size long, n long, pair_share double, word_share double"
-    seen = (
-        batches.where(chosen).groupBy("batch").cogroup(sums.where(chosen).groupBy("batch")).applyInPandas(hold_out, cells)
-        .groupBy("bucket", "pair_size", "word_size")
-        .agg(*(F.sum(name).alias(name) for name in ("n", "pair_share", "word_share")))
+        cell = bucket
+        for share in shares:
+            cell = cell * CELL_SIZES + np.round(-8 * np.log2(np.maximum(share, 2.0**-60))).astype(int)
+        cells, places, number = np.unique(cell, return_inverse=True, return_counts=True)
+        pair_share, word_share = (np.bincount(places, share, len(cells)) for share in shares)
+        seen = pd.DataFrame({"cell": cells, "n": number, "pair_share": pair_share, "word_share": word_share, "distinct": 0})
+        # One more cell, of no tokens, carries the number of distinct words.
+        seen.loc[len(seen)] = {"cell": -1, "n": 0, "pair_share": 0, "word_share": 0, "distinct": sums["distinct"].sum()}
+        return seen
+
+    def learn(cells: pd.DataFrame) -> pd.DataFrame:
+        distinct = int(cells["distinct"].sum())
+        seen = cells[cells["cell"] >= 0]
+        weights = learn_weights(seen.assign(bucket=seen["cell"] // CELL_SIZES**2), 1 / (distinct + 1))
+        return pd.DataFrame({"weights": [weights.ravel()], "distinct_words": [distinct]})
+
+    together = batches.groupBy("batch").cogroup(sums.groupBy("batch"))
+    cells = "cell long, n long, pair_share double, word_share double, distinct long"
+    learned = (
+        together.applyInPandas(hold_out, cells)
+        .groupBy("cell")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "pair_share", "word_share", "distinct")))
+        .groupBy()
+        .applyInPandas(learn, "weights array<double>, distinct_words long")
     )
-    equal = 1 / (distinct + 1)
-    weights = learn_weights(seen.toPandas(), equal)
-    base = np.log10(total + 0.5 * (distinct + 1))
 
-    def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    def count(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         row = next(rows.itertuples())
-        batch = Batch(row, parts)
-        pair, word, before = batch.counts(sums)
-        bucket, pair_share, word_share = estimates(pair, word, before, total)
-        weight = weights[bucket]
-        mixed = np.log10(weight[:, 0] * pair_share + weight[:, 1] * word_share + weight[:, 2] * equal)
-        return pd.DataFrame(
-            {
-                "key": row.keys,
-                "n_tokens": batch.lengths,
-                "n_known": np.add.reduceat(word > 0, batch.starts, dtype=np.int64),
-                "train_tokens": total,
-                "base_score": np.add.reduceat(np.log10(word + 0.5) - base, batch.starts),
-                "score": np.add.reduceat(mixed, batch.starts),
-            }
-        )
+        pair, word, _ = Batch(row, parts).counts(sums)
+        return pd.DataFrame({"keys": [row.keys], "lengths": [row.lengths], "pair": [pack(pair)], "word": [pack(word)]})
 
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                lengths = np.frombuffer(row.lengths, np.int64)
+                starts = np.cumsum(lengths) - lengths
+                pair, word = (unpack(packed, lengths.sum()).astype(np.int64) for packed in (row.pair, row.word))
+                # Before a text's first token stands an end, which is also its last token.
+                before = np.roll(word, 1)
+                before[starts] = word[-1]
+                bucket, pair_share, word_share = estimates(pair, word, before, total)
+                weight = row.weights.reshape(BUCKETS, 3)[bucket]
+                mixed = weight[:, 0] * pair_share + weight[:, 1] * word_share + weight[:, 2] / (row.distinct_words + 1)
+                base = np.log10(total + 0.5 * (row.distinct_words + 1))
+                yield pd.DataFrame(
+                    {
+                        "key": row.keys,
+                        "n_tokens": lengths,
+                        "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
+                        "train_tokens": total,
+                        "base_score": np.add.reduceat(np.log10(word + 0.5) - base, starts),
+                        "score": np.add.reduceat(np.log10(mixed), starts),
+                    }
+                )
+
+    counted = together.applyInPandas(count, "keys array<string>, lengths binary, pair binary, word binary")
     scores = "key string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = batches.groupBy("batch").cogroup(sums.groupBy("batch")).applyInPandas(score, scores)
+    scored = counted.crossJoin(F.broadcast(learned)).mapInPandas(score, scores)
     return scored.select(F.col("key").cast(kind).alias(key), *scored.columns[1:])
