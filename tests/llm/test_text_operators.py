@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tickerlake.llm.fingerprints import compare_edits, fingerprint_texts, in_hex
 from tickerlake.llm.language_id import cut_windows, identify_languages, learn_languages, train_network
 from tickerlake.llm.language_model import score_texts
 from tickerlake.llm.licenses import TEMPLATES, scan_licenses
-from tickerlake.llm.quality import learn_quality, score_quality, train_quality
+from tickerlake.llm.quality import company, learn_quality, score_quality, train_quality
 
 # Made-up texts: nulls, blanks, repeats, special tokens, combining marks and a long word.
 TEXTS = [None, "", "  ", "Hello  world!! it's", "a<|endoftext|>b", "é́x İ-­<", "aaaa" * 500, "x. y. x. y.", "x. y. x. y."]
@@ -134,6 +135,17 @@ def test_quality_learns_from_the_end_of_long_texts(spark):
     assert learn_quality(rows.limit(0), "text", "good", "id").score([""]).shape == (1,)
 
 
+def test_word_company_needs_little_memory():
+    parts = [["the cat sat on the mat"] * 50, ["a dog ran", None]]
+    tracemalloc.start()
+    sums = company(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The table itself takes 12.6 MB.
+    assert peak < 40e6
+    assert np.array_equal(sums, company(parts[:1]) + company(parts[1:]))
+
+
 def test_base_likelihood_is_the_smoothed_share_of_each_word(spark):
     rows = [(1, "a b A", True), (2, None, True), (3, "a zz", False)]
     found = {r.id: r for r in score_texts(spark.createDataFrame(rows, "id long, text string, use boolean"), "id", "text", "use").collect()}

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -223,7 +223,7 @@ def token_texts(path: str) -> pa.Array:
     return pa.array([texts.get(number) for number in range(max(texts) + 1)])
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts of about SLICE_CHARS together, and one text at least."""
     part, size = [], 0
     for text in texts:
@@ -236,8 +236,13 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def _with_column(rows: DataFrame, name: str, kind: T.DataType, source: str, compute) -> DataFrame:
-    """The rows with a column computed from `source`, one Arrow batch at a time; a column of that name is replaced."""
+def _with_column(
+    rows: DataFrame, name: str, kind: T.DataType, source: str, compute, finish: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """The rows with a column computed from `source`, one Arrow batch at a time; a column of that name is replaced.
+
+    finish: called at the end of every task.
+    """
     kept = [column for column in rows.columns if column.lower() != name.lower()]
     sent = kept if source in kept else [*kept, source]
     given = rows.select(*(F.col(f"`{column}`") for column in sent))
@@ -250,6 +255,7 @@ def _with_column(rows: DataFrame, name: str, kind: T.DataType, source: str, comp
                 yield pa.RecordBatch.from_arrays([*piece.columns[: len(kept)], values], names=schema.names)
             # Arrow keeps what it has freed for itself otherwise, beside all that the texts need.
             pa.default_memory_pool().release_unused()
+        finish()
 
     return given.mapInArrow(batches, schema)
 
@@ -264,13 +270,18 @@ def encode_texts(rows: DataFrame, text: str, vocabulary: str, ids: str = "token_
 
     def compute(texts: pa.Array) -> Iterator[tuple[pa.Array, int]]:
         at = 0
-        for part in _slices([text or "" for text in texts.to_pylist()]):
+        for part in _slices(text.as_py() or "" for text in texts):
             found, counts = encoder(vocabulary).encode(part)
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             yield pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32())), at
             at += len(part)
 
-    return _with_column(rows, ids, T.ArrayType(T.IntegerType()), text, compute)
+    def finish() -> None:
+        # Python workers live on for other tasks, which need the memory of the words.
+        if encoder.cache_info().currsize:
+            encoder(vocabulary).forget()
+
+    return _with_column(rows, ids, T.ArrayType(T.IntegerType()), text, compute, finish)
 
 
 def decode_tokens(rows: DataFrame, ids: str, vocabulary: str, text: str = "decoded") -> DataFrame:

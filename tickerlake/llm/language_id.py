@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,8 +160,11 @@ def identify_languages(rows: DataFrame, text: str, network: ByteNetwork) -> Data
     kept = [F.col(f"`{name}`") for name in rows.columns if name.lower() not in ("lang_pred", "score")]
     model = rows.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def name_texts(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.value.predict(value) for value in texts], columns=["lang_pred", "score"])
+    # Only one text at a time becomes a Python string.
+    @F.arrow_udf("lang_pred string, score double")
+    def name_texts(texts: pa.Array) -> pa.Array:
+        found = [model.value.predict(value.as_py()) for value in texts]
+        names, scores = pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())
+        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     return rows.select(*kept, name_texts(f"`{text}`").alias("text named")).select(*kept, "`text named`.*")

@@ -9,11 +9,13 @@ probability, whose temperature is set on rows that the training did not see.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,30 +34,36 @@ def _words(texts) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), bounds
 
 
+@lru_cache(maxsize=1)
 def index_vectors(seed: int = 11) -> np.ndarray:
     """Sparse random vectors: about one component in six is 1, as many are -1."""
-    cells = mix(np.arange((1 << WORD_BITS) * DIMENSIONS) + seed) % np.uint64(6)
-    return ((cells == 0).astype(np.float32) - (cells == 1)).reshape(-1, DIMENSIONS)
-
-
-def company(texts, reach: int = 2) -> np.ndarray:
-    """For each word row, the sum of the index vectors of the words that it stands beside in the texts."""
-    words, bounds = _words(texts)
-    index = index_vectors()
-    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    vectors = np.zeros_like(index)
-    for step in range(1, reach + 1):
-        beside = text_of[step:] == text_of[:-step]
-        left, right = words[:-step][beside], words[step:][beside]
-        for axis in range(DIMENSIONS):
-            vectors[:, axis] += np.bincount(left, index[right, axis], len(index))
-            vectors[:, axis] += np.bincount(right, index[left, axis], len(index))
-    return vectors
+    index = np.empty((1 << WORD_BITS, DIMENSIONS), np.int8)
+    rows = 1 << 12
+    for at in range(0, len(index), rows):
+        cells = mix(np.arange(at * DIMENSIONS, (at + rows) * DIMENSIONS) + seed) % np.uint64(6)
+        index[at : at + rows] = ((cells == 0).astype(np.int8) - (cells == 1)).reshape(-1, DIMENSIONS)
+    return index
+
+
+def company(parts: Iterable, reach: int = 2) -> np.ndarray:
+    """For each word row, the sum of the index vectors of the words that it stands beside in the texts of all parts."""
+    index = np.ascontiguousarray(index_vectors().T)
+    vectors = np.zeros(index.shape, np.float32)
+    for texts in parts:
+        words, bounds = _words(texts)
+        text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        for step in range(1, reach + 1):
+            beside = text_of[step:] == text_of[:-step]
+            left, right = words[:-step][beside], words[step:][beside]
+            for sums, component in zip(vectors, index, strict=True):
+                sums += np.bincount(left, component[right], len(sums))
+                sums += np.bincount(right, component[left], len(sums))
+    return np.ascontiguousarray(vectors.T)
 
 
 def word_vectors(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors of all word rows, from the company they keep."""
-    index = index_vectors()
+    index = index_vectors().astype(np.float32)
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
     vectors += index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-6)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
@@ -93,7 +101,7 @@ class QualityModel:
 
 def train_quality(texts, labels: np.ndarray) -> QualityModel:
     """Fit on texts and 0/1 labels."""
-    vectors = word_vectors(company(texts))
+    vectors = word_vectors(company([texts]))
     return fit_network(vectors, pool(texts, vectors), labels)
 
 
@@ -154,11 +162,9 @@ def learn_quality(labelled: DataFrame, text: str, label: str, key: str, sample_r
     sample = saved(rows.where(share).repartition(SAMPLE_TASKS, "place"))
 
     def sum_company(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((1 << WORD_BITS, DIMENSIONS), np.float32)
-        for frame in frames:
-            for at in range(0, len(frame), PART_TEXTS):
-                sums += company(frame["text"].iloc[at : at + PART_TEXTS])
-        yield pd.DataFrame({"part": range(TABLE_PARTS), "sums": [part.tobytes() for part in np.split(sums, TABLE_PARTS)]})
+        sums = company(frame["text"].iloc[at : at + PART_TEXTS] for frame in frames for at in range(0, len(frame), PART_TEXTS))
+        for number, part in enumerate(np.split(sums, TABLE_PARTS)):
+            yield pd.DataFrame({"part": [number], "sums": [part.tobytes()]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part, np.float32) for part in rows["sums"])
@@ -193,10 +199,11 @@ def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
     kept = [F.col(f"`{name}`") for name in rows.columns if name.lower() not in ("score", "predicted")]
     sent = rows.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, predicted int")
-    def score_texts(texts: pd.Series) -> pd.DataFrame:
-        parts = [sent.value.score(texts.iloc[at : at + PART_TEXTS]) for at in range(0, len(texts), PART_TEXTS)]
+    # Only the texts of one part at a time become Python strings.
+    @F.arrow_udf("score double, predicted int")
+    def score_texts(texts: pa.Array) -> pa.Array:
+        parts = [sent.value.score(texts.slice(at, PART_TEXTS).to_pylist()) for at in range(0, len(texts), PART_TEXTS)]
         score = np.concatenate(parts or [np.zeros(0)]).astype(float)
-        return pd.DataFrame({"score": score, "predicted": (score >= 0.5).astype(np.int32)})
+        return pa.StructArray.from_arrays([pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["score", "predicted"])
 
     return rows.select(*kept, score_texts(f"`{text}`").alias("text scored")).select(*kept, "`text scored`.*")
