@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tickerlake.llm.bpe import decode_tokens, encode_texts
 from tickerlake.llm.fingerprints import compare_edits, fingerprint_texts, in_hex, likeness, winnow
 from tickerlake.llm.language_id import cut_windows, identify_languages, learn_languages, train_network
-from tickerlake.llm.language_model import score_texts
+from tickerlake.llm.language_model import Batch, number_words, score_texts
 from tickerlake.llm.licenses import TEMPLATES, scan_licenses
 from tickerlake.llm.quality import company, learn_quality, score_quality, train_quality
 
@@ -167,6 +167,15 @@ def test_rare_pairs_of_rare_words_raise_the_likelihood(spark):
     assert found[None].score == pytest.approx(found[2000].score)
 
 
+def test_words_and_pairs_of_a_batch_travel_in_few_bytes(spark):
+    rows = [(str(n), " ".join(f"w{(n * 7919 + i * i) % 30011}" for i in range(500)), True) for n in range(100)]
+    texts = spark.createDataFrame(rows, "key string, text string, learn boolean").coalesce(1)
+    schema = "batch long, keys array<string>, learn binary, lengths binary, distinct_words long, words binary, places binary"
+    (row,) = texts.mapInArrow(number_words, schema).collect()
+    asked = list(Batch(row, 4).asked())
+    assert sum(len(entries) + len(times) for _, _, entries, times in asked) < 7.5 * sum(size for _, size, _, _ in asked)
+
+
 def test_likelihoods_do_not_depend_on_the_number_of_batches(spark):
     # Most texts repeat a few pairs of words; a few long ones hold words in no order.
     texts = [" ".join(f"w{(i * i * n) % 97}" for i in range(400)) if n % 25 == 0 else f"a{n % 7} b{n % 7} c" for n in range(400)]

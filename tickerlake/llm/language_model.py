@@ -40,19 +40,29 @@ CELL_SIZES = 1 << 10
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 as their lowest bytes, then their second, up to the last that any needs: small ones compress well."""
+    """Numbers from 0, compressed: how many bytes the largest needs, then the lowest bytes of all, their second, and so on."""
     places = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return places[: max(1, np.count_nonzero(np.bitwise_or.accumulate(places.any(axis=1)[::-1])))].tobytes()
+    needed = max(1, np.count_nonzero(np.bitwise_or.accumulate(places.any(axis=1)[::-1])))
+    return bytes([needed]) + pa.compress(places[:needed].tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, size: int) -> np.ndarray:
     """The `size` numbers that were packed."""
-    given = np.frombuffer(data, np.uint8).reshape(-1, size)
+    given = np.frombuffer(pa.decompress(data[1:], data[0] * size, "zstd"), np.uint8).reshape(-1, size)
     places = np.zeros((size, 8), np.uint8)
     places[:, : len(given)] = given.T
     return places.view("<u8")[:, 0]
 
 
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Numbers as the steps between them, which are smaller while the numbers ascend; a step down wraps around."""
+    return pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpack(data, size), dtype=np.uint64)
+
+
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts with an end after each, and where each text's tokens begin."""
     words, bounds = hash_words(texts)
@@ -76,15 +86,18 @@ def number_words(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = max(at + 1, int(np.searchsorted(upto, before + BATCH_BYTES, "right")))
             part, at = frame.slice(at, end - at), end
             tokens, bounds = _tokens(part["text"].to_pylist())
-            words, places = np.unique(tokens, return_inverse=True)
+            words, places, times = np.unique(tokens, return_inverse=True, return_counts=True)
+            # Frequent words get the lowest places, so that most tokens need one byte.
+            by_times = np.argsort(-times, kind="stable")
             row = {
                 "batch": task << 32 | done,
                 "keys": part["key"].to_pylist(),
                 "learn": part["learn"].to_numpy(zero_copy_only=False).astype(bool).tobytes(),
                 "lengths": np.diff(bounds).astype(np.int64).tobytes(),
                 "distinct_words": len(words),
-                "words": pack(words),
-                "places": pack(places),
+                # Words that occur equally often, as most do once, are in the order of their hashes.
+                "words": pack_sorted(words[by_times]),
+                "places": pack(np.argsort(by_times)[places]),
             }
             yield pa.RecordBatch.from_pylist([row], BATCH_SCHEMA)
             done += 1
@@ -94,13 +107,13 @@ class Batch:
     """A batch's tokens as places among its entries, which are its distinct words, then its distinct pairs."""
 
     def __init__(self, row, parts: int):
-        words = unpack(row.words, row.distinct_words)
+        words = unpack_sorted(row.words, row.distinct_words)
         self.lengths = np.frombuffer(row.lengths, np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.learn = np.repeat(np.frombuffer(row.learn, bool), self.lengths)
         self.word = unpack(row.places, self.lengths.sum()).astype(np.int64)
         self.before = np.roll(self.word, 1)
-        self.before[self.starts] = np.searchsorted(words, END)
+        self.before[self.starts] = np.flatnonzero(words == END)
         pairs, places = np.unique(self.before * len(words) + self.word, return_inverse=True)
         self.pair = places + len(words)
         joint = mix(mix(words[pairs // len(words)]) + words[pairs % len(words)])
@@ -117,7 +130,7 @@ class Batch:
         part = (entries >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), size]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            yield int(part[begin]), end - begin, pack(entries[begin:end]), pack(times[begin:end])
+            yield int(part[begin]), end - begin, pack_sorted(entries[begin:end]), pack(times[begin:end])
 
     def counts(self, sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token, the corpus counts of its pair, of itself and of the token before it."""
@@ -136,7 +149,7 @@ class Batch:
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of a part's entries, for each batch that asked; `distinct` is the part's number of learned words."""
-    entries = np.concatenate([*map(unpack, rows["entries"], rows["size"])])
+    entries = np.concatenate([*map(unpack_sorted, rows["entries"], rows["size"])])
     times = np.concatenate([*map(unpack, rows["times"], rows["size"])])
     found, places = np.unique(entries, return_inverse=True)
     totals = np.bincount(places, times, len(found)).astype(np.int64)
@@ -185,6 +198,8 @@ def score_texts(rows: DataFrame, key: str, text: str, training: str) -> DataFram
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     schema = "batch long, keys array<string>, learn binary, lengths binary, distinct_words long, words binary, places binary"
     batches = saved(texts.mapInArrow(number_words, schema))
+    # Dealt out once, for learning the weights and for scoring.
+    dealt = batches.repartition("batch")
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -221,48 +236,39 @@ def score_texts(rows: DataFrame, key: str, text: str, training: str) -> DataFram
         distinct = int(cells["distinct"].sum())
         seen = cells[cells["cell"] >= 0]
         weights = learn_weights(seen.assign(bucket=seen["cell"] // CELL_SIZES**2), 1 / (distinct + 1))
-        return pd.DataFrame({"weights": [weights.ravel()], "distinct_words": [distinct]})
+        return pd.DataFrame({"weights": [weights.ravel()], "all_words": [distinct]})
 
-    together = batches.groupBy("batch").cogroup(sums.groupBy("batch"))
     cells = "cell long, n long, pair_share double, word_share double, distinct long"
     learned = (
-        together.applyInPandas(hold_out, cells)
+        dealt.groupBy("batch")
+        .cogroup(sums.groupBy("batch"))
+        .applyInPandas(hold_out, cells)
         .groupBy("cell")
         .agg(*(F.sum(name).alias(name) for name in ("n", "pair_share", "word_share", "distinct")))
         .groupBy()
-        .applyInPandas(learn, "weights array<double>, distinct_words long")
+        .applyInPandas(learn, "weights array<double>, all_words long")
     )
 
-    def count(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         row = next(rows.itertuples())
-        pair, word, _ = Batch(row, parts).counts(sums)
-        return pd.DataFrame({"keys": [row.keys], "lengths": [row.lengths], "pair": [pack(pair)], "word": [pack(word)]})
+        batch = Batch(row, parts)
+        pair, word, before = batch.counts(sums)
+        bucket, pair_share, word_share = estimates(pair, word, before, total)
+        weight = row.weights.reshape(BUCKETS, 3)[bucket]
+        mixed = weight[:, 0] * pair_share + weight[:, 1] * word_share + weight[:, 2] / (row.all_words + 1)
+        base = np.log10(total + 0.5 * (row.all_words + 1))
+        return pd.DataFrame(
+            {
+                "key": row.keys,
+                "n_tokens": batch.lengths,
+                "n_known": np.add.reduceat(word > 0, batch.starts, dtype=np.int64),
+                "train_tokens": total,
+                "base_score": np.add.reduceat(np.log10(word + 0.5) - base, batch.starts),
+                "score": np.add.reduceat(np.log10(mixed), batch.starts),
+            }
+        )
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                lengths = np.frombuffer(row.lengths, np.int64)
-                starts = np.cumsum(lengths) - lengths
-                pair, word = (unpack(packed, lengths.sum()).astype(np.int64) for packed in (row.pair, row.word))
-                # Before a text's first token stands an end, which is also its last token.
-                before = np.roll(word, 1)
-                before[starts] = word[-1]
-                bucket, pair_share, word_share = estimates(pair, word, before, total)
-                weight = row.weights.reshape(BUCKETS, 3)[bucket]
-                mixed = weight[:, 0] * pair_share + weight[:, 1] * word_share + weight[:, 2] / (row.distinct_words + 1)
-                base = np.log10(total + 0.5 * (row.distinct_words + 1))
-                yield pd.DataFrame(
-                    {
-                        "key": row.keys,
-                        "n_tokens": lengths,
-                        "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
-                        "train_tokens": total,
-                        "base_score": np.add.reduceat(np.log10(word + 0.5) - base, starts),
-                        "score": np.add.reduceat(np.log10(mixed), starts),
-                    }
-                )
-
-    counted = together.applyInPandas(count, "keys array<string>, lengths binary, pair binary, word binary")
     scores = "key string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = counted.crossJoin(F.broadcast(learned)).mapInPandas(score, scores)
+    ready = dealt.crossJoin(F.broadcast(learned))
+    scored = ready.groupBy("batch").cogroup(sums.groupBy("batch")).applyInPandas(score, scores)
     return scored.select(F.col("key").cast(kind).alias(key), *scored.columns[1:])
