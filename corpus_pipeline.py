@@ -31,8 +31,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     network = learn_languages(docs.where(~apart), "text", "lang", "doc_id")
     clean = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
     unseen = docs.where(apart & F.col("lang").isNotNull()).join(clean, "doc_id", "left_semi")
-    sure = identify_languages(unseen, "text", network).where("lang_pred = lang")
-    least = sure.agg(F.percentile_approx("score", 1 - CLEAN_SHARE, 10_000)).first()[0] or 0.0
+    # Nulls do not count. With a filter on lang_pred instead, Spark would name every text twice.
+    sure = F.when(F.col("lang_pred") == F.col("lang"), F.col("score"))
+    checked = identify_languages(unseen, "text", network)
+    least = checked.agg(F.percentile_approx(sure, 1 - CLEAN_SHARE, 10_000)).first()[0] or 0.0
     named = identify_languages(docs, "text", network)
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tickerlake.llm.memory import give_back, giving_back
+
 SPACE, MARK = r" \t\n\v\f\r", r"!-&(-/:-@\[-`{-~"
 WORD = re.compile(f"[^{SPACE}]+")
 # Words without the ASCII punctuation around them, and that punctuation, so that fewer different words are met. The
@@ -253,11 +255,11 @@ def _with_column(
             for values, at in compute(part.column(sent.index(source))):
                 piece = part.slice(at, len(values))
                 yield pa.RecordBatch.from_arrays([*piece.columns[: len(kept)], values], names=schema.names)
-            # Arrow keeps what it has freed for itself otherwise, beside all that the texts need.
-            pa.default_memory_pool().release_unused()
+            # Arrow and the C library keep what was freed otherwise, beside all that the texts need.
+            give_back()
         finish()
 
-    return given.mapInArrow(batches, schema)
+    return given.mapInArrow(giving_back(batches), schema)
 
 
 def encode_texts(rows: DataFrame, text: str, vocabulary: str, ids: str = "token_ids") -> DataFrame:

@@ -10,6 +10,7 @@ log-probability over its windows.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.memory import giving_back
+
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 BATCH_WINDOWS = 256
@@ -162,9 +165,11 @@ def identify_languages(rows: DataFrame, text: str, network: ByteNetwork) -> Data
 
     # Only one text at a time becomes a Python string.
     @F.arrow_udf("lang_pred string, score double")
-    def name_texts(texts: pa.Array) -> pa.Array:
-        found = [model.value.predict(value.as_py()) for value in texts]
-        names, scores = pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+    @giving_back
+    def name_texts(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            found = [model.value.predict(value.as_py()) for value in texts]
+            names, scores = pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())
+            yield pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     return rows.select(*kept, name_texts(f"`{text}`").alias("text named")).select(*kept, "`text named`.*")

@@ -20,14 +20,21 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.columns import pack, unpack
 from tickerlake.llm.numbering import running_totals
 
-PHASES = "scheduled string, phase int, first_block long, end_block long, start long, units long, cycle long"
-PLACES = "placed_source string, placed_phase int, number long, released long, due long, place_in_cycle long"
+PHASES = pa.schema(
+    [("scheduled", pa.string()), ("phase", pa.int32())]
+    + [(name, pa.int64()) for name in ("first_block", "end_block", "start", "units", "cycle")]
+)
+PLACES = pa.schema(
+    [("placed_source", pa.string()), ("placed_phase", pa.int32())]
+    + [(name, pa.int64()) for name in ("number", "released", "due", "place_in_cycle")]
+)
 # Larger numbers of slots than any mix has count as this many.
 ENDLESS = 1 << 61
 BROADCAST_PLACES = 200_000
@@ -94,6 +101,13 @@ def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, floa
     return phases, planned
 
 
+def _local_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """The rows as a table that Spark reads without starting Python workers, as it would for a list."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=schema))
+
+
 def mix_sources(
     rows: DataFrame,
     source: str,
@@ -126,10 +140,10 @@ def mix_sources(
     blocks = {row.source: row.total // block_size + 1 for row in totals}
     wanted = dict.fromkeys(blocks, 1.0) if weights is None else weights
     phases, planned = schedule(blocks, wanted)
-    places = rows.sparkSession.createDataFrame(planned, PLACES)
+    places = _local_table(rows.sparkSession, planned, PLACES)
     if len(planned) <= BROADCAST_PLACES:
         places = F.broadcast(places)
-    phases = rows.sparkSession.createDataFrame(phases, PHASES)
+    phases = _local_table(rows.sparkSession, phases, PHASES)
     placed = running_totals(sized, "source", "key", "size", "place").withColumn(
         "block", F.floor(F.col("place") / F.lit(block_size)).cast("long")
     )

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.storage import saved
 from tickerlake.llm.words import hash_words, mix
 
@@ -161,6 +162,7 @@ def learn_quality(labelled: DataFrame, text: str, label: str, key: str, sample_r
     share = F.pmod("place", F.lit(1_000_000)) < 1e6 * sample_rows / max(1, labelled.select(label).dropna().count())
     sample = saved(rows.where(share).repartition(SAMPLE_TASKS, "place"))
 
+    @giving_back
     def sum_company(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = company(frame["text"].iloc[at : at + PART_TEXTS] for frame in frames for at in range(0, len(frame), PART_TEXTS))
         for number, part in enumerate(np.split(sums, TABLE_PARTS)):
@@ -177,6 +179,7 @@ def learn_quality(labelled: DataFrame, text: str, label: str, key: str, sample_r
     vectors = word_vectors(np.frombuffer(b"".join(sums.sort_values("part")["sums"]), np.float32).reshape(-1, DIMENSIONS))
     sent = labelled.sparkSession.sparkContext.broadcast(vectors)
 
+    @giving_back
     def pool_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), PART_TEXTS):
@@ -201,9 +204,11 @@ def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
 
     # Only the texts of one part at a time become Python strings.
     @F.arrow_udf("score double, predicted int")
-    def score_texts(texts: pa.Array) -> pa.Array:
-        parts = [sent.value.score(texts.slice(at, PART_TEXTS).to_pylist()) for at in range(0, len(texts), PART_TEXTS)]
-        score = np.concatenate(parts or [np.zeros(0)]).astype(float)
-        return pa.StructArray.from_arrays([pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["score", "predicted"])
+    @giving_back
+    def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [sent.value.score(texts.slice(at, PART_TEXTS).to_pylist()) for at in range(0, len(texts), PART_TEXTS)]
+            score = np.concatenate(parts or [np.zeros(0)]).astype(float)
+            yield pa.StructArray.from_arrays([pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["score", "predicted"])
 
     return rows.select(*kept, score_texts(f"`{text}`").alias("text scored")).select(*kept, "`text scored`.*")

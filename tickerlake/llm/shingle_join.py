@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.columns import pack, unpack
 from tickerlake.llm.components import connected_components
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.storage import saved
 from tickerlake.llm.words import mix, shingle_sets
 
@@ -62,10 +62,8 @@ def _sketch(percent: int, width: int):
                         "prefix": [found[:n].view(np.int64) for found, n in zip(sets, lengths, strict=True)],
                     }
                 )
-        # Python workers live on for other tasks, and Arrow keeps what it has freed for itself otherwise.
-        pa.default_memory_pool().release_unused()
 
-    return compute
+    return giving_back(compute)
 
 
 def _whole_sets(width: int):
@@ -75,9 +73,8 @@ def _whole_sets(width: int):
                 piece = part.iloc[at : at + PART_TEXTS]
                 sets = [found.view(np.int64) for found in shingle_sets(piece["text"], width)]
                 yield pd.DataFrame({"doc": piece["doc"].to_numpy(), "shingles": sets})
-        pa.default_memory_pool().release_unused()
 
-    return compute
+    return giving_back(compute)
 
 
 def _repeated(shingles: DataFrame) -> DataFrame:
